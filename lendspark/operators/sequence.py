@@ -28,12 +28,10 @@ def previous_in_order(df: DataFrame, key: str, order: str, value: str, out: str
     ``order`` must be unique per key and ``value`` non-null; ``out`` is null
     for the first row of a key.
     """
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    if stats.n == 0:
+    lo, width = _buckets(df, order, rows_per_bucket)
+    if lo is None:
         return df.withColumn(out, F.lit(None).cast(df.schema[value].dataType))
-    buckets = max(1, math.ceil(stats.n / rows_per_bucket))
-    width = max(1, math.ceil((stats.hi - stats.lo + 1) / buckets))
-    b = df.withColumn("_bucket", F.floor((F.col(order) - F.lit(stats.lo)) / F.lit(width)))
+    b = df.withColumn("_bucket", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)))
     inside = b.withColumn("_prev_in", F.lag(value).over(Window.partitionBy(key, "_bucket").orderBy(order)))
     last = b.groupBy(key, "_bucket").agg(F.max_by(value, order).alias("_last"))
     carried = last.withColumn(
@@ -44,3 +42,62 @@ def previous_in_order(df: DataFrame, key: str, order: str, value: str, out: str
         .withColumn(out, F.coalesce("_prev_in", "_prev_bucket"))
         .drop("_bucket", "_prev_in", "_prev_bucket")
     )
+
+
+def _buckets(df: DataFrame, order: str, rows_per_bucket: int):
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+    if stats.n == 0:
+        return None, None
+    buckets = max(1, math.ceil(stats.n / rows_per_bucket))
+    width = max(1, math.ceil((stats.hi - stats.lo + 1) / buckets))
+    return stats.lo, width
+
+
+def fill_forward(df: DataFrame, key: str, order: str, value: str, out: str,
+                 rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Add ``out`` = the last non-null ``value`` at or before each row, per ``key`` in ``order``.
+
+    ``order`` must be a unique integer per key.  Same bucketing as
+    :func:`previous_in_order`: a within-bucket scan, then the last non-null
+    value of earlier buckets carried in from a small per-bucket table.
+    """
+    lo, width = _buckets(df, order, rows_per_bucket)
+    if lo is None:
+        return df.withColumn(out, F.col(value))
+    b = df.withColumn("_bucket", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)))
+    w_in = Window.partitionBy(key, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    inside = b.withColumn("_in", F.last(value, ignorenulls=True).over(w_in))
+    last = b.where(F.col(value).isNotNull()).groupBy(key, "_bucket").agg(F.max_by(value, order).alias("_last"))
+    # Every bucket of the key, so that buckets without a value carry the closest earlier one.
+    all_b = b.select(key, "_bucket").distinct().join(last, [key, "_bucket"], "left")
+    w_b = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    filled = all_b.withColumn("_carry_all", F.last("_last", ignorenulls=True).over(w_b)).select(key, "_bucket", "_carry_all")
+    return (
+        inside.join(filled, [key, "_bucket"], "left")
+        .withColumn(out, F.coalesce("_in", "_carry_all"))
+        .drop("_bucket", "_in", "_carry_all")
+    )
+
+
+def prior_max(df: DataFrame, order: str, value: str, out: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Add ``out`` = the greatest ``value`` among rows with a smaller ``order`` (all rows, no key).
+
+    Rows are cut into ranges of ``order``; each range computes its running
+    maximum, and the maxima of earlier ranges come from a table with one row
+    per range, so no task holds more than one range.
+    """
+    lo, width = _buckets(df, order, rows_per_bucket)
+    if lo is None:
+        return df.withColumn(out, F.col(value))
+    b = df.withColumn("_bucket", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)))
+    w_in = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = b.withColumn("_in", F.max(value).over(w_in))
+    per = b.groupBy("_bucket").agg(F.max(value).alias("_m"))
+    carried = per.withColumn(
+        "_carry", F.max("_m").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    ).select("_bucket", "_carry")
+    return (
+        inside.join(F.broadcast(carried), "_bucket", "left")
+        .withColumn(out, F.greatest("_in", "_carry"))
+        .drop("_bucket", "_in", "_carry")
+    )
