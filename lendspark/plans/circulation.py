@@ -55,10 +55,18 @@ def _too_long(lengths: dict[str, int]):
     return cond
 
 
-def check_issue_requests(requests: DataFrame, loans: DataFrame, members: DataFrame, employees: DataFrame) -> DataFrame:
-    """Checkout calls with ``rejection`` (the first rule broken, or null when valid)."""
+def check_issue_requests(requests: DataFrame, loans: DataFrame, members: DataFrame, employees: DataFrame,
+                         earlier_ids: DataFrame | None = None) -> DataFrame:
+    """Checkout calls with ``rejection`` (the first rule broken, or null when valid).
+
+    ``earlier_ids`` (column ``issued_id``) are ids of calls already processed
+    in earlier parts of the same log; they count as repeated ids.
+    """
     r = _first_seq(requests, "issued_id")
-    r = _flag_in(r, "issued_id", loans, "issued_id", "_known_id")
+    known = loans.select("issued_id")
+    if earlier_ids is not None:
+        known = known.unionByName(earlier_ids.select("issued_id"))
+    r = _flag_in(r, "issued_id", known, "issued_id", "_known_id")
     r = _flag_in(r, "issued_member_id", members, "member_id", "_member_ok")
     r = _flag_in(r, "issued_emp_id", employees, "emp_id", "_emp_ok")
     too_long = _too_long({"issued_id": ID_LIMIT, "issued_member_id": ID_LIMIT, "issued_book_isbn": ID_LIMIT,
@@ -75,10 +83,18 @@ def check_issue_requests(requests: DataFrame, loans: DataFrame, members: DataFra
     return r.withColumn("rejection", rejection).drop("_first_seq", "_known_id", "_member_ok", "_emp_ok")
 
 
-def check_return_requests(requests: DataFrame, returns: DataFrame, loans: DataFrame) -> DataFrame:
-    """Return calls with ``rejection`` and, for known loans, the loan's ISBN and title."""
+def check_return_requests(requests: DataFrame, returns: DataFrame, loans: DataFrame,
+                          earlier_ids: DataFrame | None = None) -> DataFrame:
+    """Return calls with ``rejection`` and, for known loans, the loan's ISBN and title.
+
+    ``earlier_ids`` (column ``return_id``) are ids of calls already processed
+    in earlier parts of the same log.
+    """
     r = _first_seq(requests, "return_id")
-    r = _flag_in(r, "return_id", returns, "return_id", "_known_id")
+    known = returns.select("return_id")
+    if earlier_ids is not None:
+        known = known.unionByName(earlier_ids.select("return_id"))
+    r = _flag_in(r, "return_id", known, "return_id", "_known_id")
     loan = loans.where(F.col("issued_id").isNotNull()).groupBy("issued_id").agg(
         F.first("issued_book_isbn").alias("_loan_isbn"), F.first("issued_book_name").alias("_loan_title"),
         F.lit(True).alias("_loan_ok"),
@@ -193,20 +209,47 @@ def plan_circulation_batch(issue_requests: DataFrame, return_requests: DataFrame
                            returns: DataFrame, books: DataFrame, members: DataFrame,
                            employees: DataFrame) -> dict[str, DataFrame]:
     """Outcomes and next tables for the merged checkout and return logs in seq order."""
-    issues = check_issue_requests(issue_requests, loans, members, employees)
-    rets = check_return_requests(return_requests, returns, loans)
-    avail = isbn_availability(books)
-    catalogued = avail.select("isbn")
+    part = plan_circulation_part(issue_requests, return_requests, loans, returns, books, members, employees)
+    return {
+        "outcomes": part["outcomes"],
+        "issued_status": loans.select(*LOAN_COLUMNS).unionByName(part["new_loans"]),
+        "return_status": _with_quality(returns).unionByName(part["new_returns"]),
+        "books": set_status(books, part["status"]),
+    }
+
+
+def plan_circulation_part(issue_requests: DataFrame, return_requests: DataFrame, loans: DataFrame,
+                          returns: DataFrame, books: DataFrame, members: DataFrame, employees: DataFrame,
+                          earlier: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Apply one part of a call log whose earlier parts left the state in ``earlier``.
+
+    ``loans``, ``returns`` and ``books`` are the tables as before the whole log.
+    ``earlier`` holds ``issue_ids``, ``return_ids`` (ids of calls already
+    processed), ``availability`` (isbn, available) and ``status``
+    (isbn, new_status) for ISBNs touched so far; None for the first part.
+    Returns the part's ``outcomes``, ``new_loans``, ``new_returns``, and the
+    updated ``availability``, ``status``, ``issue_ids`` and ``return_ids``.
+    """
+    earlier = earlier or {}
+    issues = check_issue_requests(issue_requests, loans, members, employees, earlier.get("issue_ids"))
+    rets = check_return_requests(return_requests, returns, loans, earlier.get("return_ids"))
+    start = isbn_availability(books)
+    if "availability" in earlier:
+        start = start.join(earlier["availability"].withColumnRenamed("available", "_now"), "isbn", "left").select(
+            "isbn", F.coalesce("_now", "available").alias("available")
+        )
+    catalogued = start.select("isbn")
     valid_issue_events = issues.where(F.col("rejection").isNull() & F.col("issued_book_isbn").isNotNull()).select(
         "seq", F.col("issued_book_isbn").alias("isbn"), F.lit("issue").alias("kind")
     )
     valid_return_events = rets.where(F.col("rejection").isNull() & F.col("_loan_isbn").isNotNull()).select(
         "seq", F.col("_loan_isbn").alias("isbn"), F.lit("return").alias("kind")
     ).join(catalogued, "isbn", "left_semi")
-    events = previous_in_order(valid_issue_events.unionByName(valid_return_events), "isbn", "seq", "kind", "prev_kind")
+    all_events = valid_issue_events.unionByName(valid_return_events)
+    events = previous_in_order(all_events, "isbn", "seq", "kind", "prev_kind")
     issue_state = events.where(F.col("kind") == "issue").select("seq", "prev_kind")
     decided = issues.join(issue_state, "seq", "left").join(
-        avail.withColumnRenamed("isbn", "issued_book_isbn"), "issued_book_isbn", "left"
+        start.withColumnRenamed("isbn", "issued_book_isbn"), "issued_book_isbn", "left"
     )
     can_lend = F.col("available").isNotNull() & (
         (F.col("prev_kind") == "return") | (F.col("prev_kind").isNull() & F.col("available"))
@@ -231,16 +274,26 @@ def plan_circulation_batch(issue_requests: DataFrame, return_requests: DataFrame
         ((F.col("kind") == "issue") & (F.col("outcome") == "issued"))
         | ((F.col("kind") == "return") & (F.col("outcome") == "returned") & F.col("isbn").isNotNull())
     )
-    final = effective.groupBy("isbn").agg(F.max_by("kind", "seq").alias("_last")).select(
+    status = effective.groupBy("isbn").agg(F.max_by("kind", "seq").alias("_last")).select(
         "isbn", F.when(F.col("_last") == "issue", "no").otherwise("yes").alias("new_status")
     )
+    now = all_events.groupBy("isbn").agg(F.max_by("kind", "seq").alias("_last")).select(
+        "isbn", (F.col("_last") == "return").alias("available")
+    )
+    if "availability" in earlier:
+        now = earlier["availability"].join(now.select("isbn"), "isbn", "left_anti").unionByName(now)
+    if "status" in earlier:
+        status = earlier["status"].join(status.select("isbn"), "isbn", "left_anti").unionByName(status)
     issued = outcomes.where((F.col("kind") == "issue") & (F.col("outcome") == "issued"))
     returned = outcomes.where((F.col("kind") == "return") & (F.col("outcome") == "returned"))
     return {
         "outcomes": outcomes,
-        "issued_status": loans.select(*LOAN_COLUMNS).unionByName(_new_loans(issued)),
-        "return_status": _with_quality(returns).unionByName(_new_returns(returned)),
-        "books": set_status(books, final),
+        "new_loans": _new_loans(issued),
+        "new_returns": _new_returns(returned),
+        "availability": now,
+        "status": status,
+        "issue_ids": issue_requests.where(F.col("issued_id").isNotNull()).select("issued_id").distinct(),
+        "return_ids": return_requests.where(F.col("return_id").isNotNull()).select("return_id").distinct(),
     }
 
 
