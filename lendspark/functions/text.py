@@ -10,9 +10,11 @@ values only, never to every row of a large table.
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,10 @@ from pyspark.sql.functions import pandas_udf
 
 _SPACES = re.compile(r"\s+")
 
+# Ship this module's code to the Python workers with the functions that use
+# it, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def normal_form_text(value: str | None) -> str | None:
     """The normal form of one string (None stays None)."""

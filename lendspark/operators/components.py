@@ -5,8 +5,8 @@ smallest label among itself and its neighbours, and then the label of its
 label (pointer jumping), which roughly halves the remaining distance.  Rounds
 repeat until no label changes; the final label is the smallest node id of the
 component.  Each round is two joins and an aggregate; the label table is
-checkpointed every round so lineage stays short and a lost executor only
-recomputes one round.
+written to the shared work folder every round, so lineage stays short and a
+lost executor only recomputes one round.
 """
 
 from __future__ import annotations
@@ -22,11 +22,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
 
     ``component`` is the smallest node id of the node's component.
     """
-    spark = edges.sparkSession
-    storage.work_dir(spark)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")).checkpoint()
+    both = storage.stage(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "edges")
+    labels = storage.stage(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")), "labels")
     for _ in range(max_rounds):
         via_edges = (
             both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "nl"), "b")
@@ -38,7 +36,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         jumped = stepped.join(
             stepped.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left"
         ).select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        new_labels = jumped.checkpoint()
+        new_labels = storage.stage(jumped, "labels")
         changed = new_labels.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")
         ).limit(1).count()

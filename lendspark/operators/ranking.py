@@ -48,3 +48,20 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_pid", "_local", "_offset")
     )
+
+
+def position_in_group(df: DataFrame, group: list[str], order: list[Column], name: str = "rank") -> DataFrame:
+    """1-based position of each row within its group in ``order`` (a total order per group).
+
+    Rows are numbered globally in (group, order) with :func:`global_position`,
+    then each group's first position is subtracted, so even a group holding a
+    large share of the rows is numbered by many tasks.  Group columns must not
+    be null (the join back to the first positions is an equi-join).
+    """
+    numbered = global_position(df, [*(F.col(g).asc_nulls_first() for g in group), *order], "_gpos")
+    firsts = numbered.groupBy(*group).agg(F.min("_gpos").alias("_first"))
+    return (
+        numbered.join(firsts, group, "inner")
+        .withColumn(name, (F.col("_gpos") - F.col("_first") + 1).cast("bigint"))
+        .drop("_gpos", "_first")
+    )

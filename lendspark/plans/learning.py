@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lendspark.functions import dates
 from lendspark.operators import loans as L
-from lendspark.operators.ranking import top_k_per_group
+from lendspark.operators.ranking import global_position, position_in_group, top_k_per_group
 from lendspark.sources import storage
 from lendspark.sources.tables import BOOK_COLUMNS, Library
 
@@ -138,7 +138,8 @@ def recommend(history: DataFrame, loans: DataFrame, books: DataFrame, members_to
     pop = pop.join(cat_total, "category").withColumn(
         "p_book", F.when(F.col("cat_loans") > 0, F.col("loans") / F.col("cat_loans")).otherwise(F.lit(0.0))
     )
-    ranked = pop.withColumn("rank", F.row_number().over(Window.partitionBy("category").orderBy(F.desc("loans"), F.asc("isbn"))))
+    ranked = position_in_group(pop, ["category"], [F.desc("loans"), F.asc("isbn")], "rank")
+    pop = ranked.drop("rank")
     served = history.join(members_to_serve, "member_id", "left_semi")
     seen = served.join(catalogue, "isbn", "inner")
     taste = seen.groupBy("member_id", "category").agg(F.count(F.lit(1)).alias("n_c"))
@@ -179,7 +180,7 @@ def popularity_baseline(history: DataFrame, loans: DataFrame, members_to_serve:
     """The ``k`` most-borrowed ISBNs each member has not borrowed."""
     lent = L.distinct_loans(loans).where(F.col("issued_book_isbn").isNotNull()).groupBy(
         F.col("issued_book_isbn").alias("isbn")).agg(F.count(F.lit(1)).alias("loans"))
-    ranked = lent.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("loans"), F.asc("isbn"))))
+    ranked = global_position(lent, [F.desc("loans"), F.asc("isbn")], "rank")
     served = history.join(members_to_serve, "member_id", "left_semi")
     n_seen = served.groupBy("member_id").agg(F.count(F.lit(1)).alias("n_seen"))
     cands = (
@@ -197,25 +198,29 @@ def recommendation_quality(loans: DataFrame, books: DataFrame, members: DataFram
     eligible = hist.groupBy("member_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 3).select("member_id")
     dl = L.distinct_loans(loans).where(F.col("issued_book_isbn").isNotNull()).withColumnRenamed("issued_member_id", "member_id")
     dl = dl.join(eligible, "member_id", "left_semi")
-    w = Window.partitionBy("member_id").orderBy(F.desc("issued_date"), F.desc("issued_id"))
-    last = dl.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select("member_id", "issued_id", F.col("issued_book_isbn").alias("held"))
+    latest = dl.groupBy("member_id").agg(
+        F.max_by(F.struct("issued_id", "issued_book_isbn"), F.struct("issued_date", "issued_id")).alias("_l")
+    )
+    last = latest.select("member_id", F.col("_l.issued_id").alias("issued_id"), F.col("_l.issued_book_isbn").alias("held"))
     earlier = dl.join(last.select("issued_id"), "issued_id", "left_anti")
     repeat = earlier.join(last, (earlier.member_id == last.member_id) & (earlier.issued_book_isbn == last.held), "left_semi") \
         .select("member_id").distinct()
-    held = last.join(repeat, "member_id", "left_anti")
-    train_loans = loans.join(held.select("issued_id"), "issued_id", "left_anti")
+    held = storage.stage(last.join(repeat, "member_id", "left_anti"), "held_out")
+    train_loans = storage.stage(L.distinct_loans(loans).join(held.select("issued_id"), "issued_id", "left_anti"), "train_loans")
     train_hist = _histories(train_loans, members)
     targets = held.select("member_id")
     recs = recommend(train_hist, train_loans, books, targets, k)
     base = popularity_baseline(train_hist, train_loans, targets, k)
 
+    n_held = held.count()
+
     def hit_rate(r):
         hits = held.join(r.select("member_id", F.col("isbn").alias("held")), ["member_id", "held"], "left_semi").count()
-        return hits / max(held.count(), 1)
+        return hits / max(n_held, 1)
 
     spark = loans.sparkSession
     return spark.createDataFrame(
-        [("hit_rate", float(hit_rate(recs))), ("popularity_hit_rate", float(hit_rate(base))), ("held_out", float(held.count()))],
+        [("hit_rate", float(hit_rate(recs))), ("popularity_hit_rate", float(hit_rate(base))), ("held_out", float(n_held))],
         "metric string, value double",
     )
 

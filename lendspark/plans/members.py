@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lendspark.functions import dates
 from lendspark.operators import loans as L
 from lendspark.operators.ranking import global_position
+from lendspark.sources import storage
 from lendspark.sources.tables import Library
 
 
@@ -135,7 +136,7 @@ def member_rfm_segments(loans: DataFrame, members: DataFrame, books: DataFrame,
             *[F.lit(None).cast("int").alias(c) for c in ("r_score", "f_score", "m_score")],
             F.lit(None).cast("string").alias("segment"),
         )
-    base = base.checkpoint()
+    base = storage.stage(base, "rfm_base")
 
     def score(order, name):
         ranked = global_position(base.select("member_id", "recency_days", "frequency", "monetary"), order, "_p")

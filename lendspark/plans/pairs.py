@@ -18,15 +18,18 @@ matrix product rather than by pairing every two books of every member:
 
 from __future__ import annotations
 
+import sys
 import functools
 import math
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.operators.ranking import global_position
+from lendspark.sources import storage
 from lendspark.sources.tables import Library
 
 BOOK_BLOCK = 1024
@@ -36,6 +39,10 @@ PAIR_CHUNK = 4_000_000
 
 COUNT_SCHEMA = "a long, b long, n long"
 
+# Ship this module's code to the Python workers with the functions that use
+# it, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _count_block(book_block: int, pair_chunk: int, key, pdf: pd.DataFrame) -> pd.DataFrame:
     """Co-occurrence counts of one (member block, I, J) group as (a, b, n) rows."""
@@ -88,11 +95,11 @@ def co_borrowed_pairs(loans: DataFrame, min_members: int = 20) -> DataFrame:
         F.col("issued_member_id").alias("member_id"), F.col("issued_book_isbn").alias("isbn")
     ).distinct()
     frequent = borrowed.groupBy("isbn").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_members).select("isbn")
-    index = global_position(frequent, [F.asc("isbn")], "pos").select("isbn", (F.col("pos") - 1).alias("idx")).checkpoint()
+    index = storage.stage(global_position(frequent, [F.asc("isbn")], "pos").select("isbn", (F.col("pos") - 1).alias("idx")), "book_index")
     n_books = index.count()
     if n_books < 2:
         return loans.sparkSession.createDataFrame([], "isbn_a string, isbn_b string, common_members bigint")
-    entries = borrowed.join(index, "isbn").select("member_id", "idx").checkpoint()
+    entries = storage.stage(borrowed.join(index, "isbn").select("member_id", "idx"), "entries")
     n_members = entries.select("member_id").distinct().count()
     member_blocks = max(1, math.ceil(n_members / MEMBERS_PER_BLOCK))
     book_blocks = math.ceil(n_books / BOOK_BLOCK)

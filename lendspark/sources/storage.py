@@ -132,3 +132,17 @@ def batch_key(df: DataFrame, order_col: str) -> str:
     """A stable name for a batch of requests: its row count and order range."""
     row = df.agg(F.count(F.lit(1)).alias("n"), F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
     return f"n{row.n}-lo{row.lo}-hi{row.hi}"
+
+
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write an intermediate result once to the shared work folder and read it back.
+
+    This cuts the lineage (a lost executor recomputes from the written files,
+    not from the start of the plan), avoids computing a reused branch several
+    times, and gives the planner exact sizes for its join choices.  Unlike an
+    RDD checkpoint it computes the input only once.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/_staged/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
