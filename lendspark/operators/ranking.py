@@ -9,6 +9,8 @@ is exact, and a hot group is sorted by many tasks instead of one.
 ``global_position`` numbers rows 1..N in a total order the way a sort does:
 range-partition by the order, number rows inside each partition, and add the
 row counts of the partitions before it.  No step needs all rows in one task.
+The range-partitioned rows are written once to the work folder, so the
+numbering and the partition sizes always agree.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendspark.sources import storage
+
 
 def top_k_per_group(
     df: DataFrame, group: list[str], order: list[Column], tie_col: str, k: int,
@@ -34,7 +38,10 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     """Add ``name`` = 1-based position of each row in ``order`` (a total order)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    # Range boundaries come from sampling, and a shuffle's output order can
+    # differ between evaluations, so the partition ids are written once and
+    # both the local numbering and the partition sizes read that one copy.
+    ranged = storage.stage(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()), "ranged")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
     )

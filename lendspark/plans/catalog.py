@@ -5,7 +5,7 @@ runs inside whole-stage code generation and scales with the number of lines:
 
 * one trailing carriage return is dropped;
 * the line is split at commas outside double quotes (a comma is outside when
-  an even number of quotes precedes it);
+  an even number of quotes precedes it), in time linear in the line length;
 * a field wrapped in quotes loses them and ``""`` becomes ``"``; any other
   field is taken as is, and a bare ``NULL`` is null.
 
@@ -24,26 +24,27 @@ from lendspark.sources.tables import BOOK_COLUMNS, Library
 
 # The feed's header line names the catalogue columns in order.
 HEADER = BOOK_COLUMNS
-# A comma followed by an even number of quotes up to the end of the line.
-_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Field separator mark used while splitting, and its escape for marks in the data.
+_MARK = "\u0001"
+_ESCAPE = "\u0002"
 PRICE_PATTERN = r"^[0-9]+(\.[0-9]{0,2})?$"
 
 
 def split_fields(line: Column) -> Column:
     """The raw fields of a CSV line, split at commas outside double quotes.
 
-    When the line has an odd number of quotes (an unterminated quoted field),
-    a quote is appended before splitting so the look-ahead sees an even count,
-    and removed again from the last field afterwards.
+    Splitting the line at its quotes gives segments that alternate between
+    outside (even positions) and inside (odd positions) a quoted section, the
+    same as toggling a flag at every quote from the left.  Commas of outside
+    segments are marked, the segments are joined back, and the line is split
+    at the marks; the work is linear in the line length.  The mark is a
+    control character; any occurrence of it in the data is escaped first.
     """
-    quotes = F.length(line) - F.length(F.regexp_replace(line, '"', ""))
-    odd = (quotes % 2) == 1
-    parts = F.split(F.when(odd, F.concat(line, F.lit('"'))).otherwise(line), _OUTSIDE_QUOTES, -1)
-    last = F.element_at(parts, -1)
-    return F.when(
-        odd,
-        F.concat(F.slice(parts, 1, F.size(parts) - 1), F.array(F.substring(last, F.lit(1), F.length(last) - 1))),
-    ).otherwise(parts)
+    escaped = F.replace(line, F.lit(_MARK), F.lit(_MARK + _ESCAPE))
+    segments = F.split(escaped, '"', -1)
+    marked = F.transform(segments, lambda seg, i: F.when(i % 2 == 0, F.replace(seg, F.lit(","), F.lit(_MARK))).otherwise(seg))
+    fields = F.split(F.array_join(marked, '"'), f"{_MARK}(?!{_ESCAPE})", -1)
+    return F.transform(fields, lambda f: F.replace(f, F.lit(_MARK + _ESCAPE), F.lit(_MARK)))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def catalog_changes(books: DataFrame, latest: DataFrame) -> DataFrame:
 
 def parse_catalog_feed_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the feed of a data folder; write accepted rows and the quarantine."""
-    parsed = parse_feed(Library(spark, data_dir).catalog_feed)
+    parsed = storage.stage(parse_feed(Library(spark, data_dir).catalog_feed), "parsed_feed")
     out_dir = out_dir or storage.new_run_dir(spark, "parse_catalog_feed")
     written = storage.commit(spark, out_dir, {
         "parsed": parsed.drop("received_at", "line"),
@@ -146,7 +147,7 @@ def parse_catalog_feed_run(spark: SparkSession, data_dir: str, out_dir: str | No
 def merge_catalog_feed_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the feed into books; write the merged table and a change log to a new location."""
     lib = Library(spark, data_dir)
-    latest = latest_per_isbn(accepted_rows(parse_feed(lib.catalog_feed)))
+    latest = storage.stage(latest_per_isbn(accepted_rows(parse_feed(lib.catalog_feed))), "latest_feed_rows")
     changes = catalog_changes(lib.books, latest)
     out_dir = out_dir or storage.new_run_dir(spark, "merge_catalog_feed")
     written = storage.commit(spark, out_dir, {

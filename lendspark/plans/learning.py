@@ -138,11 +138,13 @@ def recommend(history: DataFrame, loans: DataFrame, books: DataFrame, members_to
     pop = pop.join(cat_total, "category").withColumn(
         "p_book", F.when(F.col("cat_loans") > 0, F.col("loans") / F.col("cat_loans")).otherwise(F.lit(0.0))
     )
-    ranked = position_in_group(pop, ["category"], [F.desc("loans"), F.asc("isbn")], "rank")
+    # The ranked catalogue and the members' category counts feed several
+    # branches of the plan; each is written once to the work folder.
+    ranked = storage.stage(position_in_group(pop, ["category"], [F.desc("loans"), F.asc("isbn")], "rank"), "ranked_books")
     pop = ranked.drop("rank")
     served = history.join(members_to_serve, "member_id", "left_semi")
     seen = served.join(catalogue, "isbn", "inner")
-    taste = seen.groupBy("member_id", "category").agg(F.count(F.lit(1)).alias("n_c"))
+    taste = storage.stage(seen.groupBy("member_id", "category").agg(F.count(F.lit(1)).alias("n_c")), "taste")
     n_seen = taste.groupBy("member_id").agg(F.sum("n_c").alias("n_seen"))
     read_cands = (
         taste.select("member_id", "category", F.explode(F.sequence(F.lit(1), F.col("n_c") + k)).alias("rank"))

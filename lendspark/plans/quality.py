@@ -98,7 +98,10 @@ def load_library(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     ``<out_dir>/violations`` as one commit.
     """
     lib = Library(spark, data_dir)
-    classified = classify_rows({n: lib.table(n) for n in I.LOAD_ORDER})
+    # Each classified table feeds three outputs, so it is written once first.
+    classified = {
+        n: storage.stage(df, f"classified_{n}") for n, df in classify_rows({n: lib.table(n) for n in I.LOAD_ORDER}).items()
+    }
     out_dir = out_dir or storage.new_run_dir(spark, "load_library")
     tables = {f"clean_{n}": df for n, df in clean_tables(classified).items()}
     tables.update({f"quarantine_{n}": df for n, df in quarantine(classified).items()})

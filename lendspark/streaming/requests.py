@@ -1,4 +1,4 @@
-"""Streaming desk-call reports: hourly windows and request de-duplication.
+"""Streaming desk-call reports: hourly windows, request de-duplication, late calls.
 
 Both keep, per micro-batch, a small partial aggregate in the batch log.  The
 result is the aggregate of the partials, so calls that arrive late (a desk
@@ -8,10 +8,13 @@ which calls arrive never decides anything.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.plans.requests import all_calls
+from lendspark.operators.sequence import prior_max
+from lendspark.plans.requests import LATE_REQUESTS_SQL, all_calls, micros
 from lendspark.sources import storage
 from lendspark.streaming.log import BatchLog, run_available, stream_table
 
@@ -101,3 +104,79 @@ WITH c AS (SELECT 'issue' AS kind, issued_id AS request_id, seq, called_at FROM
 SELECT kind, request_id, MIN(seq) AS first_seq, COUNT(*) AS n_calls, arg_min(called_at, seq) AS first_called_at
 FROM c WHERE request_id IS NOT NULL GROUP BY kind, request_id
 """
+
+
+class LateCallStream:
+    """Flags late-synced calls on the stream of calls, in seq order.
+
+    A call's ``prior_max`` depends on every call with a smaller seq, so calls
+    are staged and applied in parts up to the frontier (the smaller of the two
+    logs' highest staged seq), carrying the greatest call time seen so far from
+    one part to the next.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str, lag):
+        self.spark = spark
+        self.lag = lag
+        self.staged = BatchLog(spark, f"{out_dir}/staged")
+        self.parts = BatchLog(spark, f"{out_dir}/parts")
+
+    def stage(self, df: DataFrame, batch_id: int) -> None:
+        self.staged.commit(batch_id, {"calls": df.select("seq", "kind", "called_at")})
+        self.advance(finish=False)
+
+    def advance(self, finish: bool) -> None:
+        calls = self.staged.read("calls")
+        if calls is None:
+            return
+        row = calls.agg(
+            F.max(F.when(F.col("kind") == "issue", F.col("seq"))).alias("i"),
+            F.max(F.when(F.col("kind") == "return", F.col("seq"))).alias("r"),
+            F.max("seq").alias("hi"),
+        ).first()
+        frontier = row.hi if finish else (None if row.i is None or row.r is None else min(row.i, row.r))
+        done = self.parts.committed()
+        state = self.parts.read("state", done[-1:]).first() if done else None
+        last = state.seq if state else None
+        if frontier is None or (last is not None and frontier <= last):
+            return
+        part = calls.where(F.col("seq") <= frontier)
+        if last is not None:
+            part = part.where(F.col("seq") > last)
+        scanned = prior_max(part, "seq", "called_at", "_within")
+        carry = state.max_called_at if state else None
+        prior = F.greatest("_within", F.lit(carry).cast("timestamp_ntz")) if carry is not None else F.col("_within")
+        scanned = scanned.withColumn("prior_max", prior)
+        lag_us = int(self.lag.total_seconds() * 1_000_000)
+        diff = micros(F.col("prior_max")) - micros(F.col("called_at"))
+        flagged = scanned.where(diff > lag_us).select(
+            "seq", "kind", "called_at", "prior_max", F.floor(diff / 1_000_000).cast("bigint").alias("lateness_seconds")
+        )
+        top = part.agg(F.max("called_at").alias("m")).first().m
+        known = [x for x in (carry, top) if x is not None]
+        new_carry = max(known) if known else None
+        self.parts.commit((done[-1] + 1) if done else 0, {
+            "late": flagged,
+            "state": self.spark.createDataFrame([(frontier, new_carry)], "seq bigint, max_called_at timestamp_ntz"),
+        })
+
+    def result(self) -> DataFrame | None:
+        return self.parts.read("late")
+
+
+def late_requests_stream(spark: SparkSession, data_dir: str, out_dir: str, finish: bool = True,
+                         max_files_per_trigger: int | None = None, lag=None) -> DataFrame | None:
+    """Late-synced calls flagged while both desk logs are read as streams."""
+    runner = LateCallStream(spark, out_dir, lag or dt.timedelta(hours=1))
+    run_available(call_stream(spark, data_dir, max_files_per_trigger), runner.stage, f"{out_dir}/checkpoint")
+    if finish:
+        runner.advance(finish=True)
+    return runner.result()
+
+
+def late_requests_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_requests_stream(spark, data_dir, storage.new_run_dir(spark, "late_requests"))
+
+
+# The streamed job has the same final rows as the batch one.
+LATE_REQUESTS_STREAM_SQL = LATE_REQUESTS_SQL

@@ -109,3 +109,13 @@ def test_merge_and_diff(spark, sf):
         want_diff[isbn] = ("update" if changed else "unchanged", changed, lines[isbn])
     got_diff = {r.isbn: (r.change, list(r.changed_columns), r.n_feed_lines) for r in K.catalog_diff_job(spark, folder).collect()}
     assert got_diff == want_diff
+
+
+def test_marks_and_odd_quotes(spark):
+    # Invented lines: a control character inside a field, an odd quote count, empty fields.
+    lines = ['"978-9","A\u0001B","C","1.00","yes","x","y"', '978-8,"open,quote,C,1,yes,x,y', ',,,,,,', '"a""b",c']
+    df = spark.createDataFrame([(i, None, l) for i, l in enumerate(lines)], SCHEMAS["catalog_feed"])
+    got = {r.line_id: r.reject_reason for r in K.parse_feed(df).collect()}
+    assert got == {i: parse(l)[1] for i, l in enumerate(lines)}
+    first = K.parse_feed(df).where("line_id = 0").first()
+    assert first.book_title == "A\u0001B"

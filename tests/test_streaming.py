@@ -85,3 +85,16 @@ def test_feed_stream_equals_merge(spark, scratch):
     add_remaining(spark, src, f"{scratch}/data", "catalog_feed", reverse=True)
     got = FS.feed_stream_ingest(spark, f"{scratch}/data", out, max_files_per_trigger=1)
     assert rows_of_spark(got) == rows_of_spark(merge_catalog_feed_job(spark, src))
+
+
+def test_late_requests_stream_matches_batch_after_restart(spark, scratch):
+    from lendspark.plans.requests import LATE_REQUESTS_SQL
+    src = data_dir("odd")
+    copy_tables(spark, src, f"{scratch}/data", split=LOGS, only_first=True)
+    out = f"{scratch}/late"
+    RS.late_requests_stream(spark, f"{scratch}/data", out, finish=False, max_files_per_trigger=1)
+    for name in LOGS:
+        add_remaining(spark, src, f"{scratch}/data", name)
+    got = RS.late_requests_stream(spark, f"{scratch}/data", out, finish=True, max_files_per_trigger=1)
+    want = rows_of_duck(duck(src), LATE_REQUESTS_SQL)
+    assert rows_of_spark(got) == want and len(want) > 0
