@@ -71,11 +71,17 @@ def too_long_columns(lengths: dict[str, int]) -> Column:
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
-    """Key values held by two or more rows that are not exact copies."""
+    """Key values held by two or more rows that are not exact copies.
+
+    Rows of a key differ exactly when the smallest and the largest whole row
+    of the key differ, so one aggregate with map-side partial results finds
+    them without de-duplicating the table first.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
     return (
-        df.where(F.col(key).isNotNull()).distinct()
-        .groupBy(key).agg(F.count(F.lit(1)).alias("_variants"))
-        .where(F.col("_variants") > 1)
+        df.where(F.col(key).isNotNull())
+        .groupBy(key).agg((F.min(row) != F.max(row)).alias("_differs"))
+        .where(F.col("_differs"))
         .select(key)
     )
 

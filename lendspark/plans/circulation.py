@@ -36,10 +36,21 @@ from lendspark.sources.tables import BOOK_COLUMNS, LOAN_COLUMNS, RETURN_COLUMNS,
 QUALITY_LIMIT = 15
 
 
+def _mentioned(table: DataFrame, key: str, calls: DataFrame, col: str) -> DataFrame:
+    """Rows of ``table`` whose ``key`` occurs in ``calls[col]``.
+
+    A batch of calls is small next to the tables it checks, so the table is
+    filtered by a semi join against the batch's keys (broadcast when small)
+    instead of being de-duplicated or shuffled as a whole.
+    """
+    wanted = calls.select(F.col(col).alias(key)).where(F.col(key).isNotNull()).distinct()
+    return table.join(wanted, key, "left_semi")
+
+
 def _flag_in(df: DataFrame, col: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: ``col`` equals some non-null ``key`` of ``keys``."""
-    k = keys.select(F.col(key).alias(col)).where(F.col(col).isNotNull()).distinct().withColumn(flag, F.lit(True))
-    return df.join(k, col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    hit = _mentioned(keys.select(key), key, df, col).select(F.col(key).alias(col)).distinct().withColumn(flag, F.lit(True))
+    return df.join(hit, col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def _first_seq(df: DataFrame, id_col: str) -> DataFrame:
@@ -95,7 +106,7 @@ def check_return_requests(requests: DataFrame, returns: DataFrame, loans: DataFr
     if earlier_ids is not None:
         known = known.unionByName(earlier_ids.select("return_id"))
     r = _flag_in(r, "return_id", known, "return_id", "_known_id")
-    loan = loans.where(F.col("issued_id").isNotNull()).groupBy("issued_id").agg(
+    loan = _mentioned(loans, "issued_id", r, "issued_id").groupBy("issued_id").agg(
         F.first("issued_book_isbn").alias("_loan_isbn"), F.first("issued_book_name").alias("_loan_title"),
         F.lit(True).alias("_loan_ok"),
     )
@@ -159,7 +170,7 @@ def plan_issue_batch(requests: DataFrame, loans: DataFrame, books: DataFrame, me
     checked = check_issue_requests(requests, loans, members, employees)
     valid = checked.where(F.col("rejection").isNull() & F.col("issued_book_isbn").isNotNull())
     firsts = valid.groupBy("issued_book_isbn").agg(F.min("seq").alias("_first_valid"))
-    avail = isbn_availability(books).withColumnRenamed("isbn", "issued_book_isbn")
+    avail = isbn_availability(_mentioned(books, "isbn", requests, "issued_book_isbn")).withColumnRenamed("isbn", "issued_book_isbn")
     decided = checked.join(firsts, "issued_book_isbn", "left").join(avail, "issued_book_isbn", "left")
     outcome = F.coalesce(
         F.col("rejection"),
@@ -233,7 +244,8 @@ def plan_circulation_part(issue_requests: DataFrame, return_requests: DataFrame,
     earlier = earlier or {}
     issues = check_issue_requests(issue_requests, loans, members, employees, earlier.get("issue_ids"))
     rets = check_return_requests(return_requests, returns, loans, earlier.get("return_ids"))
-    start = isbn_availability(books)
+    isbns = issues.select(F.col("issued_book_isbn").alias("isbn")).unionByName(rets.select(F.col("_loan_isbn").alias("isbn")))
+    start = isbn_availability(_mentioned(books, "isbn", isbns, "isbn"))
     if "availability" in earlier:
         start = start.join(earlier["availability"].withColumnRenamed("available", "_now"), "isbn", "left").select(
             "isbn", F.coalesce("_now", "available").alias("available")

@@ -159,7 +159,7 @@ def book_utilization_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return book_utilization(lib.loans, lib.returns)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ expected results as SQL (DuckDB)
 
 _SPANS = """
 WITH dl AS (SELECT DISTINCT issued_id, issued_member_id, issued_book_isbn, issued_date FROM issued_status),

@@ -212,7 +212,7 @@ def overdue_notices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return overdue_notices(lib.loans, lib.returns, lib.members)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ expected results as SQL (DuckDB)
 
 _BASE = """
 WITH dl AS (SELECT DISTINCT * FROM issued_status),

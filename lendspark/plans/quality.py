@@ -351,7 +351,7 @@ def clean_loans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_loans(spark, data_dir)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ expected results as SQL (DuckDB)
 
 
 def _load_library_sql() -> str:

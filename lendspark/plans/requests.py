@@ -117,7 +117,7 @@ def damage_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return damage_rates(lib.return_requests, lib.loans, lib.books)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ expected results as SQL (DuckDB)
 
 DESK_SESSIONS_SQL = """
 WITH c AS (SELECT issued_emp_id, called_at FROM issue_requests WHERE issued_emp_id IS NOT NULL),

@@ -311,7 +311,7 @@ def manager_span_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return manager_span(lib.branch, lib.employees)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ expected results as SQL (DuckDB)
 
 _LOANS_WITH_BRANCH = """
 WITH dl AS (SELECT DISTINCT * FROM issued_status),

@@ -1,4 +1,4 @@
-"""Loan history jobs against reference SQL and a day-by-day brute force."""
+"""Loan history jobs against SQL statements of the results and a day-by-day brute force."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Data-quality jobs against their reference SQL."""
+"""Data-quality jobs against SQL statements of their results."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Trend and member analytics against their reference SQL."""
+"""Trend and member analytics against SQL statements of their results."""
 
 from __future__ import annotations
 
