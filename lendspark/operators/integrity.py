@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendspark.sources.tables import SCHEMAS
+
 
 @dataclass(frozen=True)
 class TableRules:
@@ -98,3 +100,62 @@ def flag_missing_parent(child: DataFrame, fk: str, parent_keys: DataFrame, flag:
     return child.join(keys, fk, "left").withColumn(
         flag, F.when(F.col(fk).isNull(), F.lit(False)).otherwise(F.coalesce(F.col(flag), F.lit(True)))
     )
+
+
+def conform(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Convert raw (string) columns to the table's declared types.
+
+    Returns the converted rows and the violations: one row per (row number,
+    column) whose value does not convert (``bad_value``) or is longer than its
+    limit (``too_long``).  Conversion uses ``try_cast``, so a bad value becomes
+    null in the rows instead of failing the job.
+    """
+    schema = SCHEMAS[table]
+    limits = RULES[table].lengths if table in RULES else {}
+    numbered = df.withColumn("_row", F.monotonically_increasing_id())
+    converted = numbered.select(
+        "_row", *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields],
+        *[F.col(f.name).alias(f"_raw_{f.name}") for f in schema.fields],
+    )
+    problems = []
+    for f in schema.fields:
+        bad = F.col(f"_raw_{f.name}").isNotNull() & F.col(f.name).isNull()
+        problems.append(F.when(bad, F.struct(F.lit(f.name).alias("column_name"), F.lit("bad_value").alias("rule"))))
+        if f.name in limits:
+            long_ = F.char_length(F.col(f"_raw_{f.name}")) > limits[f.name]
+            problems.append(F.when(long_, F.struct(F.lit(f.name).alias("column_name"), F.lit("too_long").alias("rule"))))
+    violations = converted.select("_row", F.explode(F.filter(F.array(*problems), lambda x: x.isNotNull())).alias("v")).select(
+        F.col("_row").alias("row_number"), "v.column_name", "v.rule"
+    )
+    return converted.select(*[f.name for f in schema.fields]), violations
+
+
+def admit(rows: DataFrame, table: DataFrame, rules: TableRules, parents: dict[str, DataFrame], order: str) -> DataFrame:
+    """Label incoming rows with ``reject_reason`` (null when they may be inserted).
+
+    Checks, first that applies: ``null_key``, ``too_long``, ``duplicate_key``
+    (the key exists in ``table`` or an earlier incoming row, by ``order``, has
+    it), ``unknown_parent`` (a non-null foreign key with no row in its parent).
+    Only the keys the incoming rows mention are looked up in the tables.
+    """
+    key = rules.key
+    firsts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(order).alias("_first"))
+    mentioned = rows.select(key).where(F.col(key).isNotNull()).distinct()
+    existing = table.select(key).join(mentioned, key, "left_semi").distinct().withColumn("_exists", F.lit(True))
+    out = rows.join(firsts, key, "left").join(existing, key, "left")
+    missing = F.lit(False)
+    for fk, parent in parents.items():
+        pkey = parent.columns[0]
+        wanted = rows.select(F.col(fk).alias(pkey)).where(F.col(pkey).isNotNull()).distinct()
+        found = parent.select(pkey).join(wanted, pkey, "left_semi").distinct().select(
+            F.col(pkey).alias(fk), F.lit(True).alias(f"_has_{fk}"))
+        out = out.join(found, fk, "left")
+        missing = missing | (F.col(fk).isNotNull() & F.col(f"_has_{fk}").isNull())
+    too_long = F.size(too_long_columns(rules.lengths)) > 0
+    reason = (
+        F.when(F.col(key).isNull(), "null_key")
+        .when(too_long, "too_long")
+        .when(F.col("_exists").isNotNull() | (F.col(order) > F.col("_first")), "duplicate_key")
+        .when(missing, "unknown_parent")
+    )
+    return out.withColumn("reject_reason", reason).select(*rows.columns, "reject_reason")

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.operators.integrity import ID_LIMIT, TITLE_LIMIT
@@ -135,6 +135,18 @@ def set_status(books: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def outcome_message(outcome: str = "outcome", isbn: str = "isbn", title: str | None = None) -> Column:
+    """The desk's reply to a call; null when the value it names is null."""
+    msg = (
+        F.when(F.col(outcome) == "issued", F.concat(F.lit("Loan recorded for ISBN "), F.col(isbn)))
+        .when(F.col(outcome) == "unavailable", F.concat(F.lit("The requested book is not available: ISBN "), F.col(isbn)))
+        .when(F.col(outcome).startswith("rejected:"), F.concat(F.lit("Request rejected: "), F.substring_index(F.col(outcome), ":", -1)))
+    )
+    if title is not None:
+        msg = msg.when(F.col(outcome) == "returned", F.concat(F.lit("Thank you for returning "), F.col(title)))
+    return msg
+
+
 def _new_loans(calls: DataFrame) -> DataFrame:
     return calls.select(
         "issued_id", "issued_member_id", "issued_book_name", F.to_date("called_at").alias("issued_date"),
@@ -181,7 +193,7 @@ def plan_issue_batch(requests: DataFrame, loans: DataFrame, books: DataFrame, me
     )
     outcomes = decided.withColumn("outcome", outcome).select(
         "seq", "called_at", "issued_id", "issued_member_id", "issued_book_name", "issued_book_isbn",
-        "issued_emp_id", "outcome",
+        "issued_emp_id", "outcome", outcome_message(isbn="issued_book_isbn").alias("message"),
     ).persist()
     issued = outcomes.where(F.col("outcome") == "issued")
     lent = issued.select(F.col("issued_book_isbn").alias("isbn"), F.lit("no").alias("new_status")).distinct()
@@ -203,7 +215,7 @@ def plan_return_batch(requests: DataFrame, returns: DataFrame, loans: DataFrame,
         F.coalesce("rejection", F.lit("returned")).alias("outcome"),
         F.when(F.col("rejection").isNull(), F.col("_loan_isbn")).alias("isbn"),
         F.when(F.col("rejection").isNull(), F.col("_loan_title")).alias("title"),
-    ).persist()
+    ).withColumn("message", outcome_message(title="title")).persist()
     returned = outcomes.where(F.col("outcome") == "returned")
     freed = returned.where(F.col("isbn").isNotNull()).select("isbn", F.lit("yes").alias("new_status")).distinct()
     return {
@@ -281,7 +293,7 @@ def plan_circulation_part(issue_requests: DataFrame, return_requests: DataFrame,
         F.lit(None).cast("string").alias("issued_book_name"), F.lit(None).cast("string").alias("issued_book_isbn"),
         F.lit(None).cast("string").alias("issued_emp_id"), "return_id", "book_quality",
     )
-    outcomes = issue_out.unionByName(return_out).persist()
+    outcomes = issue_out.unionByName(return_out).withColumn("message", outcome_message()).persist()
     effective = outcomes.where(
         ((F.col("kind") == "issue") & (F.col("outcome") == "issued"))
         | ((F.col("kind") == "return") & (F.col("outcome") == "returned") & F.col("isbn").isNotNull())

@@ -150,3 +150,13 @@ def test_rerun_applies_nothing_twice(spark):
     again = C.run_circulation_batch(spark, folder)
     assert first["issued_status"].count() == again["issued_status"].count()
     assert sorted(first["outcomes"].collect()) == sorted(again["outcomes"].collect())
+
+
+def test_outcome_messages(spark):
+    tables = C.run_return_batch(spark, data_dir("sf0.001"))
+    rows = tables["outcomes"].select("outcome", "title", "message").collect()
+    for r in rows:
+        if r.outcome == "returned":
+            assert r.message == (None if r.title is None else f"Thank you for returning {r.title}")
+        else:
+            assert r.message.startswith("Request rejected: ")
