@@ -129,9 +129,30 @@ def book_utilization(loans: DataFrame, returns: DataFrame, as_of=None) -> DataFr
     )
 
 
+def member_late_rates(loans: DataFrame, returns: DataFrame, loan_days: int = 30) -> DataFrame:
+    """Per member: returned loans, those returned late, their share and the late days.
+
+    A returned loan is late when its first dated return came more than
+    ``loan_days`` days after issue (as in ``late_returns``).  Members without
+    a returned loan are absent; null member ids form one group.
+    """
+    d = loan_durations(loans, returns)
+    late = F.col("days_out") > loan_days
+    return d.groupBy("issued_member_id").agg(
+        F.count(F.lit(1)).alias("returned_loans"),
+        F.count(F.when(late, 1)).alias("late_returns"),
+        F.coalesce(F.sum(F.when(late, F.col("days_out") - loan_days)), F.lit(0)).cast("bigint").alias("late_days"),
+    ).withColumn("late_share", F.col("late_returns") / F.col("returned_loans"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def member_late_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = Library(spark, data_dir)
+    return member_late_rates(lib.loans, lib.returns)
+
+
 def loan_durations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lib = Library(spark, data_dir)
     return loan_durations(lib.loans, lib.returns).drop("issued_member_id")
@@ -192,3 +213,12 @@ FROM months LEFT JOIN dl ON months.m - dl.issued_date > 30
                   AND r.return_date IS NOT NULL AND r.return_date <= months.m)
 GROUP BY months.m
 """
+
+MEMBER_LATE_RATES_SQL = _SPANS + """,
+d AS (SELECT dl.issued_member_id, CAST(fr.first_return_date - dl.issued_date AS INTEGER) AS days_out
+      FROM dl JOIN fr USING (issued_id) WHERE fr.first_return_date IS NOT NULL)
+SELECT issued_member_id, COUNT(*) AS returned_loans, COUNT(*) FILTER (WHERE days_out > 30) AS late_returns,
+       COALESCE(SUM(CASE WHEN days_out > 30 THEN days_out - 30 END), 0)::BIGINT AS late_days,
+       COUNT(*) FILTER (WHERE days_out > 30) / COUNT(*) AS late_share
+FROM d GROUP BY issued_member_id
+"""

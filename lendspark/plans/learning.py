@@ -62,12 +62,13 @@ def late_return_model(loans: DataFrame, returns: DataFrame, books: DataFrame, em
     prior = train.agg(F.avg("label")).first()[0] or 0.0
     keys = [("issued_member_id", "member"), ("issued_book_isbn", "book"), ("category", "category"), ("branch_id", "branch")]
 
+    # Each rate table is learned once and joined to the training, test and open loans.
+    rates = {name: storage.stage(_rate_feature(train, key, name, prior), f"late_rate_{name}") for key, name in keys}
+
     def featurize(df: DataFrame) -> DataFrame:
         out = df.withColumn("issue_month", F.month("issued_date").cast("double"))
         for key, name in keys:
-            out = out.join(_rate_feature(train, key, name, prior), key, "left").fillna(
-                {f"{name}_rate": prior, f"{name}_n": 0.0}
-            )
+            out = out.join(rates[name], key, "left").fillna({f"{name}_rate": prior, f"{name}_n": 0.0})
         return out
 
     cols = [f"{n}_{s}" for _, n in keys for s in ("rate", "n")] + ["issue_month"]

@@ -14,6 +14,7 @@ CASES = [
     (H.loan_durations_job, H.LOAN_DURATIONS_SQL),
     (H.late_returns_job, H.LATE_RETURNS_SQL),
     (H.overdue_trend_job, H.OVERDUE_TREND_SQL),
+    (H.member_late_rates_job, H.MEMBER_LATE_RATES_SQL),
 ]
 
 
