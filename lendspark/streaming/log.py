@@ -42,7 +42,12 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 class BatchLog:
-    """Committed per-batch tables under one folder."""
+    """Committed per-batch tables under one folder.
+
+    Each batch is written as an attempt under ``batch-<id>/attempts`` and
+    counts once its marker exists; a batch interrupted half way is written
+    again as a new attempt, and readers use the earliest committed attempt.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -51,25 +56,34 @@ class BatchLog:
     def path(self, batch_id: int) -> str:
         return f"{self.root}/batch-{batch_id:012d}"
 
-    def committed(self) -> list[int]:
+    def _attempts(self) -> dict[int, str]:
+        """Committed batch id -> its earliest committed attempt."""
         try:
-            files = self.spark.read.parquet(f"{self.root}/batch-*/{storage.COMMIT_MARKER}").select(
-                F.input_file_name().alias("f")
-            ).collect()
+            files = self.spark.read.parquet(
+                f"{self.root}/batch-*/attempts/*/{storage.COMMIT_MARKER}"
+            ).select(F.input_file_name().alias("f")).collect()
         except AnalysisException:
-            return []
-        ids = {int(r.f.split("/batch-")[-1].split("/")[0]) for r in files}
-        return sorted(ids)
+            return {}
+        out: dict[int, str] = {}
+        for r in files:
+            batch = int(r.f.split("/batch-")[-1].split("/")[0])
+            attempt = r.f.split("/attempts/")[1].split("/")[0]
+            out[batch] = min(out.get(batch, attempt), attempt)
+        return out
+
+    def committed(self) -> list[int]:
+        return sorted(self._attempts())
 
     def is_committed(self, batch_id: int) -> bool:
-        return storage.exists(self.spark, f"{self.path(batch_id)}/{storage.COMMIT_MARKER}")
+        return batch_id in self._attempts()
 
     def commit(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
         if not self.is_committed(batch_id):
-            storage.commit(self.spark, self.path(batch_id), tables)
+            storage.commit_once(self.spark, self.path(batch_id), lambda: tables)
 
     def read(self, table: str, batches: list[int] | None = None) -> DataFrame | None:
-        ids = self.committed() if batches is None else batches
+        attempts = self._attempts()
+        ids = sorted(attempts) if batches is None else batches
         if not ids:
             return None
-        return self.spark.read.parquet(*[f"{self.path(i)}/{table}" for i in ids])
+        return self.spark.read.parquet(*[f"{self.path(i)}/attempts/{attempts[i]}/{table}" for i in ids])

@@ -98,3 +98,14 @@ def test_late_requests_stream_matches_batch_after_restart(spark, scratch):
     got = RS.late_requests_stream(spark, f"{scratch}/data", out, finish=True, max_files_per_trigger=1)
     want = rows_of_duck(duck(src), LATE_REQUESTS_SQL)
     assert rows_of_spark(got) == want and len(want) > 0
+
+
+def test_batch_log_survives_a_half_written_batch(spark, scratch):
+    log = RS.BatchLog(spark, f"{scratch}/log")
+    # A stopped attempt: a table was written but the batch was never committed.
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{log.path(0)}/attempts/00000000000000000000-dead/t")
+    assert log.committed() == []
+    log.commit(0, {"t": spark.createDataFrame([(2,)], "x int")})
+    log.commit(0, {"t": spark.createDataFrame([(3,)], "x int")})
+    assert log.committed() == [0]
+    assert [r.x for r in log.read("t").collect()] == [2]
