@@ -28,12 +28,12 @@ COMMIT_MARKER = "_commit"
 def work_dir(spark: SparkSession) -> str:
     """The shared folder jobs write to.
 
-    Taken from ``lendspark.work.dir``, else from the session's checkpoint
-    folder.  When neither is set and Spark runs in local mode, a fresh local
+    Taken from ``lendspark.work.dir``, else from ``spark.checkpoint.dir`` or
+    the folder set with ``setCheckpointDir``.  When neither is set and Spark runs in local mode, a fresh local
     folder is made and registered as the checkpoint folder; on a cluster that
     is an error, because a machine-local folder is not visible to executors.
     """
-    configured = spark.conf.get(WORK_DIR_CONF, None)
+    configured = spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     checkpoint = spark.sparkContext.getCheckpointDir()
