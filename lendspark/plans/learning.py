@@ -71,19 +71,26 @@ def late_return_model(loans: DataFrame, returns: DataFrame, books: DataFrame, em
             out = out.join(rates[name], key, "left").fillna({f"{name}_rate": prior, f"{name}_n": 0.0})
         return out
 
+    open_loans = base.where(F.col("_has_return").isNull() & (F.col("issued_date") <= dates.date_literal(today)))
+    spark = loans.sparkSession
+    if train.select("label").distinct().count() < 2:
+        # Without both late and on-time examples there is nothing to learn; every
+        # open loan gets the observed late rate.
+        metrics = spark.createDataFrame([("test_auc", None), ("train_late_rate", float(prior))], "metric string, value double")
+        return {"scores": open_loans.select("issued_id", F.lit(float(prior)).alias("p_late")), "metrics": metrics}
     cols = [f"{n}_{s}" for _, n in keys for s in ("rate", "n")] + ["issue_month"]
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
     model = Pipeline(stages=[assembler, lr]).fit(featurize(train))
     test = labelled.where((F.col("issued_date") >= cut) & (F.col("issued_date") <= dates.date_literal(today)))
     scored_test = model.transform(featurize(test))
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored_test)
-    open_loans = base.where(F.col("_has_return").isNull() & (F.col("issued_date") <= dates.date_literal(today)))
+    auc = None
+    if test.select("label").distinct().count() == 2:
+        auc = float(BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored_test))
     scores = model.transform(featurize(open_loans)).select(
         "issued_id", F.get(_probabilities("probability"), 1).alias("p_late")
     )
-    spark = loans.sparkSession
-    metrics = spark.createDataFrame([("test_auc", float(auc)), ("train_late_rate", float(prior))], "metric string, value double")
+    metrics = spark.createDataFrame([("test_auc", auc), ("train_late_rate", float(prior))], "metric string, value double")
     return {"scores": scores, "metrics": metrics}
 
 
@@ -282,6 +289,14 @@ def category_model(books: DataFrame, test_share: float = 0.2, seed: int = 7) ->
     labelled = rows.where(F.col("_std"))
     train = labelled.where(bucket >= test_share)
     test = labelled.where(bucket < test_share)
+    spark = books.sparkSession
+    if train.limit(1).count() == 0:
+        # No standard category to learn: nothing can be filled.
+        return {
+            "predictions": rows.where(~F.col("_std")).select("isbn", "category", F.lit(None).cast("string").alias("predicted_category")).limit(0),
+            "books": books.select(*BOOK_COLUMNS),
+            "quality": spark.createDataFrame([("held_out_accuracy", None)], "metric string, value double"),
+        }
     indexer = StringIndexer(inputCol="category", outputCol="label").fit(train)
     nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0).fit(
         indexer.transform(features.transform(train))
@@ -296,7 +311,6 @@ def category_model(books: DataFrame, test_share: float = 0.2, seed: int = 7) ->
     predicted = predict(rows.where(~F.col("_std")))
     predictions = predicted.select("isbn", "category", "predicted_category")
     filled = predicted.select(*[F.col("predicted_category").alias("category") if c == "category" else F.col(c) for c in BOOK_COLUMNS])
-    spark = books.sparkSession
     return {
         "predictions": predictions,
         "books": rows.where(F.col("_std")).select(*BOOK_COLUMNS).unionByName(filled),

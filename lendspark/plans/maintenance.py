@@ -152,7 +152,8 @@ def export_loans_by_month(loans: DataFrame, target_dir: str) -> DataFrame:
     parts = loans.select(*LOAN_COLUMNS, F.year("issued_date").alias("year"), F.month("issued_date").alias("month"))
     parts.write.mode("errorifexists").partitionBy("year", "month").parquet(version)
     spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(f"{target_dir}/_current")
-    back = spark.read.parquet(version)
+    schema = T.StructType(SCHEMAS["issued_status"].fields + [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
+    back = spark.read.schema(schema).parquet(version)
     return back.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")).agg(
         F.count(F.lit(1)).alias("row_count")
     )

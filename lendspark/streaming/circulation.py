@@ -110,7 +110,7 @@ class CirculationStream:
 
 
 def circulation_stream(spark: SparkSession, data_dir: str, out_dir: str, finish: bool = True,
-                       max_files_per_trigger: int | None = None) -> DataFrame | None:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the desk logs of ``data_dir`` as a stream; return all outcomes so far.
 
     With ``finish`` the input is taken as complete after the stream has read
@@ -121,7 +121,9 @@ def circulation_stream(spark: SparkSession, data_dir: str, out_dir: str, finish:
     if finish:
         runner.advance(finish=True)
     out = runner.outcomes()
-    return None if out is None else out.select("seq", "kind", "request_id", "isbn", "outcome")
+    if out is None:
+        return spark.createDataFrame([], "seq bigint, kind string, request_id string, isbn string, outcome string")
+    return out.select("seq", "kind", "request_id", "isbn", "outcome")
 
 
 def circulation_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

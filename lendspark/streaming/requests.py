@@ -165,13 +165,17 @@ class LateCallStream:
 
 
 def late_requests_stream(spark: SparkSession, data_dir: str, out_dir: str, finish: bool = True,
-                         max_files_per_trigger: int | None = None, lag=None) -> DataFrame | None:
+                         max_files_per_trigger: int | None = None, lag=None) -> DataFrame:
     """Late-synced calls flagged while both desk logs are read as streams."""
     runner = LateCallStream(spark, out_dir, lag or dt.timedelta(hours=1))
     run_available(call_stream(spark, data_dir, max_files_per_trigger), runner.stage, f"{out_dir}/checkpoint")
     if finish:
         runner.advance(finish=True)
-    return runner.result()
+    out = runner.result()
+    if out is None:
+        return spark.createDataFrame(
+            [], "seq bigint, kind string, called_at timestamp_ntz, prior_max timestamp_ntz, lateness_seconds bigint")
+    return out
 
 
 def late_requests_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
