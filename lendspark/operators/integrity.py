@@ -82,7 +82,7 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     row = F.struct(*[F.col(c) for c in df.columns])
     return (
         df.where(F.col(key).isNotNull())
-        .groupBy(key).agg((F.min(row) != F.max(row)).alias("_differs"))
+        .groupBy(key).agg((~F.min(row).eqNullSafe(F.max(row))).alias("_differs"))
         .where(F.col("_differs"))
         .select(key)
     )

@@ -85,3 +85,11 @@ def test_admit_labels_incoming_rows(spark):
     got = {r.seq: r.reject_reason for r in admit(new, loans, RULES["issued_status"],
                                                   {"issued_member_id": members, "issued_book_isbn": books, "issued_emp_id": emps}, "seq").collect()}
     assert got == {1: "null_key", 2: "too_long", 3: "duplicate_key", 4: "unknown_parent", 5: None, 6: "duplicate_key"}
+
+
+def test_duplicate_keys_with_nulls(spark):
+    from lendspark.operators.integrity import duplicate_keys
+    # Invented rows: exact copies with nulls are not a conflict; a null against a value is.
+    df = spark.createDataFrame([("K1", None, 1), ("K1", None, 1), ("K2", None, 1), ("K2", "x", 1), (None, "a", 1), (None, "b", 1)],
+                               "k string, a string, b int")
+    assert sorted(r.k for r in duplicate_keys(df, "k").collect()) == ["K2"]
