@@ -1,12 +1,17 @@
-"""Connected components of an edge list, by iterated minimum-label propagation.
-
-Every node starts with its own id as label.  Each round, a node takes the
-smallest label among itself and its neighbours, and then the label of its
-label (pointer jumping), which roughly halves the remaining distance.  Rounds
-repeat until no label changes; the final label is the smallest node id of the
-component.  Each round is two joins and an aggregate; the label table is
-written to the shared work folder every round, so lineage stays short and a
-lost executor only recomputes one round.
+"""Connected components of an edge list, by alternating star contraction.
+
+Edges always point from a larger node id to a smaller one.  A round takes two
+steps.  First every node links its larger neighbours to the smallest node among
+itself and its neighbours; then every node links its smaller neighbours, and
+itself, to the smallest of them.  Both steps keep the components and pull the
+edges towards the smallest id of each component, until every component is a
+star around it.  Long chains fold up too, so the number of rounds grows with
+the logarithm of the component size.
+
+A step is an aggregate and a join, never a list of neighbours, so a node with
+very many edges is split between tasks like any other skewed join key.  Edges
+are written to the shared work folder after every round: lineage stays short
+and a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -17,30 +22,32 @@ from pyspark.sql import functions as F
 from lendspark.sources import storage
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
-    """``(node, component)`` for every node that appears in ``edges``.
+def _link_larger(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+    return both.where(F.col("b") > F.col("a")).join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _link_smaller(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(least.withColumnRenamed("m", "b")).distinct()
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, component)`` for every node that has an edge to another node.
 
     ``component`` is the smallest node id of the node's component.
     """
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    both = storage.stage(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "edges")
-    labels = storage.stage(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")), "labels")
-    for _ in range(max_rounds):
-        via_edges = (
-            both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "nl"), "b")
-            .groupBy(F.col("a").alias("node")).agg(F.min("nl").alias("nl"))
-        )
-        stepped = labels.join(via_edges, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        jumped = stepped.join(
-            stepped.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        new_labels = storage.stage(jumped, "labels")
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    pairs = edges.select(F.col(src).alias("x"), F.col(dst).alias("y")).where("x != y")
+    now = storage.stage(pairs.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct(), "edges")
+    before, after = None, _fingerprint(now)
+    while before != after:
+        now = storage.stage(_link_smaller(_link_larger(now)), "edges")
+        before, after = after, _fingerprint(now)
+    roots = now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
