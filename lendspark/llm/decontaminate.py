@@ -24,7 +24,6 @@ from lendspark.llm import spans
 
 # Letters, digits and everything beyond ASCII.
 WORD = spans.byte_class(bytes([*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]))
-SHARD_BYTES = 4 << 20
 BLOCK_CHARS = 20_000_000  # of benchmark text that is broadcast at once
 
 
@@ -182,7 +181,7 @@ def _scan(block, window: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases = None
-        for chunk in spans.chunks(batches, size=SHARD_BYTES):
+        for chunk in spans.chunks(batches):
             phrases = phrases or Phrases(block.value, window)
             data = spans.LOWER[chunk.data]
             starts, ends, rows = _lower_words(chunk, data)
@@ -210,6 +209,29 @@ def _scan(block, window: int):
     return run
 
 
+def _scans(docs: DataFrame, benchmark: DataFrame, window: int, block_chars: int) -> list:
+    """One scan per block of benchmark items; each takes the batches that the one before it gives."""
+    sc = docs.sparkSession.sparkContext
+    chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = int(chars // block_chars) + 1
+    numbered = benchmark.select("item_id", "text", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).alias("block"))
+    items = (sorted({(r.item_id, r.text) for r in numbered.where(F.col("block") == block).collect()}, key=repr) for block in range(blocks))
+    return [_scan(sc.broadcast(x), window) for x in items]
+
+
+def _chained(steps: list):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in steps:
+            batches = step(batches)
+        return batches
+
+    return run
+
+
+def _schema(docs: DataFrame, added: dict[str, str]) -> str:
+    return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), *(f"{name} {kind}" for name, kind in added.items())])
+
+
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` with ``n_words``, the word spans that are benchmark text, and the ``items`` found.
 
@@ -218,20 +240,10 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, bloc
     A-Z count as lower case.  A null text has no words; an item without words is
     never found.  ``docs`` needs ``text``; columns with the names of those added
     are replaced.  ``benchmark`` (``item_id``, ``text``) is broadcast in blocks of
-    about ``block_chars`` characters; each block is one more pass over the
-    documents within the same job.
+    about ``block_chars`` characters, each searched in turn.
     """
-    sc = docs.sparkSession.sparkContext
-    chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = int(chars // block_chars) + 1
-    numbered = benchmark.select("item_id", "text", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).alias("block"))
-    found = docs.drop(*FOUND)
-    own = [f"`{f.name}` {f.dataType.simpleString()}" for f in found.schema]
-    schema = ", ".join([*own, *(f"{name} {kind}" for name, kind in FOUND.items())])
-    for block in range(blocks):
-        items = sorted({(r.item_id, r.text) for r in numbered.where(F.col("block") == block).collect()}, key=repr)
-        found = found.mapInArrow(_scan(sc.broadcast(items), window), schema)
-    return found
+    docs = docs.drop(*FOUND)
+    return docs.mapInArrow(_chained(_scans(docs, benchmark, window, block_chars)), _schema(docs, FOUND))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,10 +264,10 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(out.values()), list(out))
 
 
-def remove_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def remove_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` with every benchmark passage cut out of ``text``; see :func:`find_benchmark`."""
-    found = find_benchmark(docs, benchmark, window)
-    return found.mapInArrow(_remove, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in found.drop(*FOUND).schema))
+    docs = docs.drop(*FOUND)
+    return docs.mapInArrow(_chained([*_scans(docs, benchmark, window, block_chars), _remove]), _schema(docs, {}))
 
 
 def benchmark_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
