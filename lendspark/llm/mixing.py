@@ -57,7 +57,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
-    share = counts * (budget / total)
+    share = counts * (max(0, budget - GAP_WORDS) / total)
     taken = np.minimum(np.floor(share), counts).astype(np.int64)
     # One more of the lengths that rounding cost most, as long as they fit.
     order = np.argsort(taken - share, kind="stable")
