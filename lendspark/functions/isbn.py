@@ -18,7 +18,7 @@ def isbn_problem(col: str) -> Column:
     """
     digits = F.regexp_replace(F.col(col), "-", "")
     prefixes = "|".join(ISBN13_PREFIXES)
-    well_formed = digits.rlike(f"^({prefixes})[0-9]{{10}}$")
+    well_formed = digits.rlike(f"^({prefixes})[0-9]{{10}}\\z")
     weighted = F.aggregate(
         F.sequence(F.lit(0), F.lit(12)),
         F.lit(0),

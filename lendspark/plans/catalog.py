@@ -27,7 +27,7 @@ HEADER = BOOK_COLUMNS
 # Field separator mark used while splitting, and its escape for marks in the data.
 _MARK = "\u0001"
 _ESCAPE = "\u0002"
-PRICE_PATTERN = r"^[0-9]+(\.[0-9]{0,2})?$"
+PRICE_PATTERN = r"^[0-9]+(\.[0-9]{0,2})?\z"
 
 
 def split_fields(line: Column) -> Column:
@@ -53,9 +53,9 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     Reasons, first that applies: ``header``, ``field_count`` (not 7 fields),
     ``null_isbn``, ``too_long`` (isbn over 50 or title over 100 characters),
     ``bad_price`` (a price that is not digits with an optional point and at
-    most two decimals).
+    most two decimals, or does not fit the price column).
     """
-    line = F.regexp_replace(F.col("line"), "\r$", "")
+    line = F.regexp_replace(F.col("line"), r"\r\z", "")
     parts = feed.select("line_id", "received_at", "line", split_fields(line).alias("_p"))
     values = parts.select(
         "line_id", "received_at", "line", F.size("_p").alias("_n"),
@@ -71,7 +71,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
         .when(F.col("_n") != len(BOOK_COLUMNS), "field_count")
         .when(F.col("isbn").isNull(), "null_isbn")
         .when((F.char_length("isbn") > ID_LIMIT) | F.coalesce(F.char_length("book_title") > TITLE_LIMIT, F.lit(False)), "too_long")
-        .when(F.col("rental_price").isNotNull() & ~F.col("rental_price").rlike(PRICE_PATTERN), "bad_price")
+        .when(F.col("rental_price").isNotNull() & ~(F.col("rental_price").rlike(PRICE_PATTERN) & F.col("rental_price").try_cast("decimal(10,2)").isNotNull()), "bad_price")
     )
     typed = values.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()

@@ -325,15 +325,15 @@ def plan_circulation_part(issue_requests: DataFrame, return_requests: DataFrame,
 
 
 def _batch_dir(spark: SparkSession, job: str, data_dir: str, *logs: DataFrame) -> str:
-    """The folder of one batch: named after the logs and the size of the tables they apply to.
+    """The folder of one batch: named after what the logs hold and the files of the tables they apply to.
 
     A rerun of the same logs against the same tables finds the committed
     result; the same logs against tables that have changed since are a new batch.
     """
     lib = Library(spark, data_dir)
-    keys = [storage.batch_key(log, "seq") for log in logs]
-    sizes = [str(lib.table(n).count()) for n in ("issued_status", "return_status", "books", "members", "employees")]
-    digest = hashlib.sha1("|".join([data_dir, *keys, *sizes]).encode()).hexdigest()[:16]
+    keys = [storage.batch_key(log) for log in logs]
+    tables = [storage.files_key(lib.table(n)) for n in ("issued_status", "return_status", "books", "members", "employees")]
+    digest = hashlib.sha1("|".join([data_dir, *keys, *tables]).encode()).hexdigest()[:16]
     return f"{storage.work_dir(spark)}/{job}/batch-{digest}"
 
 

@@ -71,7 +71,9 @@ def overdue_trend(loans: DataFrame, returns: DataFrame, as_of=None, loan_days: i
     events = live.select(F.col("start").alias("m"), F.lit(1).alias("dn"), F.col("e").alias("de")).unionByName(
         live.where(F.col("end").isNotNull()).select(F.col("end").alias("m"), F.lit(-1).alias("dn"), (-F.col("e")).alias("de"))
     ).groupBy("m").agg(F.sum("dn").alias("dn"), F.sum("de").alias("de"))
-    bounds = L.distinct_loans(loans).agg(F.min("issued_date").alias("lo"))
+    bounds = L.distinct_loans(loans).agg(F.min("issued_date").alias("lo")).where(
+        F.last_day("lo") <= dates.date_literal(today.replace(day=1) - dt.timedelta(days=1))
+    )
     last_end = today.replace(day=1) - dt.timedelta(days=1)
     months = bounds.select(
         F.explode(F.sequence(F.last_day("lo"), dates.date_literal(last_end), F.expr("INTERVAL 1 MONTH"))).alias("m0")

@@ -128,10 +128,20 @@ def committed_attempts(spark: SparkSession, attempts: str) -> list[str]:
     return sorted(names)
 
 
-def batch_key(df: DataFrame, order_col: str) -> str:
-    """A stable name for a batch of requests: its row count and order range."""
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    return f"n{row.n}-lo{row.lo}-hi{row.hi}"
+def batch_key(df: DataFrame) -> str:
+    """A name for what ``df`` holds: its number of rows and a hash of them in any order."""
+    return _summed(df, F.xxhash64(*df.columns))
+
+
+def files_key(table: DataFrame) -> str:
+    """A name for the state of a stored table: it changes when a file is added, removed or written again."""
+    file = [F.col(f"_metadata.{x}") for x in ("file_path", "file_size", "file_modification_time")]
+    return _summed(table, F.xxhash64(*file))
+
+
+def _summed(df: DataFrame, row_hash) -> str:
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash.cast("decimal(38,0)")).alias("hash")).first()
+    return f"n{row.n}-h{row.hash}"
 
 
 def stage(df: DataFrame, name: str = "stage") -> DataFrame:

@@ -1,12 +1,11 @@
 """Checkout and return calls as an unbounded stream, in call order.
 
-Each desk log arrives in ``seq`` order, but the two logs interleave and a
-micro-batch may carry checkout calls far ahead of the return calls.  Calls
-are therefore staged first, and a *part* of the log is applied only up to the
-frontier: the smallest of the highest ``seq`` seen in each log.  Every call at
-or below the frontier has all its predecessors staged, so applying parts in
-frontier order gives exactly the batch result.  When the input is known to be
-complete, ``finish`` applies the rest.
+The two desk logs interleave, and a micro-batch may carry checkout calls far
+ahead of the return calls.  Calls are therefore staged first, and a *part* of the
+log is applied only up to the frontier: the smallest of the highest ``seq`` seen
+in each log.  Should a call arrive after later ones were applied, all calls are
+applied again from the start, so any order of arrival gives the batch result.
+When the input is known to be complete, ``finish`` applies the rest.
 
 State between parts (ids already used, per-ISBN availability and status) is
 stored with each committed part, so a restart continues from the last
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from lendspark.plans.circulation import plan_circulation_part
 from lendspark.sources import storage
 from lendspark.sources.tables import Library
-from lendspark.streaming.log import BatchLog, run_available, stream_table
+from lendspark.streaming.log import BatchLog, PartLog, run_available, stream_table
 
 CALL_COLUMNS = ["seq", "called_at", "kind", "issued_id", "issued_member_id", "issued_book_name",
                 "issued_book_isbn", "issued_emp_id", "return_id", "book_quality"]
@@ -53,7 +52,7 @@ class CirculationStream:
         self.spark = spark
         self.lib = Library(spark, data_dir)
         self.staged = BatchLog(spark, f"{out_dir}/staged")
-        self.parts = BatchLog(spark, f"{out_dir}/parts")
+        self.parts = PartLog(spark, f"{out_dir}/parts")
 
     def stage(self, df: DataFrame, batch_id: int) -> None:
         self.staged.commit(batch_id, {"calls": df.select(*CALL_COLUMNS)})
@@ -77,11 +76,14 @@ class CirculationStream:
         frontier, hi = self._frontier()
         if finish:
             frontier = hi
-        done = self.parts.committed()
-        last = self.parts.read("frontier", done[-1:]).first().seq if done else None
-        if frontier is None or (last is not None and frontier <= last):
+        if frontier is None:
             return
-        calls = self.staged.read("calls").where(F.col("seq") <= frontier)
+        staged = self.staged.read("calls")
+        done = self.parts.series(staged)
+        last = self.parts.read("progress", done[-1:]).first().seq if done else None
+        if last is not None and frontier <= last:
+            return
+        calls = staged.where(F.col("seq") <= frontier)
         if last is not None:
             calls = calls.where(F.col("seq") > last)
         earlier = {t: self.parts.read(t, done[-1:]) for t in STATE_TABLES} if done else None
@@ -93,8 +95,7 @@ class CirculationStream:
         rets = calls.where(F.col("kind") == "return").select("seq", "called_at", "return_id", "issued_id", "book_quality")
         lib = self.lib
         part = plan_circulation_part(issues, rets, lib.loans, lib.returns, lib.books, lib.members, lib.employees, earlier)
-        part_id = (done[-1] + 1) if done else 0
-        self.parts.commit(part_id, {
+        self.parts.add(done, staged, frontier, {
             "outcomes": part["outcomes"],
             "new_loans": part["new_loans"],
             "new_returns": part["new_returns"],
@@ -102,11 +103,10 @@ class CirculationStream:
             "status": part["status"],
             "new_issue_ids": part["issue_ids"],
             "new_return_ids": part["return_ids"],
-            "frontier": self.spark.createDataFrame([(frontier,)], "seq bigint"),
         })
 
     def outcomes(self) -> DataFrame | None:
-        return self.parts.read("outcomes")
+        return self.parts.read("outcomes", self.parts.live())
 
 
 def circulation_stream(spark: SparkSession, data_dir: str, out_dir: str, finish: bool = True,

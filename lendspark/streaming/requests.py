@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lendspark.operators.sequence import prior_max
 from lendspark.plans.requests import LATE_REQUESTS_SQL, all_calls, micros
 from lendspark.sources import storage
-from lendspark.streaming.log import BatchLog, run_available, stream_table
+from lendspark.streaming.log import BatchLog, PartLog, run_available, stream_table
 
 
 def call_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -32,7 +32,7 @@ def request_windows_stream(spark: SparkSession, data_dir: str, out_dir: str, max
     log = BatchLog(spark, f"{out_dir}/batches")
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        w = df.withColumn("window_start", F.date_trunc("hour", "called_at").cast("timestamp_ntz"))
+        w = df.withColumn("window_start", F.expr("called_at - make_dt_interval(0, 0, minute(called_at), extract(SECOND FROM called_at))"))
         log.commit(batch_id, {
             "calls": w.groupBy("window_start", "kind").agg(F.count(F.lit(1)).alias("calls")),
             "callers": w.where((F.col("kind") == "issue") & F.col("issued_member_id").isNotNull())
@@ -119,7 +119,7 @@ class LateCallStream:
         self.spark = spark
         self.lag = lag
         self.staged = BatchLog(spark, f"{out_dir}/staged")
-        self.parts = BatchLog(spark, f"{out_dir}/parts")
+        self.parts = PartLog(spark, f"{out_dir}/parts")
 
     def stage(self, df: DataFrame, batch_id: int) -> None:
         self.staged.commit(batch_id, {"calls": df.select("seq", "kind", "called_at")})
@@ -135,7 +135,7 @@ class LateCallStream:
             F.max("seq").alias("hi"),
         ).first()
         frontier = row.hi if finish else (None if row.i is None or row.r is None else min(row.i, row.r))
-        done = self.parts.committed()
+        done = self.parts.series(calls)
         state = self.parts.read("state", done[-1:]).first() if done else None
         last = state.seq if state else None
         if frontier is None or (last is not None and frontier <= last):
@@ -155,13 +155,13 @@ class LateCallStream:
         top = part.agg(F.max("called_at").alias("m")).first().m
         known = [x for x in (carry, top) if x is not None]
         new_carry = max(known) if known else None
-        self.parts.commit((done[-1] + 1) if done else 0, {
+        self.parts.add(done, calls, frontier, {
             "late": flagged,
             "state": self.spark.createDataFrame([(frontier, new_carry)], "seq bigint, max_called_at timestamp_ntz"),
         })
 
     def result(self) -> DataFrame | None:
-        return self.parts.read("late")
+        return self.parts.read("late", self.parts.live())
 
 
 def late_requests_stream(spark: SparkSession, data_dir: str, out_dir: str, finish: bool = True,

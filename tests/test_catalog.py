@@ -8,6 +8,7 @@ from decimal import Decimal
 import pandas as pd
 import pytest
 
+from lendspark.functions.isbn import isbn_problem
 from lendspark.plans import catalog as K
 from lendspark.sources.tables import BOOK_COLUMNS, SCHEMAS
 from tests.conftest import data_dir
@@ -119,3 +120,15 @@ def test_marks_and_odd_quotes(spark):
     assert got == {i: parse(l)[1] for i, l in enumerate(lines)}
     first = K.parse_feed(df).where("line_id = 0").first()
     assert first.book_title == "A\u0001B"
+
+
+def test_line_ends_inside_values(spark):
+    """Made-up feed lines: only one trailing carriage return goes, and a price must fit."""
+    line = '"978-{}","T","C",{},"yes","A","P"'
+    lines = [line.format(1, '"5.00\n"'), line.format(2, '"123456789.00"'), line.format(3, '"5.00"') + "\r", line.format(4, '"5.00"') + "\r\r"]
+    feed = spark.createDataFrame([(i, None, x) for i, x in enumerate(lines)], SCHEMAS["catalog_feed"])
+    got = {r.line_id: r for r in K.parse_feed(feed).collect()}
+    assert [got[i].reject_reason for i in range(3)] == ["bad_price", "bad_price", None]
+    assert got[3].publisher == '"P"\r'
+    isbns = spark.createDataFrame([("978-0-306-40615-7",), ("978-0-306-40615-7\n",)], "isbn string")
+    assert [r[0] for r in isbns.select(isbn_problem("isbn")).collect()] == [None, "bad_format"]

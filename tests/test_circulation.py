@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lendspark.plans import circulation as C
-from tests.conftest import data_dir
+from lendspark.sources.tables import read_table
+from tests.conftest import LIBRARY_TABLES, data_dir
 
 
 def _read(folder, name):
@@ -100,7 +102,7 @@ def test_issue_batch_matches_loop(spark, sf):
     want = {c["seq"]: desk.issue(c) for c in sorted(_calls(folder, "issue_requests"), key=lambda c: c["seq"])}
     got = {r.seq: r.outcome for r in C.issue_batch_job(spark, folder).collect()}
     assert got == want
-    tables = C.run_issue_batch(spark, folder)
+    tables = C.C.run_issue_batch(spark, folder)
     issued = {s for s, o in want.items() if o == "issued"}
     assert tables["issued_status"].count() == len(_read(folder, "issued_status")) + len(issued)
     lent = {r.isbn for r in tables["books"].where("status = 'no'").select("isbn").collect()}
@@ -160,3 +162,17 @@ def test_outcome_messages(spark):
             assert r.message == (None if r.title is None else f"Thank you for returning {r.title}")
         else:
             assert r.message.startswith("Request rejected: ")
+
+
+def test_batch_is_known_by_content(spark, scratch):
+    """Changed book statuses make a new batch, though no table changes its size."""
+    src, folder = data_dir("sf0.001"), f"{scratch}/library"
+    for name in LIBRARY_TABLES:
+        read_table(spark, src, name).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    issued = lambda: C.run_issue_batch(spark, folder)["outcomes"].where("outcome = 'issued'").count()
+    before = issued()
+    assert before > 0 and issued() == before
+    books = read_table(spark, src, "books").withColumn("status", F.lit("no"))
+    books.coalesce(1).write.mode("overwrite").parquet(f"{folder}/books.parquet")
+    spark.catalog.refreshByPath(folder)
+    assert issued() == 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from lendspark.functions.text import normal_form_text
+from lendspark.operators.components import connected_components
 from lendspark.plans import quality as Q
 from lendspark.sources.tables import SCHEMAS
 from tests.conftest import data_dir
@@ -55,3 +56,11 @@ def test_odd_table_matches_brute_force(spark):
     got = sorted(tuple(r) for r in Q.member_duplicate_clusters(df).collect())
     assert got == brute_force(rows)
     assert len(got) > 0
+
+
+def test_long_chain_is_one_component(spark):
+    # Smallest ids at both ends.
+    order = [0, *range(2, 1000), 1]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    got = connected_components(edges).collect()
+    assert len(got) == 1000 and {r.component for r in got} == {0}

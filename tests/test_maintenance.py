@@ -23,8 +23,8 @@ def test_blocked_deletes_match_sql(spark, sf):
 def test_script_edits_on_invented_rows(spark):
     d = dt.date(2024, 1, 1)
     books = spark.createDataFrame([("978-1-60129-456-2", "Old", "Classic", None, "no", None, None)], SCHEMAS["books"])
-    members = spark.createDataFrame([("C103", "Carol", "789 Oak St", d), ("C103", "Carol", "789 Oak St", d),
-                                     ("C104", "Dave", "x", None), (None, "Nobody", "y", d)], SCHEMAS["members"])
+    members = spark.createDataFrame([("C103", "Mina Okafor", "4 Elm Row", d), ("C103", "Mina Okafor", "4 Elm Row", d),
+                                     ("C104", "Piet Aas", "x", None), (None, "Nobody", "y", d)], SCHEMAS["members"])
     returns = spark.createDataFrame([("RS1", "IS112", None, d, None), ("RS2", "IS200", None, d, None),
                                      ("RS3", None, None, d, None)], SCHEMAS["return_status"])
     loans = spark.createDataFrame([("IS101", "C103", "t", d, "x", "E1"), ("IS101", "C103", "t", d, "x", "E1"),

@@ -42,14 +42,14 @@ def add_remaining(spark, src, dst, name, parts=3, reverse=False):
         piece.coalesce(1).write.mode("append").parquet(f"{dst}/{name}.parquet")
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-def test_circulation_stream_equals_batch(spark, scratch, sf):
+@pytest.mark.parametrize("sf,late", [("sf0.001", True), ("odd", False)])
+def test_circulation_stream_equals_batch(spark, scratch, sf, late):
     src = data_dir(sf)
     copy_tables(spark, src, f"{scratch}/data", split=LOGS, only_first=True)
     out = f"{scratch}/out"
     CS.circulation_stream(spark, f"{scratch}/data", out, finish=False, max_files_per_trigger=1)
     for name in LOGS:
-        add_remaining(spark, src, f"{scratch}/data", name)
+        add_remaining(spark, src, f"{scratch}/data", name, reverse=late)
     got = CS.circulation_stream(spark, f"{scratch}/data", out, finish=True, max_files_per_trigger=1)
     want = circulation_batch_job(spark, src)
     assert got.count() == want.count()
@@ -94,7 +94,8 @@ def test_late_requests_stream_matches_batch_after_restart(spark, scratch):
     out = f"{scratch}/late"
     RS.late_requests_stream(spark, f"{scratch}/data", out, finish=False, max_files_per_trigger=1)
     for name in LOGS:
-        add_remaining(spark, src, f"{scratch}/data", name)
+        add_remaining(spark, src, f"{scratch}/data", name, reverse=True)
+        RS.late_requests_stream(spark, f"{scratch}/data", out, finish=True, max_files_per_trigger=1)
     got = RS.late_requests_stream(spark, f"{scratch}/data", out, finish=True, max_files_per_trigger=1)
     want = rows_of_duck(duck(src), LATE_REQUESTS_SQL)
     assert rows_of_spark(got) == want and len(want) > 0
