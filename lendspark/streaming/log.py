@@ -87,35 +87,3 @@ class BatchLog:
         if not ids:
             return None
         return self.spark.read.parquet(*[f"{self.path(i)}/attempts/{attempts[i]}/{table}" for i in ids])
-
-
-class PartLog(BatchLog):
-    """Parts of a log of calls, applied in ``seq`` order as the calls come in.
-
-    Every part stores its ``progress``: the highest seq applied, how many calls
-    up to it were applied, and the part that this series began with.  A call that
-    arrives after calls with higher seq were applied makes the count differ; then
-    a new series begins with all calls, and the parts before it no longer count.
-    """
-
-    def live(self) -> list[int]:
-        """The parts of the current series."""
-        done = self.committed()
-        first = self.read("progress", done[-1:]).first().first_part if done else 0
-        return [part for part in done if part >= first]
-
-    def series(self, calls: DataFrame) -> list[int]:
-        """The parts that a next one can build on: none if some of ``calls`` were missing when they were applied."""
-        done = self.live()
-        if done:
-            last = self.read("progress", done[-1:]).first()
-            if calls.where(F.col("seq") <= last.seq).count() != last.applied:
-                return []
-        return done
-
-    def add(self, done: list[int], calls: DataFrame, upto: int, tables: dict[str, DataFrame]) -> None:
-        """Commit a part that applies ``calls`` up to seq ``upto`` on top of the parts ``done``."""
-        part = max(self.committed(), default=-1) + 1
-        applied = calls.where(F.col("seq") <= upto).count()
-        progress = self.spark.createDataFrame([(upto, applied, done[0] if done else part)], "seq bigint, applied bigint, first_part int")
-        self.commit(part, tables | {"progress": progress})
