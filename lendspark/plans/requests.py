@@ -67,7 +67,11 @@ def all_calls(issue_requests: DataFrame, return_requests: DataFrame) -> DataFram
 def late_requests(issue_requests: DataFrame, return_requests: DataFrame,
                   lag: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """Calls whose time lies more than ``lag`` behind a call with a smaller seq."""
-    calls = all_calls(issue_requests, return_requests)
+    return late_calls(all_calls(issue_requests, return_requests), lag)
+
+
+def late_calls(calls: DataFrame, lag: dt.timedelta) -> DataFrame:
+    """The late ones among ``calls`` of both kinds (``seq``, ``kind``, ``called_at``)."""
     scanned = prior_max(calls, "seq", "called_at", "prior_max")
     lag_us = int(lag.total_seconds() * 1_000_000)
     diff = micros(F.col("prior_max")) - micros(F.col("called_at"))

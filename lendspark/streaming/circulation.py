@@ -1,25 +1,23 @@
 """Checkout and return calls as an unbounded stream, in call order.
 
-Each desk log arrives in ``seq`` order, but the two logs interleave and a
-micro-batch may carry checkout calls far ahead of the return calls.  Calls
-are therefore staged first, and a *part* of the log is applied only up to the
-frontier: the smallest of the highest ``seq`` seen in each log.  Every call at
-or below the frontier has all its predecessors staged, so applying parts in
-frontier order gives exactly the batch result.  When the input is known to be
-complete, ``finish`` applies the rest.
-
-State between parts (ids already used, per-ISBN availability and status) is
-stored with each committed part, so a restart continues from the last
-committed part; staged micro-batches and parts are both committed through the
-batch log, so a re-run micro-batch changes nothing.
+Calls may arrive in any order.  Micro-batches only stage them; after a run has
+read everything available, the new calls are applied as one *part* of the log.
+A part starts from the state the part before it left: ids already used, and
+availability and status per ISBN.  When a call arrives whose ``seq`` lies within
+parts applied earlier, the new part starts before that call, applies everything
+from there on again and takes the place of those parts.  So the outcomes are
+always those of one pass over all calls in ``seq`` order.
+
+Micro-batches and parts are committed through the batch log, so a run that
+stops half way is repeated without losing or repeating a call.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.plans.circulation import plan_circulation_part
+from lendspark.plans.circulation import plan_circulation_part, set_status
 from lendspark.sources import storage
 from lendspark.sources.tables import Library
 from lendspark.streaming.log import BatchLog, run_available, stream_table
@@ -47,7 +45,7 @@ def call_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int |
 
 
 class CirculationStream:
-    """Applies staged desk calls part by part against the tables of ``data_dir``."""
+    """Stages desk calls and applies them in call order to the tables of ``data_dir``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str):
         self.spark = spark
@@ -57,70 +55,58 @@ class CirculationStream:
 
     def stage(self, df: DataFrame, batch_id: int) -> None:
         self.staged.commit(batch_id, {"calls": df.select(*CALL_COLUMNS)})
-        self.advance(finish=False)
-
-    def _frontier(self) -> tuple[int | None, int | None]:
-        """(frontier, highest staged seq) over all staged calls."""
-        calls = self.staged.read("calls")
-        if calls is None:
-            return None, None
-        row = calls.agg(
-            F.max(F.when(F.col("kind") == "issue", F.col("seq"))).alias("i"),
-            F.max(F.when(F.col("kind") == "return", F.col("seq"))).alias("r"),
-            F.max("seq").alias("hi"),
-        ).first()
-        if row.i is None or row.r is None:
-            return None, row.hi
-        return min(row.i, row.r), row.hi
-
-    def advance(self, finish: bool) -> None:
-        frontier, hi = self._frontier()
-        if finish:
-            frontier = hi
-        done = self.parts.committed()
-        last = self.parts.read("frontier", done[-1:]).first().seq if done else None
-        if frontier is None or (last is not None and frontier <= last):
+
+    def _parts(self) -> list[Row]:
+        """The parts in force, in call order; one small row per run of the stream is read."""
+        spans = self.parts.read("span")
+        found: list[Row] = []
+        for part in [] if spans is None else spans.orderBy(F.desc("part")).collect():
+            if not found or (found[-1].after is not None and part.last <= found[-1].after):
+                found.append(part)
+        return found[::-1]
+
+    def apply(self) -> None:
+        """Apply the calls staged since the last part, and again those that come after the first of them."""
+        parts = self._parts()
+        new = [b for b in self.staged.committed() if not parts or b > parts[-1].staged]
+        first = self.staged.read("calls", new).agg(F.min("seq")).first()[0] if new else None
+        if first is None:
             return
-        calls = self.staged.read("calls").where(F.col("seq") <= frontier)
-        if last is not None:
-            calls = calls.where(F.col("seq") > last)
-        earlier = {t: self.parts.read(t, done[-1:]) for t in STATE_TABLES} if done else None
-        if earlier is not None:
-            earlier["issue_ids"] = self.parts.read("new_issue_ids", done)
-            earlier["return_ids"] = self.parts.read("new_return_ids", done)
+        before = [p for p in parts if p.last < first]
+        calls, earlier, after = self.staged.read("calls"), None, None
+        if before:
+            after = before[-1].last
+            calls = calls.where(F.col("seq") > after)
+            earlier = {t: self.parts.read(t, [before[-1].part]) for t in STATE_TABLES}
+            earlier |= {t: self.parts.read(t, [p.part for p in before]) for t in ("issue_ids", "return_ids")}
         issues = calls.where(F.col("kind") == "issue").select(
             "seq", "called_at", "issued_id", "issued_member_id", "issued_book_name", "issued_book_isbn", "issued_emp_id")
         rets = calls.where(F.col("kind") == "return").select("seq", "called_at", "return_id", "issued_id", "book_quality")
         lib = self.lib
-        part = plan_circulation_part(issues, rets, lib.loans, lib.returns, lib.books, lib.members, lib.employees, earlier)
-        part_id = (done[-1] + 1) if done else 0
-        self.parts.commit(part_id, {
-            "outcomes": part["outcomes"],
-            "new_loans": part["new_loans"],
-            "new_returns": part["new_returns"],
-            "availability": part["availability"],
-            "status": part["status"],
-            "new_issue_ids": part["issue_ids"],
-            "new_return_ids": part["return_ids"],
-            "frontier": self.spark.createDataFrame([(frontier,)], "seq bigint"),
-        })
-
-    def outcomes(self) -> DataFrame | None:
-        return self.parts.read("outcomes")
-
-
-def circulation_stream(spark: SparkSession, data_dir: str, out_dir: str, finish: bool = True,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the desk logs of ``data_dir`` as a stream; return all outcomes so far.
-
-    With ``finish`` the input is taken as complete after the stream has read
-    everything available, and the calls beyond the frontier are applied too.
-    """
+        tables = plan_circulation_part(issues, rets, lib.loans, lib.returns, lib.books, lib.members, lib.employees, earlier)
+        number = parts[-1].part + 1 if parts else 0
+        last = calls.agg(F.max("seq")).first()[0]
+        span = self.spark.createDataFrame([(number, after, last, new[-1])], "part bigint, after bigint, last bigint, staged bigint")
+        self.parts.commit(number, tables | {"span": span})
+        tables["outcomes"].unpersist()
+
+    def read(self, table: str) -> DataFrame | None:
+        """``outcomes``, ``new_loans`` or ``new_returns`` of all calls applied so far."""
+        parts = self._parts()
+        return self.parts.read(table, [p.part for p in parts]) if parts else None
+
+    def books(self) -> DataFrame:
+        """The catalogue with every copy's status after the calls applied so far."""
+        parts = self._parts()
+        return set_status(self.lib.books, self.parts.read("status", [parts[-1].part])) if parts else self.lib.books
+
+
+def circulation_stream(spark: SparkSession, data_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read what is new in the desk logs of ``data_dir`` as a stream; return the outcomes of all calls so far."""
     runner = CirculationStream(spark, data_dir, out_dir)
     run_available(call_stream(spark, data_dir, max_files_per_trigger), runner.stage, f"{out_dir}/checkpoint")
-    if finish:
-        runner.advance(finish=True)
-    out = runner.outcomes()
+    runner.apply()
+    out = runner.read("outcomes")
     if out is None:
         return spark.createDataFrame([], "seq bigint, kind string, request_id string, isbn string, outcome string")
     return out.select("seq", "kind", "request_id", "isbn", "outcome")

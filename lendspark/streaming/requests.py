@@ -1,9 +1,9 @@
 """Streaming desk-call reports: hourly windows, request de-duplication, late calls.
 
-Both keep, per micro-batch, a small partial aggregate in the batch log.  The
-result is the aggregate of the partials, so calls that arrive late (a desk
-that synced two days behind) still land in their own hour, and the order in
-which calls arrive never decides anything.
+Every micro-batch leaves its calls, or a partial aggregate of them, in the batch
+log.  Results are made from all of these, so calls that arrive late (a desk that
+synced two days behind) still land in their own hour, and the order in which
+calls arrive never decides anything.
 """
 
 from __future__ import annotations
@@ -13,8 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.operators.sequence import prior_max
-from lendspark.plans.requests import LATE_REQUESTS_SQL, all_calls, micros
+from lendspark.plans.requests import LATE_REQUESTS_SQL, all_calls, late_calls
 from lendspark.sources import storage
 from lendspark.streaming.log import BatchLog, run_available, stream_table
 
@@ -55,24 +54,25 @@ def request_windows_result(log: BatchLog) -> DataFrame:
 def request_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """First call per request id (lowest seq), number of calls, and the first call's time.
 
-    Each micro-batch also emits, once, the ids it sees for the first time
-    (``kept`` in the batch log), for downstream consumers.
+    Once everything available has been read, the first calls of ids not handed
+    on before are committed to the ``kept`` log, for downstream consumers.  Each
+    id is handed on once: should a later run bring a call with a lower ``seq``
+    for it, only the returned table changes.
     """
-    log = BatchLog(spark, f"{out_dir}/batches")
+    log, kept = BatchLog(spark, f"{out_dir}/batches"), BatchLog(spark, f"{out_dir}/kept")
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        if log.is_committed(batch_id):
-            return
-        part = df.where(F.col("request_id").isNotNull()).groupBy("kind", "request_id").agg(
+        log.commit(batch_id, {"partial": df.where(F.col("request_id").isNotNull()).groupBy("kind", "request_id").agg(
             F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("n_calls"),
             F.min_by("called_at", "seq").alias("first_called_at"),
-        )
-        earlier = log.read("partial", [b for b in log.committed() if b < batch_id])
-        kept = part if earlier is None else part.join(earlier.select("kind", "request_id").distinct(), ["kind", "request_id"], "left_anti")
-        log.commit(batch_id, {"partial": part, "kept": kept})
+        )})
 
     run_available(call_stream(spark, data_dir, max_files_per_trigger), handle, f"{out_dir}/checkpoint")
-    return request_dedup_result(log)
+    first = request_dedup_result(log)
+    runs = kept.committed()
+    new = first.join(kept.read("calls", runs), ["kind", "request_id"], "left_anti") if runs else first
+    kept.commit(runs[-1] + 1 if runs else 0, {"calls": new.select("kind", "request_id", "first_seq", "first_called_at")})
+    return first
 
 
 def request_dedup_result(log: BatchLog) -> DataFrame:
@@ -106,76 +106,19 @@ FROM c WHERE request_id IS NOT NULL GROUP BY kind, request_id
 """
 
 
-class LateCallStream:
-    """Flags late-synced calls on the stream of calls, in seq order.
+def late_requests_stream(spark: SparkSession, data_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
+                         lag: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Late-synced calls among all calls that the streams of both desk logs have brought so far.
 
-    A call's ``prior_max`` depends on every call with a smaller seq, so calls
-    are staged and applied in parts up to the frontier (the smaller of the two
-    logs' highest staged seq), carrying the greatest call time seen so far from
-    one part to the next.
+    Whether a call is late depends on every call with a smaller ``seq``, and
+    those may still arrive.  Micro-batches are therefore stored as they come and
+    judged together.
     """
-
-    def __init__(self, spark: SparkSession, out_dir: str, lag):
-        self.spark = spark
-        self.lag = lag
-        self.staged = BatchLog(spark, f"{out_dir}/staged")
-        self.parts = BatchLog(spark, f"{out_dir}/parts")
-
-    def stage(self, df: DataFrame, batch_id: int) -> None:
-        self.staged.commit(batch_id, {"calls": df.select("seq", "kind", "called_at")})
-        self.advance(finish=False)
-
-    def advance(self, finish: bool) -> None:
-        calls = self.staged.read("calls")
-        if calls is None:
-            return
-        row = calls.agg(
-            F.max(F.when(F.col("kind") == "issue", F.col("seq"))).alias("i"),
-            F.max(F.when(F.col("kind") == "return", F.col("seq"))).alias("r"),
-            F.max("seq").alias("hi"),
-        ).first()
-        frontier = row.hi if finish else (None if row.i is None or row.r is None else min(row.i, row.r))
-        done = self.parts.committed()
-        state = self.parts.read("state", done[-1:]).first() if done else None
-        last = state.seq if state else None
-        if frontier is None or (last is not None and frontier <= last):
-            return
-        part = calls.where(F.col("seq") <= frontier)
-        if last is not None:
-            part = part.where(F.col("seq") > last)
-        scanned = prior_max(part, "seq", "called_at", "_within")
-        carry = state.max_called_at if state else None
-        prior = F.greatest("_within", F.lit(carry).cast("timestamp_ntz")) if carry is not None else F.col("_within")
-        scanned = scanned.withColumn("prior_max", prior)
-        lag_us = int(self.lag.total_seconds() * 1_000_000)
-        diff = micros(F.col("prior_max")) - micros(F.col("called_at"))
-        flagged = scanned.where(diff > lag_us).select(
-            "seq", "kind", "called_at", "prior_max", F.floor(diff / 1_000_000).cast("bigint").alias("lateness_seconds")
-        )
-        top = part.agg(F.max("called_at").alias("m")).first().m
-        known = [x for x in (carry, top) if x is not None]
-        new_carry = max(known) if known else None
-        self.parts.commit((done[-1] + 1) if done else 0, {
-            "late": flagged,
-            "state": self.spark.createDataFrame([(frontier, new_carry)], "seq bigint, max_called_at timestamp_ntz"),
-        })
-
-    def result(self) -> DataFrame | None:
-        return self.parts.read("late")
-
-
-def late_requests_stream(spark: SparkSession, data_dir: str, out_dir: str, finish: bool = True,
-                         max_files_per_trigger: int | None = None, lag=None) -> DataFrame:
-    """Late-synced calls flagged while both desk logs are read as streams."""
-    runner = LateCallStream(spark, out_dir, lag or dt.timedelta(hours=1))
-    run_available(call_stream(spark, data_dir, max_files_per_trigger), runner.stage, f"{out_dir}/checkpoint")
-    if finish:
-        runner.advance(finish=True)
-    out = runner.result()
-    if out is None:
-        return spark.createDataFrame(
-            [], "seq bigint, kind string, called_at timestamp_ntz, prior_max timestamp_ntz, lateness_seconds bigint")
-    return out
+    log = BatchLog(spark, f"{out_dir}/batches")
+    run_available(call_stream(spark, data_dir, max_files_per_trigger),
+                  lambda df, batch_id: log.commit(batch_id, {"calls": df.select("seq", "kind", "called_at")}), f"{out_dir}/checkpoint")
+    calls = log.read("calls")
+    return late_calls(spark.createDataFrame([], "seq bigint, kind string, called_at timestamp_ntz") if calls is None else calls, lag)
 
 
 def late_requests_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

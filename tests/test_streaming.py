@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import pytest
+import os
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from lendspark.plans.catalog import merge_catalog_feed_job
-from lendspark.plans.circulation import circulation_batch_job
+from lendspark.plans.circulation import circulation_batch_job, run_circulation_batch
 from lendspark.sources.tables import read_table
 from lendspark.streaming import circulation as CS
 from lendspark.streaming import feed as FS
@@ -16,9 +18,11 @@ from tests.conftest import LIBRARY_TABLES, data_dir, duck, rows_of_duck, rows_of
 LOGS = ("issue_requests", "return_requests")
 
 
-def copy_tables(spark, src, dst, split=None, parts=3, only_first=False):
+def copy_tables(spark, src, dst, split=None, parts=3, only_first=False, leave_out=()):
     """Copy the library tables into folders; ``split`` tables are cut into ``parts`` files by order."""
     for name in LIBRARY_TABLES:
+        if name in leave_out:
+            continue
         df = read_table(spark, src, name)
         if name not in (split or ()):
             df.coalesce(1).write.parquet(f"{dst}/{name}.parquet")
@@ -42,18 +46,45 @@ def add_remaining(spark, src, dst, name, parts=3, reverse=False):
         piece.coalesce(1).write.mode("append").parquet(f"{dst}/{name}.parquet")
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-def test_circulation_stream_equals_batch(spark, scratch, sf):
-    src = data_dir(sf)
-    copy_tables(spark, src, f"{scratch}/data", split=LOGS, only_first=True)
-    out = f"{scratch}/out"
-    CS.circulation_stream(spark, f"{scratch}/data", out, finish=False, max_files_per_trigger=1)
+def deliver(src, dst, pieces, of=3):
+    """Add ``pieces`` of both desk logs to ``dst``: a file each, cut in the order the rows are stored."""
     for name in LOGS:
-        add_remaining(spark, src, f"{scratch}/data", name)
-    got = CS.circulation_stream(spark, f"{scratch}/data", out, finish=True, max_files_per_trigger=1)
-    want = circulation_batch_job(spark, src)
-    assert got.count() == want.count()
-    assert rows_of_spark(got) == rows_of_spark(want)
+        rows = pq.read_table(f"{src}/{name}.parquet")
+        os.makedirs(f"{dst}/{name}.parquet", exist_ok=True)
+        for i in pieces:
+            start, end = rows.num_rows * i // of, rows.num_rows * (i + 1) // of
+            pq.write_table(rows.slice(start, end - start), f"{dst}/{name}.parquet/piece-{i}.parquet")
+
+
+def test_calls_in_any_order_give_the_batch_results(spark, scratch):
+    """Files arrive in stored order, which is not call order, the last one first; then the jobs start anew."""
+    src, data = data_dir("odd"), f"{scratch}/data"
+    copy_tables(spark, src, data, leave_out=LOGS)
+    for pieces in ([2], [0, 1]):
+        deliver(src, data, pieces)
+        outcomes = CS.circulation_stream(spark, data, f"{scratch}/c", max_files_per_trigger=1)
+        late = RS.late_requests_stream(spark, data, f"{scratch}/l", max_files_per_trigger=1)
+    batch = run_circulation_batch(spark, src)
+    assert rows_of_spark(outcomes) == rows_of_spark(batch["outcomes"].select(outcomes.columns))
+    runner = CS.CirculationStream(spark, data, f"{scratch}/c")
+    assert rows_of_spark(runner.books()) == rows_of_spark(batch["books"])
+    want = rows_of_duck(duck(src), RS.LATE_REQUESTS_STREAM_SQL)
+    assert rows_of_spark(late) == want and want
+
+
+def test_a_late_call_replaces_only_the_parts_after_it(spark, scratch):
+    src, data = data_dir("sf0.001"), f"{scratch}/data"
+    copy_tables(spark, src, data, leave_out=LOGS)
+    calls = {name: read_table(spark, src, name) for name in LOGS}
+    cuts = sorted(r.seq for rows in calls.values() for r in rows.select("seq").collect())
+    third, late = cuts[len(cuts) // 3], cuts[len(cuts) // 2]
+    seq = F.col("seq")
+    for piece in (seq < third, (seq >= third) & (seq != late), seq == late):
+        for name, rows in calls.items():
+            rows.where(piece).coalesce(1).write.mode("append").parquet(f"{data}/{name}.parquet")
+        got = CS.circulation_stream(spark, data, f"{scratch}/c")
+    assert [p.part for p in CS.CirculationStream(spark, data, f"{scratch}/c")._parts()] == [0, 2]
+    assert rows_of_spark(got) == rows_of_spark(circulation_batch_job(spark, src))
 
 
 def test_circulation_stream_job_reads_tables(spark):
@@ -62,19 +93,16 @@ def test_circulation_stream_job_reads_tables(spark):
 
 
 def test_request_streams_match_sql_after_restart(spark, scratch):
-    src = data_dir("odd")
-    copy_tables(spark, src, f"{scratch}/data", split=LOGS, only_first=True)
-    for name in LOGS:
-        add_remaining(spark, src, f"{scratch}/data", name, reverse=True)
+    src, data = data_dir("odd"), f"{scratch}/data"
     con = duck(src)
-    windows = RS.request_windows_stream(spark, f"{scratch}/data", f"{scratch}/w", max_files_per_trigger=1)
+    deliver(src, data, [2, 0, 1])
+    windows = RS.request_windows_stream(spark, data, f"{scratch}/w", max_files_per_trigger=1)
     assert rows_of_spark(windows) == rows_of_duck(con, RS.REQUEST_WINDOWS_SQL)
-    dedup = RS.request_dedup_stream(spark, f"{scratch}/data", f"{scratch}/d", max_files_per_trigger=1)
-    assert rows_of_spark(dedup) == rows_of_duck(con, RS.REQUEST_DEDUP_STREAM_SQL)
-    again = RS.request_dedup_stream(spark, f"{scratch}/data", f"{scratch}/d", max_files_per_trigger=1)
-    assert rows_of_spark(again) == rows_of_duck(con, RS.REQUEST_DEDUP_STREAM_SQL)
-    kept = RS.BatchLog(spark, f"{scratch}/d/batches").read("kept")
-    assert kept.count() == kept.select("kind", "request_id").distinct().count() == dedup.count()
+    for _ in range(2):
+        dedup = RS.request_dedup_stream(spark, data, f"{scratch}/d", max_files_per_trigger=1)
+        assert rows_of_spark(dedup) == rows_of_duck(con, RS.REQUEST_DEDUP_STREAM_SQL)
+    kept = RS.BatchLog(spark, f"{scratch}/d/kept").read("calls")
+    assert rows_of_spark(kept) == rows_of_spark(dedup.select(kept.columns))
 
 
 def test_feed_stream_equals_merge(spark, scratch):
@@ -87,19 +115,6 @@ def test_feed_stream_equals_merge(spark, scratch):
     assert rows_of_spark(got) == rows_of_spark(merge_catalog_feed_job(spark, src))
 
 
-def test_late_requests_stream_matches_batch_after_restart(spark, scratch):
-    from lendspark.plans.requests import LATE_REQUESTS_SQL
-    src = data_dir("odd")
-    copy_tables(spark, src, f"{scratch}/data", split=LOGS, only_first=True)
-    out = f"{scratch}/late"
-    RS.late_requests_stream(spark, f"{scratch}/data", out, finish=False, max_files_per_trigger=1)
-    for name in LOGS:
-        add_remaining(spark, src, f"{scratch}/data", name)
-    got = RS.late_requests_stream(spark, f"{scratch}/data", out, finish=True, max_files_per_trigger=1)
-    want = rows_of_duck(duck(src), LATE_REQUESTS_SQL)
-    assert rows_of_spark(got) == want and len(want) > 0
-
-
 def test_batch_log_survives_a_half_written_batch(spark, scratch):
     log = RS.BatchLog(spark, f"{scratch}/log")
     # A stopped attempt: a table was written but the batch was never committed.
