@@ -30,12 +30,30 @@ DEFAULT_CUTOFF = dt.date(2025, 12, 1)
 SMOOTHING = 20.0
 
 
-def _rate_feature(train: DataFrame, key: str, name: str, prior: float) -> DataFrame:
-    """Smoothed late rate and loan count per value of ``key``, learned from ``train``."""
-    return train.groupBy(key).agg(
-        ((F.sum("label") + F.lit(prior * SMOOTHING)) / (F.count(F.lit(1)) + F.lit(SMOOTHING))).alias(f"{name}_rate"),
-        F.log1p(F.count(F.lit(1)).cast("double")).alias(f"{name}_n"),
-    )
+RATE_KEYS = {"member": "issued_member_id", "book": "issued_book_isbn", "category": "category", "branch": "branch_id"}
+RATE_FEATURES = [f"{name}_{what}" for name in RATE_KEYS for what in ("rate", "n")] + ["issue_month"]
+
+
+def late_features(rows: DataFrame) -> DataFrame:
+    """``rows`` with smoothed late rates of each loan's member, book, category and branch, and the issue month.
+
+    Rates are learned from the rows whose ``part`` is ``train``.  Such a row is
+    taken out of its own rates, so no feature depends on the loan's own return.
+    """
+    train = rows.where("part = 'train'")
+    n, late = train.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    trained = F.col("part") == "train"
+    own, one = F.when(trained, F.col("label")).otherwise(0.0), F.when(trained, 1.0).otherwise(0.0)
+    prior = (F.lit(late) - own) / F.greatest(F.lit(float(n)) - one, F.lit(1.0))
+    out = rows.withColumn("issue_month", F.month("issued_date").cast("double"))
+    for name, key in RATE_KEYS.items():
+        counts = train.groupBy(key).agg(F.sum("label").alias("_late"), F.count(F.lit(1)).cast("double").alias("_loans"))
+        others = lambda total, mine: F.coalesce(F.col(total) - mine, F.lit(0.0))
+        out = out.join(counts, key, "left").withColumns({
+            f"{name}_rate": (others("_late", own) + prior * SMOOTHING) / (others("_loans", one) + SMOOTHING),
+            f"{name}_n": F.log1p(others("_loans", one)),
+        }).drop("_late", "_loans")
+    return out
 
 
 def late_return_model(loans: DataFrame, returns: DataFrame, books: DataFrame, employees: DataFrame,
@@ -43,54 +61,35 @@ def late_return_model(loans: DataFrame, returns: DataFrame, books: DataFrame, em
     """Scores for open loans and the test-set AUC.
 
     Labels: a returned loan is late when its earliest dated return came more
-    than ``loan_days`` after issue.  Features are smoothed late rates of the
-    loan's member, book, category and branch learned from loans issued before
-    ``cutoff``, plus the issue month; none uses the loan's own return.
+    than ``loan_days`` after issue.  Loans issued before ``cutoff`` train the
+    model, later returned ones test it.
     """
-    today = dates.report_date(as_of)
-    dl = L.with_branch(L.with_category(L.distinct_loans(loans), books), employees)
-    first = L.first_returns(returns).select("issued_id", "first_return_date")
-    base = dl.join(first, "issued_id", "left").join(
-        returns.select("issued_id").where(F.col("issued_id").isNotNull()).distinct().withColumn("_has_return", F.lit(True)),
-        "issued_id", "left",
-    )
-    labelled = base.where(F.col("first_return_date").isNotNull()).withColumn(
-        "label", (F.datediff("first_return_date", "issued_date") > loan_days).cast("double")
-    )
-    cut = dates.date_literal(cutoff)
-    train = labelled.where(F.col("issued_date") < cut).persist()
-    prior = train.agg(F.avg("label")).first()[0] or 0.0
-    keys = [("issued_member_id", "member"), ("issued_book_isbn", "book"), ("category", "category"), ("branch_id", "branch")]
-
-    # Each rate table is learned once and joined to the training, test and open loans.
-    rates = {name: storage.stage(_rate_feature(train, key, name, prior), f"late_rate_{name}") for key, name in keys}
-
-    def featurize(df: DataFrame) -> DataFrame:
-        out = df.withColumn("issue_month", F.month("issued_date").cast("double"))
-        for key, name in keys:
-            out = out.join(rates[name], key, "left").fillna({f"{name}_rate": prior, f"{name}_n": 0.0})
-        return out
-
-    open_loans = base.where(F.col("_has_return").isNull() & (F.col("issued_date") <= dates.date_literal(today)))
     spark = loans.sparkSession
+    today = dates.date_literal(dates.report_date(as_of))
+    cut = dates.date_literal(cutoff)
+    known = returns.where(F.col("issued_id").isNotNull()).groupBy("issued_id").agg(
+        F.min("return_date").alias("_returned"), F.lit(True).alias("_has_return"))
+    base = L.with_branch(L.with_category(L.distinct_loans(loans), books), employees).join(known, "issued_id", "left")
+    issued, dated = F.col("issued_date"), F.col("_returned").isNotNull()
+    part = F.when(dated & (issued < cut), "train").when(dated & (issued <= today), "test").when(F.col("_has_return").isNull() & (issued <= today), "open")
+    rows = base.select("issued_id", "issued_date", *RATE_KEYS.values(), part.alias("part"),
+                       (F.datediff("_returned", "issued_date") > loan_days).cast("double").alias("label"))
+    features = storage.stage(late_features(storage.stage(rows.where("part is not null"), "late_loans")), "late_features")
+    train, test, open_loans = (features.where(F.col("part") == name) for name in ("train", "test", "open"))
+    late_rate = float(train.agg(F.avg("label")).first()[0] or 0.0)
+    auc = None
     if train.select("label").distinct().count() < 2:
         # Without both late and on-time examples there is nothing to learn; every
         # open loan gets the observed late rate.
-        metrics = spark.createDataFrame([("test_auc", None), ("train_late_rate", float(prior))], "metric string, value double")
-        return {"scores": open_loans.select("issued_id", F.lit(float(prior)).alias("p_late")), "metrics": metrics}
-    cols = [f"{n}_{s}" for _, n in keys for s in ("rate", "n")] + ["issue_month"]
-    assembler = VectorAssembler(inputCols=cols, outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[assembler, lr]).fit(featurize(train))
-    test = labelled.where((F.col("issued_date") >= cut) & (F.col("issued_date") <= dates.date_literal(today)))
-    scored_test = model.transform(featurize(test))
-    auc = None
-    if test.select("label").distinct().count() == 2:
-        auc = float(BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored_test))
-    scores = model.transform(featurize(open_loans)).select(
-        "issued_id", F.get(_probabilities("probability"), 1).alias("p_late")
-    )
-    metrics = spark.createDataFrame([("test_auc", auc), ("train_late_rate", float(prior))], "metric string, value double")
+        scores = open_loans.select("issued_id", F.lit(late_rate).alias("p_late"))
+    else:
+        assembler = VectorAssembler(inputCols=RATE_FEATURES, outputCol="features")
+        lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+        model = Pipeline(stages=[assembler, lr]).fit(train)
+        if test.select("label").distinct().count() == 2:
+            auc = float(BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(model.transform(test)))
+        scores = model.transform(open_loans).select("issued_id", F.get(_probabilities("probability"), 1).alias("p_late"))
+    metrics = spark.createDataFrame([("test_auc", auc), ("train_late_rate", late_rate)], "metric string, value double")
     return {"scores": scores, "metrics": metrics}
 
 

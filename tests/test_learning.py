@@ -65,3 +65,17 @@ def test_category_classifier(spark):
     assert len(preds) == to_fill
     assert all(p.predicted_category in standard for p in preds)
     assert out["books"].count() == total
+
+
+def test_a_loans_own_return_does_not_change_its_features(spark):
+    schema = "issued_id string, issued_date date, issued_member_id string, issued_book_isbn string, category string, branch_id string, part string, label double"
+    day = dt.date(2025, 3, 1)
+
+    def features(label):
+        rows = [("a", day, "m", "b", None, "x", "train", label), ("c", day, "m", "d", "k", "x", "train", 1.0), ("e", day, "m", "d", "k", "x", "open", None)]
+        found = LR.late_features(spark.createDataFrame(rows, schema)).select("issued_id", *LR.RATE_FEATURES).collect()
+        return {r.issued_id: r for r in found}
+
+    on_time, late = features(0.0), features(1.0)
+    assert on_time["a"] == late["a"]
+    assert on_time["e"].member_rate < late["e"].member_rate
