@@ -167,7 +167,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, k
     but for ``key``, ``keep``, ``n_lines`` and ``n_dropped``, which are replaced.
     """
     docs = docs.drop("key", "keep", "n_lines", "n_dropped").withColumn("key", spans.row_key("doc_id", "text"))
-    joined = docs.join(keep_bitmaps(docs, min_docs, min_chars, keep_first), "key", "left")
+    # The bitmaps grow with the documents, so they are never broadcast, whatever their guessed size.
+    joined = docs.join(keep_bitmaps(docs, min_docs, min_chars, keep_first).hint("merge"), "key", "left")
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema if f.name not in ("key", "keep")]
     return joined.mapInArrow(_apply, ", ".join([*fields, "n_lines bigint", "n_dropped bigint"]))
 
