@@ -40,6 +40,12 @@ def normal_form(values: pd.Series) -> pd.Series:
     return values.map(normal_form_text, na_action="ignore")
 
 
+@pandas_udf(T.StringType())
+def composed(values: pd.Series) -> pd.Series:
+    """Texts in Unicode NFC, so that equal characters have equal code points."""
+    return values.map(lambda x: unicodedata.normalize("NFC", x), na_action="ignore")
+
+
 def with_normal_form(df: DataFrame, col: str, out: str) -> DataFrame:
     """Add ``out`` = normal form of ``col``, computed once per distinct value."""
     values = df.select(col).where(F.col(col).isNotNull()).distinct()

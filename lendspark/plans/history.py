@@ -131,6 +131,48 @@ def book_utilization(loans: DataFrame, returns: DataFrame, as_of=None) -> DataFr
     )
 
 
+def member_fine_history(loans: DataFrame, returns: DataFrame, as_of=None, loan_days: int = 30,
+                        rate: Decimal | str = Decimal("0.50")) -> DataFrame:
+    """Fines per member and month, for months that ended before the report day.
+
+    A late return is fined in its month for the late days.  A loan overdue at a
+    month end is fined for all days since its issue, in every month until it
+    comes back.  Each loan gives a start and an end event; their running sums
+    per member hold from one event month to the next, so no loan is expanded
+    into months.  Null members form one group.
+    """
+    today = dates.report_date(as_of)
+    last_month = dates.date_literal((today.replace(day=1) - dt.timedelta(days=1)).replace(day=1))
+    rate = F.lit(Decimal(str(rate)))
+    first = returns.where(F.col("issued_id").isNotNull() & F.col("return_date").isNotNull()).groupBy("issued_id").agg(
+        F.min("return_date").alias("returned"))
+    spans = loans.select("issued_id", "issued_member_id", "issued_date").distinct().join(first, "issued_id", "left")
+    epoch = lambda day: F.datediff(day, F.lit("1970-01-01").cast("date")).cast("bigint")
+    start, end = F.trunc(F.date_add("issued_date", loan_days + 1), "month"), F.trunc("returned", "month")
+    # In both events ``n`` counts loans and ``day`` sums their issue days.
+    event = lambda month, sign: F.struct(month.alias("month"), F.lit(sign).cast("bigint").alias("n"), (sign * epoch("issued_date")).alias("day"))
+    events = spans.where(end.isNull() | (end > start)).select(
+        "issued_member_id", F.inline(F.array(event(start, 1), event(end, -1)))
+    ).where(F.col("month") <= last_month).groupBy("issued_member_id", "month").agg(F.sum("n").alias("n"), F.sum("day").alias("day"))
+    by_month = Window.partitionBy("issued_member_id").orderBy("month")
+    state = events.select(
+        "issued_member_id", "month", F.sum("n").over(by_month).alias("n"), F.sum("day").over(by_month).alias("day"),
+        F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last_month).alias("until"),
+    ).where(F.col("n") > 0)
+    none = F.lit(0).cast("bigint")
+    overdue = state.select("issued_member_id", F.explode(F.expr("sequence(month, until, interval 1 month)")).alias("month"), "n", "day").select(
+        "issued_member_id", "month", none.alias("late"), none.alias("late_days"), "n", (F.col("n") * epoch(F.last_day("month")) - F.col("day")).alias("age"))
+    days = F.datediff("returned", "issued_date").cast("bigint") - loan_days
+    late = spans.where((days > 0) & (end <= last_month)).select(
+        "issued_member_id", end.alias("month"), F.lit(1).cast("bigint").alias("late"), days.alias("late_days"), none.alias("n"), none.alias("age"))
+    fine = lambda c: (F.sum(c) * rate).cast("decimal(38,2)")
+    return overdue.unionByName(late).groupBy("issued_member_id", "month").agg(
+        F.sum("late").alias("late_returns"), F.sum("late_days").alias("late_days"), fine("late_days").alias("late_fine"),
+        F.sum("n").alias("overdue_loans"), fine("age").alias("overdue_fine"),
+        ((F.sum("late_days") + F.sum("age")) * rate).cast("decimal(38,2)").alias("total_fine"),
+    )
+
+
 def member_late_rates(loans: DataFrame, returns: DataFrame, loan_days: int = 30) -> DataFrame:
     """Per member: returned loans, those returned late, their share and the late days.
 
@@ -155,6 +197,11 @@ def member_late_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return member_late_rates(lib.loans, lib.returns)
 
 
+def member_fine_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = Library(spark, data_dir)
+    return member_fine_history(lib.loans, lib.returns)
+
+
 def loan_durations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lib = Library(spark, data_dir)
     return loan_durations(lib.loans, lib.returns).drop("issued_member_id")
@@ -216,6 +263,21 @@ FROM months LEFT JOIN dl ON months.m - dl.issued_date > 30
 GROUP BY months.m
 """
 
+MEMBER_FINE_HISTORY_SQL = _SPANS + """,
+loans AS (SELECT dl.*, fr.first_return_date AS back FROM dl LEFT JOIN fr USING (issued_id)),
+months AS (SELECT CAST(g AS DATE) AS month, last_day(CAST(g AS DATE)) AS m
+           FROM generate_series(DATE '2010-01-01', DATE '2026-05-01', INTERVAL 1 MONTH) t(g)),
+charged AS (
+  SELECT issued_member_id, month, 0 AS late, 0 AS late_days, 1 AS overdue, m - issued_date AS age
+  FROM loans JOIN months ON m - issued_date > 30 AND (back IS NULL OR back > m)
+  UNION ALL
+  SELECT issued_member_id, month, 1, back - issued_date - 30, 0, 0
+  FROM loans JOIN months ON date_trunc('month', back) = month WHERE back - issued_date > 30)
+SELECT issued_member_id, month, SUM(late)::BIGINT, SUM(late_days)::BIGINT, SUM(late_days) * 0.50, SUM(overdue)::BIGINT,
+       SUM(age) * 0.50, SUM(late_days + age) * 0.50
+FROM charged GROUP BY issued_member_id, month
+"""
+
 MEMBER_LATE_RATES_SQL = _SPANS + """,
 d AS (SELECT dl.issued_member_id, CAST(fr.first_return_date - dl.issued_date AS INTEGER) AS days_out
       FROM dl JOIN fr USING (issued_id) WHERE fr.first_return_date IS NOT NULL)

@@ -150,7 +150,8 @@ def export_loans_by_month(loans: DataFrame, target_dir: str) -> DataFrame:
     spark = loans.sparkSession
     version = f"{target_dir}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     parts = loans.select(*LOAN_COLUMNS, F.year("issued_date").alias("year"), F.month("issued_date").alias("month"))
-    parts.write.mode("errorifexists").partitionBy("year", "month").parquet(version)
+    # Whole months per task, so that each month gets few files; a very large month is split.
+    parts.hint("rebalance", "year", "month").write.mode("errorifexists").partitionBy("year", "month").parquet(version)
     spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(f"{target_dir}/_current")
     schema = T.StructType(SCHEMAS["issued_status"].fields + [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
     back = spark.read.schema(schema).parquet(version)
@@ -166,7 +167,8 @@ def current_export(spark: SparkSession, target_dir: str) -> DataFrame:
 
 
 def export_loans_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_loans_by_month(Library(spark, data_dir).loans, storage.new_run_dir(spark, "loans_by_month"))
+    """Export the loans; ``current_export`` of the same folder then reads this run's rows only."""
+    return export_loans_by_month(Library(spark, data_dir).loans, f"{storage.work_dir(spark)}/loans_by_month")
 
 
 # ---------------------------------------------------------------- refresh

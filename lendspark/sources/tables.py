@@ -47,6 +47,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("seq", L), ("called_at", TS), ("return_id", S), ("issued_id", S), ("book_quality", S),
     ),
     "catalog_feed": _schema(("line_id", L), ("received_at", TS), ("line", S)),
+    "shelf_copies": _schema(("copy_id", L), ("isbn", S), ("branch_id", S)),
 }
 
 # Column order of the catalogue, used by the feed parser and the merge.

@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 LIBRARY_TABLES = [
     "branch", "employees", "members", "books", "issued_status", "return_status",
-    "issue_requests", "return_requests", "catalog_feed",
+    "issue_requests", "return_requests", "catalog_feed", "shelf_copies",
 ]
 
 
