@@ -25,8 +25,13 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without lines that many of them share."""
-    return _measured_again(lines.drop_common_lines(docs), docs.columns)
+    """Documents without lines that many of them share; such a line stays in the first document that has it.
+
+    So one copy of a much-copied text stays whole.  Documents that lose their
+    last word are left out.
+    """
+    left = lines.drop_common_lines(docs, keep_first=True)
+    return _measured_again(left.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")), docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -57,12 +57,13 @@ def _stream(min_docs: int):
     """Places of lines found in ``min_docs`` documents, and of lines that may go on in another partition.
 
     Lines at a partition's borders are ``open``; one more row, without a key,
-    says how many of their documents lie in this partition.  Only the places of
-    a line's first ``min_docs`` documents are ever held.
+    says how many of their documents lie in this partition.  Places in a line's
+    first document are ``first``.  Only the places of a line's first ``min_docs``
+    documents are ever held.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, now, last, documents, held, border, out = TaskContext.get().partitionId(), None, None, 0, [], True, []
+        part, now, owner, last, documents, held, border, out = TaskContext.get().partitionId(), None, None, None, 0, [], True, []
 
         def emit(places: list[tuple], is_open: bool) -> None:
             out.extend((*now, key, line, first, part, is_open, None) for key, line, first in places)
@@ -90,9 +91,10 @@ def _stream(min_docs: int):
                     border, now, last, documents = now is None, (high[a], low[a]), None, 0
                 keys = key[a:b]
                 fresh = last is None
+                owner = keys[0] if fresh else owner
                 documents += int(np.count_nonzero(np.diff(keys))) + (fresh or int(keys[0] != last))
                 last = keys[-1]
-                held += zip(keys.tolist(), line[a:b].tolist(), [fresh, *[False] * (b - a - 1)], strict=True)
+                held += zip(keys.tolist(), line[a:b].tolist(), (keys == owner).tolist(), strict=True)
                 if border or documents >= min_docs:
                     emit(held, border)
             if out:
@@ -123,9 +125,10 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_f
 
     Lines are compared without white space at their ends and with A-Z
     lower-cased; those of fewer than ``min_chars`` characters always stay.  A
-    line found in ``min_docs`` documents goes everywhere, or everywhere but at
-    its first place (by ``doc_id``, then position) with ``keep_first``.  ``docs``
-    has ``doc_id``, ``text`` and ``key``; rows with the same key are one document.
+    line found in ``min_docs`` documents goes everywhere, or everywhere but in
+    its first document (by ``doc_id``) with ``keep_first``, which so keeps a text
+    whole that repeats a line.  ``docs`` has ``doc_id``, ``text`` and ``key``;
+    rows with the same key are one document.
     Lines beyond the end of a bitmap stay.
     """
     lines = docs.select("doc_id", "text", "key").mapInArrow(_lines(min_chars), LINES)
