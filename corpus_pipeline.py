@@ -35,8 +35,8 @@ def common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-identical ones."""
-    return neardup.keep_one_of_each(docs)
+    """One document of each group that shares four fifths of its runs of five words."""
+    return neardup.keep_one_of_each(docs, size=5, percent=80)
 
 
 def benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Groups of near-identical documents, found with min-max hashing.
 
-A document's set holds its distinct runs of three words, lower-cased.  Two
-documents are linked when their sets share at least 85 % of their union, and
-linked documents form groups, through others if need be.
+A document's set holds its distinct runs of a few words, lower-cased; three
+unless told otherwise.  Two documents are linked when their sets share at least
+a given percentage of their union, by default 85, and linked documents form
+groups, through others if need be.
 
 Each permutation of the hashes gives two signature values, the smallest and the
 largest hash, so half as many permutations are evaluated as with minima alone.
@@ -22,6 +23,7 @@ not listed, because a template or a much-copied text would have far too many:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,12 +37,15 @@ from lendspark.sources import storage
 
 SHINGLE_WORDS = 3
 PERCENT = 85
-# 32 bands of 3 permutations, that is 6 values: a pair at 85 % is missed once in about 4 million.
-BANDS, PERMUTATIONS = 32, 3
+# A band has 3 permutations, that is 6 values.  A pair just similar enough is missed with at most this chance.
+PERMUTATIONS, MISSED = 3, 3e-7
 BLOCK_SHINGLES = 1_000_000
 
-_SEEDS = np.random.RandomState(7).randint(1, 1 << 62, (BANDS * PERMUTATIONS, 2)).astype(np.uint64)
-_MULTIPLY = _SEEDS[:, 0] | np.uint64(1)
+
+def bands_for(percent: int) -> int:
+    """How many bands find pairs that share ``percent`` of their union: 32 for 85, 50 for 80."""
+    agree = min(percent, 99) / 100
+    return math.ceil(math.log(MISSED) / math.log1p(-(agree ** (2 * PERMUTATIONS))))
 
 
 def shingle_sets(chunk: spans.Chunk, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -63,69 +68,78 @@ def shingle_sets(chunk: spans.Chunk, size: int = SHINGLE_WORDS) -> list[np.ndarr
 SIGNATURES = "doc_id bigint, key bigint, n_shingles bigint, node bigint, bands array<bigint>"
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in spans.chunks(batches):
-        sets = shingle_sets(chunk)
-        sizes = np.array([len(s) for s in sets])
-        full = np.flatnonzero(sizes)
-        node = np.zeros(len(sets), np.uint64)
-        bands = np.zeros((len(sets), BANDS), np.uint64)
-        if len(full):
-            values, starts = np.concatenate(sets), np.concatenate(([0], np.cumsum(sizes[full])[:-1]))
-            node[full] = spans.mix(np.add.reduceat(spans.mix(values), starts))
-            for i, (times, plus) in enumerate(zip(_MULTIPLY, _SEEDS[:, 1], strict=True)):
-                turned = (values ^ plus) * times
-                for extreme in (np.minimum, np.maximum):
-                    bands[full, i // PERMUTATIONS] = spans.mix(bands[full, i // PERMUTATIONS] + extreme.reduceat(turned, starts) + np.uint64(i))
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * BANDS, pa.int32()), pa.array(bands.reshape(-1).view(np.int64)))
-        rows = chunk.rows
-        yield pa.record_batch([rows.column("doc_id"), rows.column("key"), pa.array(sizes, pa.int64()), pa.array(node.view(np.int64), mask=sizes == 0), lists], ["doc_id", "key", "n_shingles", "node", "bands"])
-
-
-def _links(block: pa.Table) -> pa.Table:
-    """Links that join all nodes of a block that belong together, found on the full sets."""
-    nodes, first = np.unique(block["node"].to_numpy(), return_index=True)
-    rows = pa.table({"text": block["text"].take(pa.array(first))}).combine_chunks().to_batches()
-    sets = [s for chunk in spans.chunks(iter(rows)) for s in shingle_sets(chunk)]
-    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    sizes = np.array([len(s) for s in sets])
-    cuts = np.concatenate(([0], np.cumsum(sizes)))
-    left, left_codes = np.arange(len(nodes)), codes  # nodes not reached yet, and the values of their sets
-    found, reached, mark = [], [], np.zeros(len(values), bool)
-    while len(left):
-        if not reached:
-            reached, gone = [left[0]], np.arange(len(left)) == 0
-        else:
-            at = reached.pop()
-            own = codes[cuts[at] : cuts[at + 1]]
-            mark[own] = True
-            common = np.add.reduceat(mark[left_codes], np.concatenate(([0], np.cumsum(sizes[left])[:-1])), dtype=np.int64)
-            mark[own] = False
-            gone = 100 * common >= PERCENT * (len(own) + sizes[left] - common)
-            found += [(nodes[at], nodes[x]) for x in left[gone]]
-            reached += left[gone].tolist()
-        if gone.any():
-            left_codes = left_codes[np.repeat(~gone, sizes[left])]
-            left = left[~gone]
-    a, b = zip(*found, strict=True) if found else ((), ())
-    return pa.table({"src": pa.array(a, pa.int64()), "dst": pa.array(b, pa.int64())})
+def _signatures(size: int, n_bands: int):
+    seeds = np.random.RandomState(7).randint(1, 1 << 62, (n_bands * PERMUTATIONS, 2)).astype(np.uint64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in spans.chunks(batches):
+            sets = shingle_sets(chunk, size)
+            sizes = np.array([len(s) for s in sets])
+            full = np.flatnonzero(sizes)
+            node = np.zeros(len(sets), np.uint64)
+            bands = np.zeros((len(sets), n_bands), np.uint64)
+            if len(full):
+                values, starts = np.concatenate(sets), np.concatenate(([0], np.cumsum(sizes[full])[:-1]))
+                node[full] = spans.mix(np.add.reduceat(spans.mix(values), starts))
+                for i, (times, plus) in enumerate(zip(seeds[:, 0] | np.uint64(1), seeds[:, 1], strict=True)):
+                    turned = (values ^ plus) * times
+                    for extreme in (np.minimum, np.maximum):
+                        bands[full, i // PERMUTATIONS] = spans.mix(bands[full, i // PERMUTATIONS] + extreme.reduceat(turned, starts) + np.uint64(i))
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * n_bands, pa.int32()), pa.array(bands.reshape(-1).view(np.int64)))
+            rows = chunk.rows
+            yield pa.record_batch([rows.column("doc_id"), rows.column("key"), pa.array(sizes, pa.int64()), pa.array(node.view(np.int64), mask=sizes == 0), lists], ["doc_id", "key", "n_shingles", "node", "bands"])
 
+    return run
 
-def _search(members: DataFrame) -> DataFrame:
-    return members.select("cluster", "block", "node", "text").groupBy("cluster", "block").applyInArrow(_links, "src bigint, dst bigint")
+
+def _links(size: int, percent: int):
+    """Links that join all nodes of a block that belong together, found on the full sets."""
+
+    def run(block: pa.Table) -> pa.Table:
+        nodes, first = np.unique(block["node"].to_numpy(), return_index=True)
+        rows = pa.table({"text": block["text"].take(pa.array(first))}).combine_chunks().to_batches()
+        sets = [s for chunk in spans.chunks(iter(rows)) for s in shingle_sets(chunk, size)]
+        values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        sizes = np.array([len(s) for s in sets])
+        cuts = np.concatenate(([0], np.cumsum(sizes)))
+        left, left_codes = np.arange(len(nodes)), codes  # nodes not reached yet, and the values of their sets
+        found, reached, mark = [], [], np.zeros(len(values), bool)
+        while len(left):
+            if not reached:
+                reached, gone = [left[0]], np.arange(len(left)) == 0
+            else:
+                at = reached.pop()
+                own = codes[cuts[at] : cuts[at + 1]]
+                mark[own] = True
+                common = np.add.reduceat(mark[left_codes], np.concatenate(([0], np.cumsum(sizes[left])[:-1])), dtype=np.int64)
+                mark[own] = False
+                gone = 100 * common >= percent * (len(own) + sizes[left] - common)
+                found += [(nodes[at], nodes[x]) for x in left[gone]]
+                reached += left[gone].tolist()
+            if gone.any():
+                left_codes = left_codes[np.repeat(~gone, sizes[left])]
+                left = left[~gone]
+        a, b = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"src": pa.array(a, pa.int64()), "dst": pa.array(b, pa.int64())})
+
+    return run
+
+
+def _search(members: DataFrame, size: int, percent: int) -> DataFrame:
+    return members.select("cluster", "block", "node", "text").groupBy("cluster", "block").applyInArrow(_links(size, percent), "src bigint, dst bigint")
 
 
 def _block(salt: int):
     return F.pmod(F.xxhash64("node", F.lit(salt)), F.col("blocks")).cast("int")
 
 
-def confirmed_links(members: DataFrame) -> DataFrame:
+def confirmed_links(members: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Links between the nodes of each cluster; ``members`` has ``cluster``, ``blocks``, ``node`` and ``text``."""
-    links = storage.stage(_search(members.withColumn("block", _block(1))), "links")
+    links = storage.stage(_search(members.withColumn("block", _block(1)), size, percent), "links")
     large = members.where("blocks > 1")
     if large.isEmpty():
         return links
-    links = storage.stage(links.unionByName(_search(large.withColumn("block", _block(2)))), "links")
+    links = storage.stage(links.unionByName(_search(large.withColumn("block", _block(2)), size, percent)), "links")
     named = large.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     counts = named.groupBy("cluster", "component").count()
     main = counts.groupBy("cluster").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
@@ -135,19 +149,21 @@ def confirmed_links(members: DataFrame) -> DataFrame:
     against = placed.withColumn("row", F.explode(F.sequence(F.lit(0), F.col("rests") - 1)))
     queries = placed.where("rest").withColumn("row", F.col("part")).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     columns = ["cluster", "node", "text", (F.col("row") * F.col("blocks") + F.col("block")).alias("block")]
-    return links.unionByName(_search(against.select(*columns).unionByName(queries.select(*columns))))
+    return links.unionByName(_search(against.select(*columns).unionByName(queries.select(*columns)), size, percent))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``key`` for every row of ``docs``.
 
+    Documents are linked that share ``percent`` of their runs of ``size`` words.
+
     ``component_id`` is the smallest ``doc_id`` that links lead to, the row's own
     included; nulls count only where a group has nothing else.  ``kept`` marks
     rows whose ``doc_id`` is that id.  A row without words, or with a null text,
     is linked with nothing.  ``key`` is :func:`spans.row_key` of the row.
     """
     keyed = docs.select("doc_id", "text", spans.row_key("doc_id", "text").alias("key"))
-    signed = storage.stage(keyed.mapInArrow(_signatures, SIGNATURES), "signatures")
+    signed = storage.stage(keyed.mapInArrow(_signatures(size, bands_for(percent)), SIGNATURES), "signatures")
     nodes = signed.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.first("bands").alias("bands"), F.first("n_shingles").alias("size"))
     banded = nodes.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("src"), F.max("node").alias("last")).where("src < last").select("band", "src")
@@ -156,7 +172,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     blocks = members.groupBy("cluster").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count(F.lit(1)).alias("of"))
     members = members.drop("size").join(blocks.withColumnRenamed("of", "size"), "cluster")
     texts = storage.stage(keyed.select("key", "text").join(members, "key"), "members")
-    roots = connected_components(confirmed_links(texts)).withColumnRenamed("component", "root")
+    roots = connected_components(confirmed_links(texts, size, percent)).withColumnRenamed("component", "root")
     rooted = signed.drop("bands").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return rooted.join(least, "root", "left").select(
@@ -165,12 +181,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one row of each group of near-identical documents: the one with the smallest ``doc_id``.
 
-    Rows without words stay.  Columns and their order stay as they are.
+    ``size`` and ``percent`` are those of :func:`near_duplicates`.  Rows without
+    words stay.  Columns and their order stay as they are.
     """
-    found = near_duplicates(docs)
+    found = near_duplicates(docs, size, percent)
     first = found.where("root is not null").groupBy("root").agg(F.min_by("key", F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("_key"))
     keys = first.select("_key").unionByName(found.where("root is null").select(F.col("key").alias("_key")).distinct())
     kept = docs.withColumn("_key", spans.row_key("doc_id", "text")).join(keys, "_key", "left_semi")

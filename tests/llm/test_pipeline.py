@@ -25,3 +25,9 @@ def test_much_copied_text_stays_once_and_whole(spark, scratch):
     left = through(spark, scratch, rows, 3)
     assert left[0] == (1, song)
     assert left[1:] == [(i, x if i == 100 else x.split("\n")[0]) for i, x in own]
+
+
+def test_copy_with_a_longer_end_goes(spark, scratch):
+    words = [f"w{i}" for i in range(124)]
+    rows = [(1, " ".join(words[:100])), (2, " ".join(words))]
+    assert through(spark, scratch, rows, 3) == rows[:1]
