@@ -5,7 +5,12 @@ of one block element each, with the number of tags it took.  The ratio of text
 to tags is high in an article and low in menus and teasers.  Ratios are smoothed
 with a Gaussian, so short paragraphs rise with their neighbours, and lines above
 a threshold form clusters.  The clusters say which part of the page is the
-article; all of that part is returned, so that its short paragraphs survive too.
+article: the article element that holds most of them or, without one, all
+from the first to the last.  All of that part is returned, so that its short paragraphs
+survive too.
+
+Class names and forms only hint at what is not the article: an element with such
+a mark that holds nearly all the text is a wrapper, and counts as content.
 """
 
 from __future__ import annotations
@@ -13,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup td th time tt u var wbr".split())
-# Elements, and words in class, id or role, of parts that are not the article.
-OUTSIDE = frozenset("aside button canvas datalist dialog footer form head iframe menu nav noscript object option script select style svg template textarea title".split())
+# Elements that are not the article, and words in class, id or role that hint at such parts.
+OUTSIDE = frozenset("aside button canvas datalist dialog footer head iframe menu nav noscript object option script select style svg template textarea title".split())
 OUTSIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
     "disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related replies search share "
@@ -29,54 +35,75 @@ OUTSIDE_NAMES = frozenset(
 ARTICLE = frozenset(("article", "main"))
 _NAME = re.compile(r"[a-z]+")
 SIGMA = 1.5
+# A marked element is a wrapper with so many times the text beside it; a named one needs so many characters, too.
+WRAPS, LEAST_CHARS = 10, 250
+
+
+class _Part(NamedTuple):
+    """A block or marked element; ``mark`` is the innermost marked one, itself included, within its article element (0: none)."""
+
+    parent: int
+    article: int
+    mark: int
+    enclosed: bool  # whether the article element lies in a marked one
+    tag: str
+
+
+class _Piece(NamedTuple):
+    text: str
+    part: int
+    linked: bool
 
 
 class _Lines(HTMLParser):
-    """Collects the lines of a page: text, number of tags, and the article element they lie in (0: none)."""
+    """Collects the lines of a page: pieces of text, number of tags, and the part they lie in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, bool, int]] = []  # tag, whether outside the article, article element
-        self.text: list[str] = []
+        self.lines: list[tuple[list[_Piece], int, int]] = []
+        self.parts = [_Part(0, 0, 0, False, "")]
+        self.open: list[tuple[str, bool, int, bool]] = []  # tag, whether outside the article, part, whether in a link
+        self.text: list[_Piece] = []
         self.tags = self.articles = 0
         self.closed: set[int] = set()
 
-    def _where(self) -> tuple[bool, int]:
-        return self.open[-1][1:] if self.open else (False, 0)
+    def _where(self) -> tuple[bool, int, bool]:
+        return self.open[-1][1:] if self.open else (False, 0, False)
 
-    def _end_line(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.lines.append((text, self.tags, self._where()[1]))
-        self.text.clear()
+    def end_line(self) -> None:
+        if any(not piece.text.isspace() for piece in self.text):
+            self.lines.append((self.text, self.tags, self._where()[1]))
+        self.text = []
         self.tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        outside, article = self._where()
+        outside, at, linked = self._where()
         if tag not in INLINE:
-            self._end_line()
+            self.end_line()
         elif tag in ("br", "td", "th"):
-            self.text.append(" ")
+            self.text.append(_Piece(" ", at, linked))
         self.tags += 1
         if tag in VOID:
             return
+        _, article, mark, enclosed, _ = self.parts[at]
         if tag in ARTICLE and not outside:
             # An article within an article belongs to it; one within main stands for itself.
             if article not in self.closed:
                 self.articles += 1
-                article = self.articles
+                article, mark, enclosed = self.articles, 0, enclosed or mark > 0
             if tag == "article":
                 self.closed.add(article)
-        names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role")).lower()
         outside = outside or tag in OUTSIDE or tag == "header" and not article
-        if names and tag not in ("html", "body", *ARTICLE):
-            outside = outside or not OUTSIDE_NAMES.isdisjoint(_NAME.findall(names))
-        self.open.append((tag, outside, article))
+        names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role")).lower()
+        marked = tag == "form" or bool(names) and tag not in ("html", "body", *ARTICLE) and not OUTSIDE_NAMES.isdisjoint(_NAME.findall(names))
+        if not outside and (marked or tag not in INLINE):
+            self.parts.append(_Part(at, article, len(self.parts) if marked else mark, enclosed, tag))
+            at = len(self.parts) - 1
+        self.open.append((tag, outside, at, linked or tag == "a"))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
-            self._end_line()
+            self.end_line()
         self.tags += 1
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
@@ -84,8 +111,9 @@ class _Lines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self._where()[0]:
-            self.text.append(data)
+        outside, at, linked = self._where()
+        if data and not outside:
+            self.text.append(_Piece(data, at, linked))
 
 
 def dense(lengths: np.ndarray, tags: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
@@ -99,26 +127,66 @@ def dense(lengths: np.ndarray, tags: np.ndarray, sigma: float = SIGMA) -> np.nda
     return smooth / share >= ratios.mean() / 2
 
 
+def _content(lines: list[tuple[list[_Piece], int, int]], parts: list[_Part], marks: list[int]) -> set[int]:
+    """Which of an article element's ``marks`` are content: wrappers of nearly all the text, not within another mark."""
+    sizes = dict.fromkeys((0, *marks), 0)
+    for pieces, _, _ in lines:
+        for piece in pieces:
+            sizes[parts[piece.part].mark] += len(piece.text.strip())
+    found = {0}
+    while True:
+        # The outermost mark around each that is not content; 0 if there is none.
+        outer, within = {0: 0}, dict.fromkeys(sizes, 0)
+        for mark in marks:
+            outer[mark] = outer[parts[parts[mark].parent].mark] or (0 if mark in found else mark)
+        for mark, size in sizes.items():
+            within[outer[mark]] += size
+        beside = within.pop(0)
+        # The first of the large ones: comments follow the article.
+        most = max(within.values(), default=0)
+        large = (x for x in marks if within[x] > WRAPS * beside and 4 * within[x] >= most and (parts[x].tag == "form" or within[x] >= LEAST_CHARS))
+        wrapper = next(large, None)
+        if wrapper is None:
+            return {mark for mark in outer if not outer[mark]}
+        found.add(wrapper)
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, blocks joined by an empty line; an empty string if there is none."""
     parser = _Lines()
     parser.feed(page or "")
     parser.close()
-    parser._end_line()
-    if not parser.lines:
+    parser.end_line()
+    parts = parser.parts
+    regions: dict[int, list[tuple[list[_Piece], int, int]]] = {}
+    for line in parser.lines:
+        regions.setdefault(parts[line[2]].article, []).append(line)
+    lines: list[tuple[str, int, int, bool]] = []  # text, tags, part, whether all of it is links
+    marks: dict[int, list[int]] = {}
+    for i, part in enumerate(parts):
+        if i and part.mark == i:
+            marks.setdefault(part.article, []).append(i)
+    for article, region in regions.items():
+        content = _content(region, parts, marks.get(article, []))
+        for pieces, tags, part in region:
+            seen = [piece for piece in pieces if parts[piece.part].mark in content]
+            text = " ".join("".join(piece.text for piece in seen).split())
+            if text:
+                lines.append((text, tags, part, all(piece.linked or piece.text.isspace() for piece in seen)))
+    if not lines:
         return ""
-    texts, tags, articles = zip(*parser.lines, strict=True)
-    lengths, articles = np.array([len(x) for x in texts]), np.array(articles)
-    chosen = dense(lengths, np.array(tags))
-    if articles.any():
-        # The article element that holds most of the dense text.
-        weight = np.bincount(articles, lengths * (1 + chosen))
-        weight[0] = 0
-        keep = articles == weight.argmax()
-    else:
-        found = np.flatnonzero(chosen)
-        keep = (np.arange(len(texts)) >= found[0]) & (np.arange(len(texts)) <= found[-1])
-    return "\n\n".join(texts[i] for i in np.flatnonzero(keep))
+    lengths, articles = np.array([len(x[0]) for x in lines]), np.array([parts[x[2]].article for x in lines])
+    # The article element that holds most of the dense text; one in a marked element, such as a comment, counts half.
+    weight = np.bincount(articles, lengths * (1 + dense(lengths, np.array([x[1] for x in lines]))))
+    enclosed = np.zeros(len(weight), bool)
+    enclosed[articles] = [parts[x[2]].enclosed for x in lines]
+    weight[enclosed] /= 2
+    best = int(weight[1:].argmax()) + 1 if len(weight) > 1 else 0
+    if best and not (enclosed[best] and weight[0] > weight[best]):
+        return "\n\n".join(x[0] for x in lines if parts[x[2]].article == best)
+    rest = [x for x in lines if not parts[x[2]].article]
+    found = np.flatnonzero(dense(np.array([len(x[0]) for x in rest]), np.array([x[1] for x in rest])))
+    return "\n\n".join(x[0] for x in rest[found[0] : found[-1] + 1])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -200,6 +200,20 @@ def test_page_text():
     assert html.main_text("<p>plain") == "plain"
 
 
+LONG = [f"Paragraph {i} " + "tells at some length what happened there. " * 12 for i in range(10)]
+
+
+@pytest.mark.parametrize("around", [
+    '<div class="content-sidebar-wrap"><main><article>{}</article></main></div>', '<div class="no-comments"><article>{}</article></div>',
+    '<form action="/"><article>{}</article></form>', '<article><div class="has-sidebar">{}</div></article>', '<form id="page"><div class="no-comments">{}</div></form>',
+])
+def test_page_text_in_marked_wrappers(around):
+    text = "".join(f"<p>{x}</p>" for x in LONG)
+    comments = '<div class="comments"><article><p>I liked it, and more so the second time.</p></article></div>'
+    page = f'<body><nav>Menu</nav><div class="ad">Buy</div>{around.format(text)}{comments}<footer>End</footer></body>'
+    assert html.main_text(page) == "\n\n".join(x.strip() for x in LONG)
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     text = "é a@b.co_d@e.fr 1.2.3.4.5.6.7.8 1.2.3.999 x 4539 1488 0343 6467, +1 (017) 555-7713 end x@y"
