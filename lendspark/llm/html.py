@@ -5,8 +5,8 @@ of one block element each, with the number of tags it took.  The ratio of text
 to tags is high in an article and low in menus and teasers.  Ratios are smoothed
 with a Gaussian, so short paragraphs rise with their neighbours, and lines above
 a threshold form clusters.  The clusters say which part of the page is the
-article: the article element that holds most of them or, without one, all
-from the first to the last.  All of that part is returned, so that its short paragraphs
+article: the article element that holds most of them or, without one, the
+element around them.  All of that part is returned, so that its short paragraphs
 survive too.
 
 Class names and forms only hint at what is not the article: an element with such
@@ -151,6 +151,29 @@ def _content(lines: list[tuple[list[_Piece], int, int]], parts: list[_Part], mar
         found.add(wrapper)
 
 
+def _around(lines: list[tuple[str, int, int, bool]], parts: list[_Part]) -> list[str]:
+    """The lines of the element around all dense lines and the main headings, without menus at its ends."""
+    chosen = np.flatnonzero(dense(np.array([len(x[0]) for x in lines]), np.array([x[1] for x in lines])))
+    first, last = chosen[0], chosen[-1]
+
+    # Parts are numbered from the outside in, so the last one that has all of them is the innermost.
+    held = np.zeros(len(parts), int)
+    inner = {lines[i][2] for i in chosen} | {x[2] for x in lines if parts[x[2]].tag == "h1"}
+    for part in inner:
+        held[parts[part].parent] += 1
+    for part in range(len(parts) - 1, 0, -1):
+        held[parts[part].parent] += held[part]
+    around = int(np.flatnonzero(held == len(inner))[-1])
+    inside = [part == around for part in range(len(parts))]
+    for part in range(around + 1, len(parts)):
+        inside[part] = inside[parts[part].parent]
+    # Three lines in a row that are nothing but links make a menu.
+    linked = np.array([x[3] for x in lines])
+    runs = np.split(np.arange(len(lines)), np.flatnonzero(np.diff(linked)) + 1)
+    menus = {i for run in runs if linked[run[0]] and len(run) >= 3 for i in run.tolist() if not first <= i <= last}
+    return [x[0] for i, x in enumerate(lines) if i not in menus and inside[x[2]]]
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, blocks joined by an empty line; an empty string if there is none."""
     parser = _Lines()
@@ -184,9 +207,7 @@ def main_text(page: str | None) -> str:
     best = int(weight[1:].argmax()) + 1 if len(weight) > 1 else 0
     if best and not (enclosed[best] and weight[0] > weight[best]):
         return "\n\n".join(x[0] for x in lines if parts[x[2]].article == best)
-    rest = [x for x in lines if not parts[x[2]].article]
-    found = np.flatnonzero(dense(np.array([len(x[0]) for x in rest]), np.array([x[1] for x in rest])))
-    return "\n\n".join(x[0] for x in rest[found[0] : found[-1] + 1])
+    return "\n\n".join(_around([x for x in lines if not parts[x[2]].article], parts))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

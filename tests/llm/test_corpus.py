@@ -214,6 +214,15 @@ def test_page_text_in_marked_wrappers(around):
     assert html.main_text(page) == "\n\n".join(x.strip() for x in LONG)
 
 
+def test_page_text_without_article_element():
+    blocks = ["Title", "By Ana", "2 May", *(x.strip() for x in LONG), "One more", "Two more", "The last"]
+    text = "".join(f"<p>{x}</p>" for x in blocks[1:-3]) + "<ul>" + "".join(f"<li>{x}</li>" for x in blocks[-3:]) + "</ul>"
+    menu = "<ul>" + "".join(f'<li><a href="/{x}">{x}</a></li>' for x in "abcd") + "</ul>"
+    comments = '<div class="comments"><article><p>I liked it.</p></article></div>'
+    assert html.main_text(f"<body>{menu}<div><h1>Title</h1><div>{text}</div></div>{comments}{menu}</body>") == "\n\n".join(blocks)
+    assert html.main_text(f"<body>{menu}<h1>Title</h1>{text}{menu}</body>") == "\n\n".join(blocks)
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     text = "é a@b.co_d@e.fr 1.2.3.4.5.6.7.8 1.2.3.999 x 4539 1488 0343 6467, +1 (017) 555-7713 end x@y"
