@@ -3,12 +3,14 @@
 Four kinds are found by pattern and check: e-mail addresses, IP addresses, card
 numbers and phone numbers.  These always count.  Looser patterns propose more
 spans, such as phone numbers without a country code or addresses written out
-with "(at)" and "(dot)".  Gradient-boosted trees score them by their format and
-by the characters around them.  The trees learn from the proposals themselves:
-those that lie on an exact span are positive, the others negative.  A threshold
-per kind is calibrated on proposals held out from training, so that among those
-above it at least ``PRECISION`` are positive; the ones above it that no exact
-span covers are added.
+with "(at)" and "(dot)".  Gradient-boosted trees score them by the words and
+characters around them and by their format, leaving out what only tells an exact
+span from a looser one.  The trees learn from the proposals themselves: those
+that lie on an exact span are positive, those that cannot be what they look like
+are negative, and all others have no label.  A threshold per kind is calibrated
+on as many labelled proposals that the trees were not fitted on, so that among those
+above it at least ``PRECISION`` are positive; the unlabelled ones above it are
+added.
 
 Everything runs as DataFrame operations and Spark's own tree learner.  Patterns
 use possessive quantifiers and start only where a run of characters starts, so
@@ -20,7 +22,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +43,10 @@ LOOSE = {
     "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
     "phone": r"(?<![0-9])\(?[0-9]{2,4}\)?[ .-][0-9]{3}[ .-][0-9]{3,4}(?![0-9])",
 }
-TRAIN_ROWS = 50_000  # proposals that trees and thresholds are fitted on, at most
+TRAIN_ROWS = 50_000  # proposals that trees are fitted on, at most
 PRECISION = 0.98
-FEATURES = ["kind_number", "chars", "digits", "letters", "separators", "groups", "sign_before", "letter_before", "digit_before", "letter_after", "digit_after", "sign_after"]
+CONTEXT = 24  # characters before a proposal that are looked at
+FEATURES = ["kind_number", "digits", "letters", "groups", "sign_before", "letter_before", "digit_before", "letter_after", "digit_after", "sign_after", "words_before"]
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -86,46 +89,65 @@ def find_spans(docs: DataFrame) -> DataFrame:
     base = {f"_{k}": F.when(needs[k], exact(k)).otherwise(none) for k in KINDS}
     needs |= {"email": F.col("at") | F.col("text").rlike(r"[(\[]at[)\]]"), "phone": F.col("digits")}
     loose = {f"_loose_{k}": F.when(needs[k], _matches(F.col("text"), LOOSE[k], k)).otherwise(none) for k in KINDS}
-    around = lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"), x["value"].alias("value"), F.substring("text", F.greatest(x["start"] - 1, F.lit(1)), F.least(x["start"], F.lit(2))).alias("before"), F.substring("text", x["end"] + 1, F.lit(1)).alias("after"))
+    around = lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"), x["value"].alias("value"), F.substring("text", F.greatest(x["start"] - CONTEXT + 1, F.lit(1)), F.least(x["start"], F.lit(CONTEXT))).alias("before"), F.substring("text", x["end"] + 1, F.lit(1)).alias("after"))
     found = rows.withColumns(base).withColumns(loose)
     plain = F.transform(F.concat(*base), lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
     return found.select("doc_id", "row", plain.alias("base"), F.transform(F.concat(*loose), around).alias("proposed"))
 
 
+def _impossible() -> Column:
+    """Whether a proposal cannot be of its kind: a wrong checksum or length, a number too large, a host without a name."""
+    digits, value = F.regexp_replace("value", "[^0-9]", ""), F.regexp_replace("value", " ", "")
+    wrong = {
+        "email": ~F.regexp_replace(value, r"[(\[]dot[)\]]", ".").rlike(r"\.[A-Za-z][A-Za-z0-9-]*[A-Za-z0-9]$"),
+        "ip": ~_valid("ip", value),
+        "card": ~_valid("card", digits),
+        "phone": ~_valid("phone", digits),
+    }
+    return reduce(lambda a, b: a | b, [(F.col("kind") == KINDS.index(kind)) & x for kind, x in wrong.items()])
+
+
 def _described(found: DataFrame) -> DataFrame:
-    """A row per proposal, with its features and whether it lies on an exact span of its kind."""
+    """A row per proposal, with its features and its label: 1 on an exact span of its kind, 0 if it is proven wrong, else null."""
     each = found.select("row", "base", F.explode("proposed").alias("p")).select("row", "base", "p.*")
-    count = lambda pattern: F.length(F.regexp_replace("value", pattern, "")).cast("double")
+    # Without a country code before it, and with signs for written-out ones, an exact span looks like a looser one.
+    each = each.withColumn("around", F.regexp_replace("before", r"\+[0-9 ().-]*$", ""))
+    each = each.withColumn("plain", F.regexp_replace("value", r" ?[(\[](?:at|dot)[)\]] ?", "."))
+    count = lambda pattern: F.length(F.regexp_replace("plain", pattern, "")).cast("double")
     flag = lambda column, pattern: F.col(column).rlike(pattern).cast("double")
-    meets = F.exists("base", lambda b: (b["kind"] == F.col("kind")) & (b["start"] < F.col("end")) & (b["end"] > F.col("start")))
-    return each.withColumns({
-        "label": meets.cast("double"), "kind_number": F.col("kind").cast("double"), "chars": F.length("value").cast("double"),
-        "digits": count("[^0-9]"), "letters": count("[^A-Za-z]"), "separators": count("[^ ().,-]"), "groups": F.size(F.split("value", "[^0-9A-Za-z]+")).cast("double"),
-        "sign_before": flag("before", r"[^\sA-Za-z0-9]\s?$"), "letter_before": flag("before", "[A-Za-z]$"), "digit_before": flag("before", r"[0-9]\s?$"),
+    covers = lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start"))
+    meets = F.exists("base", lambda b: (b["kind"] == F.col("kind")) & covers(b))
+    other = F.exists("base", lambda b: (b["kind"] != F.col("kind")) & covers(b))
+    described = each.withColumns({
+        "label": F.when(meets, 1.0).when(other | _impossible(), 0.0), "kind_number": F.col("kind").cast("double"),
+        "digits": count("[^0-9]"), "letters": count("[^A-Za-z]"), "groups": F.size(F.split("plain", "[^0-9A-Za-z]+")).cast("double"),
+        "sign_before": flag("around", r"[^\sA-Za-z0-9]\s?$"), "letter_before": flag("around", "[A-Za-z]$"), "digit_before": flag("around", r"[0-9]\s?$"),
         "letter_after": flag("after", "[A-Za-z]"), "digit_after": flag("after", "[0-9]"), "sign_after": flag("after", r"[^\sA-Za-z0-9]"),
-    }).drop("base", "value", "before", "after")
+        "words": F.slice(F.reverse(F.regexp_extract_all(F.lower("around"), F.lit(r"\p{L}+"), F.lit(0))), 1, 2),
+    })
+    return HashingTF(inputCol="words", outputCol="words_before", numFeatures=32).transform(described).drop("base", "value", "plain", "before", "around", "after", "words")
 
 
 def likely_spans(found: DataFrame, train_rows: int = TRAIN_ROWS, precision: float = PRECISION) -> DataFrame:
     """``row`` and ``span`` for the proposals beyond the exact spans that the trees accept.
 
-    Trees are fitted on half of at most ``train_rows`` proposals and thresholds on
-    the other half.  Without both kinds of examples, nothing is accepted.
+    Trees are fitted on at most ``train_rows`` labelled proposals, and on half of
+    them if there are fewer; thresholds on as many others.  Without both kinds of
+    examples, nothing is accepted.
     """
     described = _described(found)
-    chosen = F.xxhash64("row", "kind", "start")
-    total = described.count()
-    keep = F.pmod(chosen, F.lit(1_000_000)) < int(min(1.0, train_rows / max(total, 1)) * 1_000_000)
-    sample = storage.stage(described.where(keep).withColumn("held", F.pmod(F.shiftright(chosen, 32), F.lit(2)) == 1), "proposals")
-    accepted = described.select("row", F.struct("kind", "start", "end").alias("span"))
-    if sample.where("not held").agg(F.countDistinct("label")).first()[0] < 2:
-        return accepted.where(F.lit(False))
+    labelled = described.where("label is not null")
+    chosen = F.pmod(F.xxhash64("row", "kind", "start"), F.lit(1_000_000))
+    share = int(min(0.5, train_rows / max(labelled.count(), 1)) * 1_000_000)
+    sample = storage.stage(labelled.where(chosen < share), "proposals")
+    if sample.agg(F.countDistinct("label")).first()[0] < 2:
+        return described.where(F.lit(False)).select("row", F.struct("kind", "start", "end").alias("span"))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(vectors.transform(sample.where("not held")))
+    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(vectors.transform(sample))
     score = lambda rows: trees.transform(vectors.transform(rows)).withColumn("score", F.floor(vector_to_array("probability")[1] * 50).cast("int"))
     # At most 51 scores per kind.
     scores: dict[int, list] = {}
-    for r in score(sample.where("held")).groupBy("kind", "score").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("good")).orderBy(F.desc("score")).collect():
+    for r in score(labelled.where((chosen >= share) & (chosen < 2 * share))).groupBy("kind", "score").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("good")).orderBy(F.desc("score")).collect():
         scores.setdefault(r.kind, []).append(r)
     limits = {}
     for kind, rows in scores.items():
@@ -135,7 +157,7 @@ def likely_spans(found: DataFrame, train_rows: int = TRAIN_ROWS, precision: floa
             if good >= precision * n:
                 limits[kind] = r.score
     over = reduce(lambda a, b: a | b, [(F.col("kind") == kind) & (F.col("score") >= limit) for kind, limit in limits.items()], F.lit(False))
-    return score(described.where("label = 0")).where(over).select("row", F.struct("kind", "start", "end").alias("span"))
+    return score(described.where("label is null")).where(over).select("row", F.struct("kind", "start", "end").alias("span"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

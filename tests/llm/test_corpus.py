@@ -231,6 +231,22 @@ def test_personal_data(spark):
     assert got == {1: [("email", "a@b.co"), ("email", "_d@e.fr"), ("ip", "1.2.3.4"), ("ip", "5.6.7.8"), ("card", "4539 1488 0343 6467"), ("phone", "+1 (017) 555-7713")], 2: [], 3: []}
 
 
+def test_personal_data_in_other_forms(spark):
+    # Made-up addresses and numbers; every second row has forms that no exact pattern covers.
+    pick, rows, planted = random.Random(2), [], {}
+    for i in range(600):
+        name, n = "".join(pick.choices("abcdefgh", k=6)), pick.randrange(1000, 9999)
+        mail, phone = (f"{name} (at) host{i % 7} (dot) org", f"(217) 555-{n}") if i % 2 else (f"{name}@host{i % 7}.org", f"+1 (217) 555-{n}")
+        rows.append((i, f"Please write to {mail} or call {phone} today. Order 4539 1488 0343 {n} of lot 300.{n % 900}.7.1 came."))
+        planted[i] = {("email", mail), ("phone", phone)}
+    found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    got = {r.doc_id: {(pii.KINDS[x.kind], rows[r.doc_id][1][x.start : x.end]) for x in r.spans} for r in found}
+    for kind in ("email", "phone"):
+        missed = [i for i in range(1, 600, 2) if not {x for x in planted[i] if x[0] == kind} <= got[i]]
+        assert len(missed) <= 15, (kind, len(missed))
+    assert not any(kind == "ip" for spans in got.values() for kind, _ in spans)
+
+
 def test_quality_score_on_held_out_rows(spark):
     pick = random.Random(5)
     word = lambda: "".join(pick.choices("abcdefgh", k=5))
