@@ -8,7 +8,7 @@ characters around them and by their format, leaving out what only tells an exact
 span from a looser one.  The trees learn from the proposals themselves: those
 that lie on an exact span are positive, those that cannot be what they look like
 are negative, and all others have no label.  A threshold per kind is calibrated
-on as many labelled proposals that the trees were not fitted on, so that among those
+on all labelled proposals that the trees were not fitted on, so that among those
 above it at least ``PRECISION`` are positive; the unlabelled ones above it are
 added.
 
@@ -132,7 +132,7 @@ def likely_spans(found: DataFrame, train_rows: int = TRAIN_ROWS, precision: floa
     """``row`` and ``span`` for the proposals beyond the exact spans that the trees accept.
 
     Trees are fitted on at most ``train_rows`` labelled proposals, and on half of
-    them if there are fewer; thresholds on as many others.  Without both kinds of
+    them if there are fewer; thresholds on all others.  Without both kinds of
     examples, nothing is accepted.
     """
     described = _described(found)
@@ -147,7 +147,7 @@ def likely_spans(found: DataFrame, train_rows: int = TRAIN_ROWS, precision: floa
     score = lambda rows: trees.transform(vectors.transform(rows)).withColumn("score", F.floor(vector_to_array("probability")[1] * 50).cast("int"))
     # At most 51 scores per kind.
     scores: dict[int, list] = {}
-    for r in score(labelled.where((chosen >= share) & (chosen < 2 * share))).groupBy("kind", "score").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("good")).orderBy(F.desc("score")).collect():
+    for r in score(labelled.where(chosen >= share)).groupBy("kind", "score").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("good")).orderBy(F.desc("score")).collect():
         scores.setdefault(r.kind, []).append(r)
     limits = {}
     for kind, rows in scores.items():

@@ -247,6 +247,15 @@ def test_personal_data_in_other_forms(spark):
     assert not any(kind == "ip" for spans in got.values() for kind, _ in spans)
 
 
+def test_rare_kind_of_personal_data_has_a_threshold(spark):
+    # Made-up numbers and addresses: thousands of cards, right and wrong, and few addresses.
+    rows = [(i, f"Order 4539 1488 0343 {1000 + i} came.") for i in range(6000)]
+    rows += [(6000 + i, f"Write to ana{i}@host.org today.") for i in range(12)] + [(7000 + i, f"Write to ana{i} (at) host (dot) org today.") for i in range(5)]
+    found = pii.find_spans(spark.createDataFrame(rows, "doc_id bigint, text string")).localCheckpoint()
+    got = pii.likely_spans(found, train_rows=200).join(found, "row").where("doc_id >= 7000")
+    assert got.count() == 5
+
+
 def test_quality_score_on_held_out_rows(spark):
     pick = random.Random(5)
     word = lambda: "".join(pick.choices("abcdefgh", k=5))
