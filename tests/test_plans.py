@@ -9,9 +9,16 @@ import re
 import pytest
 
 from lendspark.plans import members, quality, reports, trends
+from lendspark.sources.tables import Library
 from tests.conftest import data_dir
 
 
+def branch_performance(spark, folder):
+    """The report before it is stored, whose plan would show only the stored file."""
+    lib = Library(spark, folder)
+    return reports.branch_performance(lib.branch, lib.employees, lib.loans, lib.returns, lib.books)
+
+
 def plan(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
@@ -20,13 +27,15 @@ def plan(df) -> str:
 
 
 def test_overdue_filter_is_pushed_and_anti_join(spark):
-    text = plan(reports.overdue_loans_job(spark, data_dir()))
+    lib = Library(spark, data_dir())
+    text = plan(reports.overdue_loans(lib.loans, lib.returns))
     assert "LeftAnti" in text
     assert "PushedFilters: [IsNotNull(issued_date), LessThan(issued_date," in text
 
 
 def test_active_members_semi_join_and_pushed_range(spark):
-    text = plan(reports.active_members_job(spark, data_dir()))
+    lib = Library(spark, data_dir())
+    text = plan(reports.active_members(lib.members, lib.loans))
     assert "LeftSemi" in text
     assert "GreaterThanOrEqual(issued_date," in text
 
@@ -37,7 +46,7 @@ def test_column_pruning(spark):
 
 
 @pytest.mark.parametrize("job", [
-    reports.branch_performance_job, reports.member_fine_statement_job, reports.top_employees_job,
+    branch_performance, reports.member_fine_statement_job, reports.top_employees_job,
     trends.monthly_branch_circulation_job, trends.top_books_per_category_job, trends.fines_by_branch_job,
     members.member_activity_job, members.overdue_notices_job, quality.conflicting_book_rows_job,
     quality.date_anomalies_job, quality.isbn_checksum_audit_job,
