@@ -147,22 +147,24 @@ def outcome_message(outcome: str = "outcome", isbn: str = "isbn", title: str | N
     return msg
 
 
-def _new_loans(calls: DataFrame) -> DataFrame:
+def new_loans(calls: DataFrame, *kept: str) -> DataFrame:
+    """The loan rows of issued calls, and the columns ``kept`` of the calls."""
     return calls.select(
         "issued_id", "issued_member_id", "issued_book_name", F.to_date("called_at").alias("issued_date"),
-        "issued_book_isbn", "issued_emp_id",
+        "issued_book_isbn", "issued_emp_id", *kept,
     )
 
 
-def _new_returns(calls: DataFrame) -> DataFrame:
+def new_returns(calls: DataFrame, *kept: str) -> DataFrame:
+    """The return rows of returned calls, and the columns ``kept`` of the calls."""
     return calls.select(
         "return_id", "issued_id", F.lit(None).cast("string").alias("return_book_name"),
         F.to_date("called_at").alias("return_date"), F.lit(None).cast("string").alias("return_book_isbn"),
-        "book_quality",
+        "book_quality", *kept,
     )
 
 
-def _with_quality(returns: DataFrame) -> DataFrame:
+def with_quality(returns: DataFrame) -> DataFrame:
     if "book_quality" in returns.columns:
         return returns.select(*RETURN_COLUMNS, "book_quality")
     return returns.select(*RETURN_COLUMNS, F.lit(None).cast("string").alias("book_quality"))
@@ -199,7 +201,7 @@ def plan_issue_batch(requests: DataFrame, loans: DataFrame, books: DataFrame, me
     lent = issued.select(F.col("issued_book_isbn").alias("isbn"), F.lit("no").alias("new_status")).distinct()
     return {
         "outcomes": outcomes,
-        "issued_status": loans.select(*LOAN_COLUMNS).unionByName(_new_loans(issued)),
+        "issued_status": loans.select(*LOAN_COLUMNS).unionByName(new_loans(issued)),
         "books": set_status(books, lent),
     }
 
@@ -220,7 +222,7 @@ def plan_return_batch(requests: DataFrame, returns: DataFrame, loans: DataFrame,
     freed = returned.where(F.col("isbn").isNotNull()).select("isbn", F.lit("yes").alias("new_status")).distinct()
     return {
         "outcomes": outcomes,
-        "return_status": _with_quality(returns).unionByName(_new_returns(returned)),
+        "return_status": with_quality(returns).unionByName(new_returns(returned)),
         "books": set_status(books, freed),
     }
 
@@ -236,7 +238,7 @@ def plan_circulation_batch(issue_requests: DataFrame, return_requests: DataFrame
     return {
         "outcomes": part["outcomes"],
         "issued_status": loans.select(*LOAN_COLUMNS).unionByName(part["new_loans"]),
-        "return_status": _with_quality(returns).unionByName(part["new_returns"]),
+        "return_status": with_quality(returns).unionByName(part["new_returns"]),
         "books": set_status(books, part["status"]),
     }
 
@@ -312,8 +314,8 @@ def plan_circulation_part(issue_requests: DataFrame, return_requests: DataFrame,
     returned = outcomes.where((F.col("kind") == "return") & (F.col("outcome") == "returned"))
     return {
         "outcomes": outcomes,
-        "new_loans": _new_loans(issued),
-        "new_returns": _new_returns(returned),
+        "new_loans": new_loans(issued),
+        "new_returns": new_returns(returned),
         "availability": now,
         "status": status,
         "issue_ids": issue_requests.where(F.col("issued_id").isNotNull()).select("issued_id").distinct(),
@@ -324,7 +326,7 @@ def plan_circulation_part(issue_requests: DataFrame, return_requests: DataFrame,
 # ---------------------------------------------------------------- runs
 
 
-def _batch_dir(spark: SparkSession, job: str, data_dir: str, *logs: DataFrame) -> str:
+def batch_dir(spark: SparkSession, job: str, data_dir: str, *logs: DataFrame) -> str:
     """The folder of one batch: named after what the logs hold and the files of the tables they apply to.
 
     A rerun of the same logs against the same tables finds the committed
@@ -342,7 +344,7 @@ def run_issue_batch(spark: SparkSession, data_dir: str, requests: DataFrame | No
     lib = Library(spark, data_dir)
     requests = requests if requests is not None else lib.issue_requests
     return storage.commit_once(
-        spark, _batch_dir(spark, "issue_batch", data_dir, requests),
+        spark, batch_dir(spark, "issue_batch", data_dir, requests),
         lambda: plan_issue_batch(requests, lib.loans, lib.books, lib.members, lib.employees),
     )
 
@@ -352,7 +354,7 @@ def run_return_batch(spark: SparkSession, data_dir: str, requests: DataFrame | N
     lib = Library(spark, data_dir)
     requests = requests if requests is not None else lib.return_requests
     return storage.commit_once(
-        spark, _batch_dir(spark, "return_batch", data_dir, requests),
+        spark, batch_dir(spark, "return_batch", data_dir, requests),
         lambda: plan_return_batch(requests, lib.returns, lib.loans, lib.books),
     )
 
@@ -361,7 +363,7 @@ def run_circulation_batch(spark: SparkSession, data_dir: str) -> dict[str, DataF
     """Apply both logs of a data folder once, in seq order, and return the committed tables."""
     lib = Library(spark, data_dir)
     return storage.commit_once(
-        spark, _batch_dir(spark, "circulation_batch", data_dir, lib.issue_requests, lib.return_requests),
+        spark, batch_dir(spark, "circulation_batch", data_dir, lib.issue_requests, lib.return_requests),
         lambda: plan_circulation_batch(lib.issue_requests, lib.return_requests, lib.loans, lib.returns,
                                        lib.books, lib.members, lib.employees),
     )
