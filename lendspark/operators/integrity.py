@@ -12,8 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from lendspark.sources.tables import SCHEMAS
+from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
@@ -33,6 +32,8 @@ class TableRules:
 
 ID_LIMIT = 50
 TITLE_LIMIT = 100
+QUALITY_LIMIT = 15
+MONEY = r"^[0-9]+(\.[0-9]{1,2})?\z"
 
 RULES: dict[str, TableRules] = {
     "branch": TableRules("branch", "branch_id", {"branch_id": ID_LIMIT}),
@@ -102,32 +103,46 @@ def flag_missing_parent(child: DataFrame, fk: str, parent_keys: DataFrame, flag:
     )
 
 
-def conform(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """Convert raw (string) columns to the table's declared types.
+def text_limit(column: str) -> int | None:
+    """How many characters a text column may hold; None when any number."""
+    if column == "book_quality":
+        return QUALITY_LIMIT
+    if column in ("book_title", "issued_book_name"):
+        return TITLE_LIMIT
+    return ID_LIMIT if column.endswith(("_id", "isbn")) or column == "return_book_name" else None
+
+
+def unfit_values(df: DataFrame, schema: T.StructType) -> Column:
+    """The values of a row that do not fit ``schema``, as an array of (column_name, problem, value).
 
-    Returns the converted rows and the violations: one row per (row number,
-    column) whose value does not convert (``bad_value``) or is longer than its
-    limit (``too_long``).  Conversion uses ``try_cast``, so a bad value becomes
-    null in the rows instead of failing the job.
+    A text longer than its limit is ``too_long``; a text that is to become
+    another type and does not convert is ``not_convertible``.  An amount of money
+    is digits with at most two decimals.  Nulls fit.
     """
-    schema = SCHEMAS[table]
-    limits = RULES[table].lengths if table in RULES else {}
-    numbered = df.withColumn("_row", F.monotonically_increasing_id())
-    converted = numbered.select(
-        "_row", *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields],
-        *[F.col(f.name).alias(f"_raw_{f.name}") for f in schema.fields],
-    )
-    problems = []
+    found = []
     for f in schema.fields:
-        bad = F.col(f"_raw_{f.name}").isNotNull() & F.col(f.name).isNull()
-        problems.append(F.when(bad, F.struct(F.lit(f.name).alias("column_name"), F.lit("bad_value").alias("rule"))))
-        if f.name in limits:
-            long_ = F.char_length(F.col(f"_raw_{f.name}")) > limits[f.name]
-            problems.append(F.when(long_, F.struct(F.lit(f.name).alias("column_name"), F.lit("too_long").alias("rule"))))
-    violations = converted.select("_row", F.explode(F.filter(F.array(*problems), lambda x: x.isNotNull())).alias("v")).select(
-        F.col("_row").alias("row_number"), "v.column_name", "v.rule"
-    )
-    return converted.select(*[f.name for f in schema.fields]), violations
+        value = F.col(f.name)
+        if f.dataType == T.StringType():
+            limit = text_limit(f.name)
+            problem = F.when(F.char_length(value) > limit, "too_long") if limit else None
+        elif df.schema[f.name].dataType == f.dataType:
+            problem = None
+        else:
+            converts = value.try_cast(f.dataType).isNotNull()
+            if isinstance(f.dataType, T.DecimalType):
+                converts &= value.rlike(MONEY)
+            problem = F.when(value.isNotNull() & ~converts, "not_convertible")
+        if problem is not None:
+            found.append(F.when(problem.isNotNull(), F.struct(F.lit(f.name).alias("column_name"), problem.alias("problem"), value.alias("value"))))
+    none = F.array().cast("array<struct<column_name:string,problem:string,value:string>>")
+    return F.filter(F.array(*found), lambda x: x.isNotNull()) if found else none
+
+
+def conform(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Rows that fit ``schema``, with its types, and the other rows unchanged, with what is ``unfit`` in them."""
+    checked = df.withColumn("unfit", unfit_values(df, schema))
+    fit = checked.where(F.size("unfit") == 0)
+    return fit.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]), checked.where(F.size("unfit") > 0)
 
 
 def admit(rows: DataFrame, table: DataFrame, rules: TableRules, parents: dict[str, DataFrame], order: str) -> DataFrame:

@@ -47,6 +47,17 @@ def split_fields(line: Column) -> Column:
     return F.transform(fields, lambda f: F.replace(f, F.lit(_MARK + _ESCAPE), F.lit(_MARK)))
 
 
+def feed_values(feed: DataFrame) -> DataFrame:
+    """Feed lines with ``n_fields``, their fields as text under the catalogue's column names, and whether they are a ``header``."""
+    parts = feed.select("*", split_fields(F.regexp_replace(F.col("line"), r"\r\z", "")).alias("_p"))
+    values = parts.select(*feed.columns, F.size("_p").alias("n_fields"), *[F.get("_p", i).alias(f"_raw{i}") for i in range(len(BOOK_COLUMNS))])
+    values = values.select(*feed.columns, "n_fields", *[_unquote_col(f"_raw{i}").alias(name) for i, name in enumerate(BOOK_COLUMNS)])
+    header = F.col("n_fields") == len(HEADER)
+    for name in HEADER:
+        header = header & F.col(name).eqNullSafe(F.lit(name))
+    return values.withColumn("header", header)
+
+
 def parse_feed(feed: DataFrame) -> DataFrame:
     """One row per feed line: typed book values, or a ``reject_reason`` and nulls.
 
@@ -55,20 +66,10 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     ``bad_price`` (a price that is not digits with an optional point and at
     most two decimals, or does not fit the price column).
     """
-    line = F.regexp_replace(F.col("line"), r"\r\z", "")
-    parts = feed.select("line_id", "received_at", "line", split_fields(line).alias("_p"))
-    values = parts.select(
-        "line_id", "received_at", "line", F.size("_p").alias("_n"),
-        *[F.get("_p", i).alias(f"_raw{i}") for i in range(len(BOOK_COLUMNS))],
-    )
-    for i, name in enumerate(BOOK_COLUMNS):
-        values = values.withColumn(name, _unquote_col(f"_raw{i}"))
-    header = F.lit(True)
-    for name in BOOK_COLUMNS:
-        header = header & F.col(name).eqNullSafe(F.lit(name))
+    values = feed_values(feed.select("line_id", "received_at", "line"))
     reason = (
-        F.when((F.col("_n") == len(BOOK_COLUMNS)) & header, "header")
-        .when(F.col("_n") != len(BOOK_COLUMNS), "field_count")
+        F.when(F.col("header"), "header")
+        .when(F.col("n_fields") != len(BOOK_COLUMNS), "field_count")
         .when(F.col("isbn").isNull(), "null_isbn")
         .when((F.char_length("isbn") > ID_LIMIT) | F.coalesce(F.char_length("book_title") > TITLE_LIMIT, F.lit(False)), "too_long")
         .when(F.col("rental_price").isNotNull() & ~(F.col("rental_price").rlike(PRICE_PATTERN) & F.col("rental_price").try_cast("decimal(10,2)").isNotNull()), "bad_price")

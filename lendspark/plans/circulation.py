@@ -28,13 +28,11 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.operators.integrity import ID_LIMIT, TITLE_LIMIT
+from lendspark.operators.integrity import ID_LIMIT, QUALITY_LIMIT, TITLE_LIMIT
 from lendspark.operators.sequence import previous_in_order
 from lendspark.sources import storage
 from lendspark.sources.tables import BOOK_COLUMNS, LOAN_COLUMNS, RETURN_COLUMNS, Library
 
-QUALITY_LIMIT = 15
-
 
 def _mentioned(table: DataFrame, key: str, calls: DataFrame, col: str) -> DataFrame:
     """Rows of ``table`` whose ``key`` occurs in ``calls[col]``.

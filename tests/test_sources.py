@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 
 from lendspark.sources import storage
 from lendspark.sources.csv import read_csv
+from lendspark.sources.tables import SCHEMAS
 
 
 def write(path, text):
@@ -65,9 +66,10 @@ def test_conform_reports_bad_and_long_values(spark):
     # Invented raw member rows: a bad date, an over-long id and a clean row.
     raw = spark.createDataFrame([("C1", "A", "x", "2024-01-31"), ("C2", "B", None, "31/01/2024"),
                                  ("C" * 51, "C", "y", None)], "member_id string, member_name string, member_address string, reg_date string")
-    rows, bad = conform(raw, "members")
-    assert [r.reg_date for r in rows.collect()] == [dt.date(2024, 1, 31), None, None]
-    assert sorted((r.column_name, r.rule) for r in bad.collect()) == [("member_id", "too_long"), ("reg_date", "bad_value")]
+    rows, bad = conform(raw, SCHEMAS["members"])
+    assert [tuple(r) for r in rows.collect()] == [("C1", "A", "x", dt.date(2024, 1, 31))]
+    assert sorted((r.member_name, [tuple(x) for x in r.unfit]) for r in bad.collect()) == [
+        ("B", [("reg_date", "not_convertible", "31/01/2024")]), ("C", [("member_id", "too_long", "C" * 51)])]
 
 
 def test_admit_labels_incoming_rows(spark):
