@@ -14,8 +14,8 @@ not listed, because a template or a much-copied text would have far too many:
 2. Every node of a band bucket is joined to the bucket's first node, and the
    components of that graph are clusters.  All links lie inside clusters.
 3. The texts of a cluster meet in one task, which searches the links from node
-   to node on the full sets and drops what it has reached, so most pairs are
-   never compared.
+   to node on the full sets.  Only texts that share one of their rarest values
+   are compared, and what was reached is dropped, so most pairs never are.
 4. A cluster too large for one task is cut into random blocks, twice, which
    joins nearly all that belongs together.  The few nodes left over are then
    compared with the whole cluster, block by block.
@@ -92,6 +92,40 @@ def _signatures(size: int, n_bands: int):
     return run
 
 
+class _Rarest:
+    """Nodes by the rarest values of their sets.
+
+    Two sets that share ``percent`` of their union have one of their rarest
+    values in common, if each shows as many as it may lack and one more.  So
+    texts that share only a template never meet.
+    """
+
+    def __init__(self, codes: np.ndarray, sizes: np.ndarray, percent: int) -> None:
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        starts = np.cumsum(sizes) - sizes
+        order = np.lexsort((codes, np.bincount(codes)[codes], owner))
+        shown = sizes + percent * sizes // -100 + 1
+        order = order[np.arange(len(order)) - starts[owner] < shown[owner]]
+        self.codes, self.owner = codes[order], owner[order]
+        self.cuts = np.append(0, np.cumsum(shown))
+        by_code = np.argsort(self.codes, kind="stable")
+        self.listed, self.nodes, self.values = self.codes[by_code], self.owner[by_code], int(codes.max()) + 1
+        self.drop(np.zeros(len(sizes), bool))
+
+    def drop(self, gone: np.ndarray) -> None:
+        """Forget nodes that need not be found again."""
+        keep = ~gone[self.nodes]
+        self.listed, self.nodes = self.listed[keep], self.nodes[keep]
+        self.starts = np.searchsorted(self.listed, np.arange(self.values + 1))
+
+    def near(self, node: int) -> np.ndarray:
+        """Nodes that share a rare value with ``node``."""
+        own = self.codes[self.cuts[node] : self.cuts[node + 1]]
+        first, counts = self.starts[own], self.starts[own + 1] - self.starts[own]
+        at = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        return np.unique(self.nodes[at])
+
+
 def _links(size: int, percent: int):
     """Links that join all nodes of a block that belong together, found on the full sets."""
 
@@ -102,23 +136,34 @@ def _links(size: int, percent: int):
         values, codes = np.unique(np.concatenate(sets), return_inverse=True)
         sizes = np.array([len(s) for s in sets])
         cuts = np.concatenate(([0], np.cumsum(sizes)))
-        left, left_codes = np.arange(len(nodes)), codes  # nodes not reached yet, and the values of their sets
-        found, reached, mark = [], [], np.zeros(len(values), bool)
-        while len(left):
-            if not reached:
-                reached, gone = [left[0]], np.arange(len(left)) == 0
-            else:
+        rarest, mark = _Rarest(codes, sizes, percent), np.zeros(len(values), bool)
+        gone, dropped, n_gone = np.zeros(len(nodes), bool), 0, 0
+        found = []
+        for start in range(len(nodes)):
+            if gone[start]:
+                continue
+            gone[start], n_gone, reached = True, n_gone + 1, [start]
+            while reached:
                 at = reached.pop()
+                near = rarest.near(at)
+                near = near[~gone[near]]
+                if not len(near):
+                    continue
                 own = codes[cuts[at] : cuts[at + 1]]
                 mark[own] = True
-                common = np.add.reduceat(mark[left_codes], np.concatenate(([0], np.cumsum(sizes[left])[:-1])), dtype=np.int64)
+                counts = sizes[near]
+                ends = np.cumsum(counts)
+                places = np.repeat(cuts[near] - ends + counts, counts) + np.arange(ends[-1])
+                common = np.add.reduceat(mark[codes[places]], ends - counts, dtype=np.int64)
                 mark[own] = False
-                gone = 100 * common >= percent * (len(own) + sizes[left] - common)
-                found += [(nodes[at], nodes[x]) for x in left[gone]]
-                reached += left[gone].tolist()
-            if gone.any():
-                left_codes = left_codes[np.repeat(~gone, sizes[left])]
-                left = left[~gone]
+                linked = near[100 * common >= percent * (len(own) + counts - common)]
+                found += [(nodes[at], nodes[x]) for x in linked]
+                reached += linked.tolist()
+                gone[linked] = True
+                n_gone += len(linked)
+                if n_gone - dropped > (len(nodes) - dropped) // 4:
+                    rarest.drop(gone)
+                    dropped = n_gone
         a, b = zip(*found, strict=True) if found else ((), ())
         return pa.table({"src": pa.array(a, pa.int64()), "dst": pa.array(b, pa.int64())})
 

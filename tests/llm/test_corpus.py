@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +77,25 @@ def test_near_duplicates(spark, docs, texts, block, monkeypatch):
     assert neardup.near_duplicates(empty(spark)).count() == 0
 
 
+def test_texts_of_one_template_are_not_compared_with_all():
+    # Made-up notices: three quarters of the words are the same in all of them, and every tenth is a copy of the one before.
+    block = {}
+    for n in (1000, 4000):
+        own = [" ".join(f"w{i - (i % 10 == 9)}x{k}" for k in range(20)) for i in range(n)]
+        texts = [" ".join(f"common{k}" for k in range(60)) + f" {x} end{i}" for i, x in enumerate(own)]
+        block[n] = pa.table({"node": pa.array(range(n), pa.int64()), "text": texts})
+    looked = []
+    near = neardup._Rarest.near
+    counted = lambda self, node: looked.append(len(found := near(self, node))) or found
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(neardup._Rarest, "near", counted)
+        for n, rows in block.items():
+            looked.clear()
+            links = neardup._links(3, 85)(rows)
+            assert links.num_rows == n // 10
+            assert sum(looked) < 4 * n
+
+
 @pytest.mark.parametrize("first", [False, True])
 def test_common_lines(spark, docs, texts, first):
     split = [(x or "").split("\n") for x in texts]
