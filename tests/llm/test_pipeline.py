@@ -31,3 +31,17 @@ def test_copy_with_a_longer_end_goes(spark, scratch):
     words = [f"w{i}" for i in range(124)]
     rows = [(1, " ".join(words[:100])), (2, " ".join(words))]
     assert through(spark, scratch, rows, 3) == rows[:1]
+
+
+def test_every_stage_keeps_columns_of_any_name(spark, scratch):
+    names = ["key", "keep", "items", "n_words", "kept", "size", "c0", "root", "n.chars"]
+    rows = [(i, " ".join(f"w{i * j}" for j in range(40)) + "\nAll rights reserved", "en", "ab"[i % 2], 1, *[f"{name}{i}" for name in names]) for i in range(1, 31)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", "n_chars", *names]).repartition(3)
+    spark.createDataFrame([(i, i % 2, 0) for i in range(30)], "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, " ".join(f"w{3 * j}" for j in range(12)))], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        left = stage(spark, docs, scratch)
+        assert left.columns == docs.columns, name
+        found = left.collect()
+        assert found and all(row[n] == f"{n}{row.doc_id}" for row in found for n in names), name
+        assert all(row.n_chars == len(row.text) for row in found), name
