@@ -7,6 +7,8 @@ it back, so a lost executor costs at most one stage.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +16,36 @@ from lendspark.llm import decontaminate, lines, mixing, neardup, rules
 from lendspark.sources import storage
 
 
-def _measured_again(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """``docs`` with ``n_chars`` as the changed text has it."""
-    return docs.withColumn("n_chars", F.length("text").cast("bigint")).select(columns)
+NEEDED = ["doc_id", "text", "lang", "source"]
+
+
+def _others_apart(stage):
+    """``stage`` with all columns it does not need packed into one, so that no name can clash with its own.
+
+    They come back unchanged and in place, but for ``n_chars``, which is that of
+    the text as the stage leaves it.
+    """
+
+    @functools.wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        packed = {name: f"c{i}" for i, name in enumerate(docs.columns) if name not in NEEDED}
+        values = [F.col(f"`{name}`").alias(short) for name, short in packed.items()]
+        left = stage(spark, docs.select(*NEEDED, F.struct(F.lit(0).alias("c"), *values).alias("other_columns")), sf_dir)
+        columns = {name: F.col(f"other_columns.{packed[name]}") if name in packed else F.col(name) for name in docs.columns}
+        if "n_chars" in columns:
+            columns["n_chars"] = F.length("text").cast("bigint")
+        return left.select(*[value.alias(name) for name, value in columns.items()])
+
+    return run
 
 
+@_others_apart
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return rules.keep_good(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
+@_others_apart
 def common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that many of them share; such a line stays in the first document that has it.
 
@@ -31,19 +53,22 @@ def common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     last word are left out.
     """
     left = lines.drop_common_lines(docs, keep_first=True)
-    return _measured_again(left.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")), docs.columns)
+    return left.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
+@_others_apart
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its runs of five words."""
     return neardup.keep_one_of_each(docs, size=5, percent=80)
 
 
+@_others_apart
 def benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages of the benchmark."""
-    return _measured_again(decontaminate.remove_benchmark(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")), docs.columns)
+    return decontaminate.remove_benchmark(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
+@_others_apart
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents drawn for the mix, as often as it takes them."""
     return mixing.mixed_documents(docs)
