@@ -16,6 +16,7 @@ a mark that holds nearly all the text is a wrapper, and counts as content.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -30,8 +31,12 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 OUTSIDE = frozenset("aside button canvas datalist dialog footer head iframe menu nav noscript object option script select style svg template textarea title".split())
 OUTSIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
-    "disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related replies search share "
-    "sharing sidebar social sponsored subscribe toolbar widget".split())
+    "disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related replies review reviews search "
+    "share sharing sidebar social sponsored subscribe toolbar widget".split())
+# Words that say nothing beside one of those: "site-footer" is a footer, "share-price" is no share button.
+PLAIN_NAMES = frozenset(
+    "area articles bar block body bottom box btn button buttons col column container customer form global icons inner item items left links list "
+    "main outer page panel posts primary reader right row secondary section site slot stories thread top unit user wrap wrapper".split())
 ARTICLE = frozenset(("article", "main"))
 _NAME = re.compile(r"[a-z]+")
 SIGMA = 1.5
@@ -39,6 +44,12 @@ SIGMA = 1.5
 WRAPS, LEAST_CHARS = 10, 250
 
 
+def _hints_outside(names: str) -> bool:
+    """Whether one of the names in a class, id or role is that of a part beside the article."""
+    words = (_NAME.findall(name) for name in names.split())
+    return any(not OUTSIDE_NAMES.isdisjoint(name) and all(x in OUTSIDE_NAMES or x in PLAIN_NAMES for x in name) for name in words)
+
+
 class _Part(NamedTuple):
     """A block or marked element; ``mark`` is the innermost marked one, itself included, within its article element (0: none)."""
 
@@ -63,6 +74,7 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[list[_Piece], int, int]] = []
         self.parts = [_Part(0, 0, 0, False, "")]
         self.open: list[tuple[str, bool, int, bool]] = []  # tag, whether outside the article, part, whether in a link
+        self.n_open: Counter[str] = Counter()
         self.text: list[_Piece] = []
         self.tags = self.articles = 0
         self.closed: set[int] = set()
@@ -95,19 +107,22 @@ class _Lines(HTMLParser):
                 self.closed.add(article)
         outside = outside or tag in OUTSIDE or tag == "header" and not article
         names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role")).lower()
-        marked = tag == "form" or bool(names) and tag not in ("html", "body", *ARTICLE) and not OUTSIDE_NAMES.isdisjoint(_NAME.findall(names))
+        marked = tag == "form" or bool(names) and tag not in ("html", "body", *ARTICLE) and _hints_outside(names)
         if not outside and (marked or tag not in INLINE):
             self.parts.append(_Part(at, article, len(self.parts) if marked else mark, enclosed, tag))
             at = len(self.parts) - 1
         self.open.append((tag, outside, at, linked or tag == "a"))
+        self.n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_line()
         self.tags += 1
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
+        # A stray end tag closes nothing.
+        while self.n_open[tag]:
+            last = self.open.pop()[0]
+            self.n_open[last] -= 1
+            if last == tag:
                 break
 
     def handle_data(self, data: str) -> None:

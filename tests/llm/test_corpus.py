@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -234,6 +235,20 @@ def test_page_text_in_marked_wrappers(around):
     assert html.main_text(page) == "\n\n".join(x.strip() for x in LONG)
 
 
+def test_names_that_only_contain_a_hint():
+    text = "".join(f"<p>{x}</p>" for x in LONG)
+    inside = '<p class="share-price">Up 3 %</p><ul class="search-results"><li>One</li></ul><p id="related">See also</p>'
+    comments = '<div class="user-reviews">' + "".join(f"<p>{x}</p>" for x in LONG[:4]) + "</div>"
+    for page in (f"<body><article>{text}{inside}{comments}</article></body>", f"<body><div><div>{text}{inside}</div>{comments}</div></body>"):
+        assert html.main_text(page) == "\n\n".join([*(x.strip() for x in LONG), "Up 3 %", "One"])
+
+
+def test_stray_end_tags_take_linear_time():
+    start = time.process_time()
+    assert html.main_text("<div>" * 20_000 + "text" + "</section>" * 20_000) == "text"
+    assert time.process_time() - start < 10
+
+
 def test_page_text_without_article_element():
     blocks = ["Title", "By Ana", "2 May", *(x.strip() for x in LONG), "One more", "Two more", "The last"]
     text = "".join(f"<p>{x}</p>" for x in blocks[1:-3]) + "<ul>" + "".join(f"<li>{x}</li>" for x in blocks[-3:]) + "</ul>"
