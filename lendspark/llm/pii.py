@@ -7,7 +7,9 @@ with "(at)" and "(dot)".  Gradient-boosted trees score them by the words and
 characters around them and by their format, leaving out what only tells an exact
 span from a looser one.  The trees learn from the proposals themselves: those
 that lie on an exact span are positive, those that cannot be what they look like
-are negative, and all others have no label.  A threshold per kind is calibrated
+are negative, and all others have no label.  Ordinary figures, too short or too
+long for a phone number, are negative as well: they show the trees between which
+words figures stand, so that an amount of ten digits is left alone.  A threshold per kind is calibrated
 on all labelled proposals that the trees were not fitted on, so that among those
 above it at least ``PRECISION`` are positive; the unlabelled ones above it are
 added.
@@ -43,9 +45,11 @@ LOOSE = {
     "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
     "phone": r"(?<![0-9])\(?[0-9]{2,4}\)?[ .-][0-9]{3}[ .-][0-9]{3,4}(?![0-9])",
 }
+# Figures that no kind claims.
+FIGURE = r"(?<![0-9A-Za-z.,+@-])[0-9]{1,7}(?:[ .,][0-9]{3})*+(?![0-9A-Za-z@-]|[.,][0-9])"
 TRAIN_ROWS = 50_000  # proposals that trees are fitted on, at most
 PRECISION = 0.98
-CONTEXT = 24  # characters before a proposal that are looked at
+CONTEXT = 24  # characters before and after a proposal that are looked at
 FEATURES = ["kind_number", "digits", "letters", "groups", "sign_before", "letter_before", "digit_before", "letter_after", "digit_after", "sign_after", "words_before"]
 
 
@@ -80,7 +84,7 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id``, a ``row`` number, the exact ``base`` spans and the ``proposed`` ones with their surroundings."""
+    """``doc_id``, a ``row`` number, the exact ``base`` spans, and the ``proposed`` ones and other ``figures`` with their surroundings."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text.alias("text"), text.rlike("[0-9]").alias("digits"), text.contains("@").alias("at"))
     none = F.array().cast("array<struct<kind:int,start:int,end:int,value:string>>")
@@ -89,10 +93,12 @@ def find_spans(docs: DataFrame) -> DataFrame:
     base = {f"_{k}": F.when(needs[k], exact(k)).otherwise(none) for k in KINDS}
     needs |= {"email": F.col("at") | F.col("text").rlike(r"[(\[]at[)\]]"), "phone": F.col("digits")}
     loose = {f"_loose_{k}": F.when(needs[k], _matches(F.col("text"), LOOSE[k], k)).otherwise(none) for k in KINDS}
-    around = lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"), x["value"].alias("value"), F.substring("text", F.greatest(x["start"] - CONTEXT + 1, F.lit(1)), F.least(x["start"], F.lit(CONTEXT))).alias("before"), F.substring("text", x["end"] + 1, F.lit(1)).alias("after"))
-    found = rows.withColumns(base).withColumns(loose)
+    around = lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"), x["value"].alias("value"), F.substring("text", F.greatest(x["start"] - CONTEXT + 1, F.lit(1)), F.least(x["start"], F.lit(CONTEXT))).alias("before"), F.substring("text", x["end"] + 1, F.lit(CONTEXT)).alias("after"))
+    found = rows.withColumns(base).withColumns(loose).withColumn("_figures", F.when(F.col("digits"), _matches(F.col("text"), FIGURE, "phone")).otherwise(none))
+    apart = lambda x: ~F.exists(F.concat(*base, *loose), lambda y: (y["start"] < x["end"]) & (y["end"] > x["start"]))
     plain = F.transform(F.concat(*base), lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
-    return found.select("doc_id", "row", plain.alias("base"), F.transform(F.concat(*loose), around).alias("proposed"))
+    return found.select("doc_id", "row", plain.alias("base"), F.transform(F.concat(*loose), around).alias("proposed"),
+                        F.transform(F.filter("_figures", apart), around).alias("figures"))
 
 
 def _impossible() -> Column:
@@ -109,23 +115,28 @@ def _impossible() -> Column:
 
 def _described(found: DataFrame) -> DataFrame:
     """A row per proposal, with its features and its label: 1 on an exact span of its kind, 0 if it is proven wrong, else null."""
-    each = found.select("row", "base", F.explode("proposed").alias("p")).select("row", "base", "p.*")
+    every = F.concat(*[F.transform(c, lambda x: F.struct(F.lit(c == "figures").alias("figure"), x.alias("p"))) for c in ("proposed", "figures")])
+    each = found.select("row", "base", F.explode(every).alias("e")).select("row", "base", "e.figure", "e.p.*")
     # Without a country code before it, and with signs for written-out ones, an exact span looks like a looser one.
     each = each.withColumn("around", F.regexp_replace("before", r"\+[0-9 ().-]*$", ""))
     each = each.withColumn("plain", F.regexp_replace("value", r" ?[(\[](?:at|dot)[)\]] ?", "."))
+    # The length of a figure would tell it from a phone number, so it is shown in the form of one.
+    form = F.when(F.pmod(F.xxhash64("row", "start"), F.lit(2)) == 0, "217 555 0100").otherwise("(217) 555-0100")
+    each = each.withColumn("plain", F.when(F.col("figure"), form).otherwise(F.col("plain")))
     count = lambda pattern: F.length(F.regexp_replace("plain", pattern, "")).cast("double")
     flag = lambda column, pattern: F.col(column).rlike(pattern).cast("double")
+    words = lambda column: F.regexp_extract_all(F.lower(column), F.lit(r"\p{L}+"), F.lit(0))
     covers = lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start"))
     meets = F.exists("base", lambda b: (b["kind"] == F.col("kind")) & covers(b))
     other = F.exists("base", lambda b: (b["kind"] != F.col("kind")) & covers(b))
     described = each.withColumns({
-        "label": F.when(meets, 1.0).when(other | _impossible(), 0.0), "kind_number": F.col("kind").cast("double"),
+        "label": F.when(F.col("figure"), 0.0).when(meets, 1.0).when(other | _impossible(), 0.0), "kind_number": F.col("kind").cast("double"),
         "digits": count("[^0-9]"), "letters": count("[^A-Za-z]"), "groups": F.size(F.split("plain", "[^0-9A-Za-z]+")).cast("double"),
         "sign_before": flag("around", r"[^\sA-Za-z0-9]\s?$"), "letter_before": flag("around", "[A-Za-z]$"), "digit_before": flag("around", r"[0-9]\s?$"),
-        "letter_after": flag("after", "[A-Za-z]"), "digit_after": flag("after", "[0-9]"), "sign_after": flag("after", r"[^\sA-Za-z0-9]"),
-        "words": F.slice(F.reverse(F.regexp_extract_all(F.lower("around"), F.lit(r"\p{L}+"), F.lit(0))), 1, 2),
+        "letter_after": flag("after", "^[A-Za-z]"), "digit_after": flag("after", "^[0-9]"), "sign_after": flag("after", r"^[^\sA-Za-z0-9]"),
+        "words": F.concat(F.slice(F.reverse(words("around")), 1, 2), F.transform(F.slice(words("after"), 1, 1), lambda x: F.concat(F.lit("> "), x))),
     })
-    return HashingTF(inputCol="words", outputCol="words_before", numFeatures=32).transform(described).drop("base", "value", "plain", "before", "around", "after", "words")
+    return HashingTF(inputCol="words", outputCol="words_before", numFeatures=128).transform(described).drop("base", "value", "plain", "before", "around", "after", "words", "figure")
 
 
 def likely_spans(found: DataFrame, train_rows: int = TRAIN_ROWS, precision: float = PRECISION) -> DataFrame:
@@ -169,7 +180,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = storage.stage(find_spans(docs), "spans")
     more = likely_spans(found).groupBy("row").agg(F.collect_list("span").alias("more"))
     spans = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast("array<struct<kind:int,start:int,end:int>>"))))
-    return found.drop("proposed").join(more, "row", "left").select("doc_id", "base", spans.alias("spans"))
+    return found.drop("proposed", "figures").join(more, "row", "left").select("doc_id", "base", spans.alias("spans"))
 
 
 def _joined(spans: str) -> Column:

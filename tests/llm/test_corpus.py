@@ -282,6 +282,21 @@ def test_personal_data_in_other_forms(spark):
     assert not any(kind == "ip" for spans in got.values() for kind, _ in spans)
 
 
+def test_figures_are_no_phone_numbers(spark):
+    # Made-up numbers: figures with ten digits stand where shorter ones do.
+    pick, rows, planted = random.Random(8), [], {}
+    for i in range(900):
+        n, said = pick.randrange(1000, 9999), pick.choice(["Output rose to {} units", "Sales of {} pounds were", "In all {} people came", "Item {} was sold"])
+        phone = f"(217) 555-{n}" if i % 3 else f"+1 (217) 555-{n}"
+        figure = f"{n % 900 + 100} 456 {n}" if i % 2 else str(n)
+        rows.append((i, f"{said.format(figure)} last year. {pick.choice(['Please call', 'Phone:', 'Ring us at'])} {phone} {pick.choice(['today', 'or write'])}."))
+        planted[i] = (phone, figure)
+    found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    got = {r.doc_id: {rows[r.doc_id][1][x.start : x.end] for x in r.spans} for r in found}
+    assert sum(phone in got[i] for i, (phone, _) in planted.items()) >= 855
+    assert sum(figure in got[i] for i, (_, figure) in planted.items()) <= 9
+
+
 def test_rare_kind_of_personal_data_has_a_threshold(spark):
     # Made-up numbers and addresses: thousands of cards, right and wrong, and few addresses.
     rows = [(i, f"Order 4539 1488 0343 {1000 + i} came.") for i in range(6000)]
