@@ -32,6 +32,11 @@ def open_loans(loans: DataFrame, returns: DataFrame) -> DataFrame:
     return loans.join(returned_ids(returns), "issued_id", "left_anti")
 
 
+def open_loans_on(loans: DataFrame, returns: DataFrame, day) -> DataFrame:
+    """Loan rows that were out on a past ``day``: issued by then, and without a return dated by then."""
+    return open_loans(loans.where(F.col("issued_date") <= F.lit(day)), returns.where(F.col("return_date") <= F.lit(day)))
+
+
 def isbn_category(books: DataFrame) -> DataFrame:
     """One category per ISBN: the smallest non-null one when copies disagree."""
     return books.groupBy("isbn").agg(F.min("category").alias("category"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendspark.functions import dates
@@ -92,6 +92,35 @@ def overdue_trend(loans: DataFrame, returns: DataFrame, as_of=None, loan_days: i
     )
 
 
+def overdue_at_checkout(loans: DataFrame, returns: DataFrame, loan_days: int = 30, rate: Decimal | str = Decimal("0.50")) -> DataFrame:
+    """Per loan, how many earlier loans its borrower had out and overdue that day, and the fine due on them.
+
+    An earlier loan counts from the day after its issue, and as overdue from
+    ``loan_days`` later on, to the day before its return.  These days begin and
+    end with change events, so a member costs two rows per loan and kind, and the
+    state on a day is a running sum.  A fine is days since issue times ``rate``.
+    """
+    first = L.first_returns(returns).select("issued_id", F.col("first_return_date").alias("back"))
+    every = L.distinct_loans(loans).where("issued_member_id is not null").select("issued_id", "issued_member_id", "issued_date").join(first, "issued_id", "left")
+    issued = F.unix_date("issued_date").cast("bigint")
+
+    def events(from_day: Column, is_open: int) -> DataFrame:
+        live = every.withColumn("day", from_day).where("back is null or back > day")
+        counted = lambda day, sign: live.select(
+            "issued_member_id", day.alias("day"), F.lit(sign * is_open).alias("open"), F.lit(sign * (1 - is_open)).alias("overdue"), (issued * sign * (1 - is_open)).alias("days"))
+        return counted(F.col("day"), 1).unionByName(counted(F.col("back"), -1).where("day is not null"))
+
+    marks = every.select("issued_member_id", F.col("issued_date").alias("day"), F.lit(0).alias("open"), F.lit(0).alias("overdue"), F.lit(0).cast("bigint").alias("days"))
+    changes = events(F.date_add("issued_date", 1), 1).unionByName(events(F.date_add("issued_date", loan_days + 1), 0)).unionByName(marks)
+    per_day = changes.groupBy("issued_member_id", "day").agg(*[F.sum(c).alias(c) for c in ("open", "overdue", "days")])
+    so_far = Window.partitionBy("issued_member_id").orderBy("day")  # one row per day
+    state = per_day.select("issued_member_id", F.col("day").alias("issued_date"), *[F.sum(c).over(so_far).alias(c) for c in ("open", "overdue", "days")])
+    age = F.col("overdue") * issued - F.col("days")
+    return every.join(state, ["issued_member_id", "issued_date"]).select(
+        "issued_id", "issued_member_id", "issued_date", F.col("open").alias("open_loans"), F.col("overdue").alias("overdue_loans"),
+        (age.cast("decimal(20,0)") * F.lit(Decimal(str(rate)))).cast("decimal(38,2)").alias("fine_due"))
+
+
 def book_status_history(loans: DataFrame, returns: DataFrame) -> DataFrame:
     """Per lent ISBN, maximal runs of days the copy was out ('no') or on the shelf ('yes')."""
     spans = _loan_intervals(loans, returns).where(F.col("issued_book_isbn").isNotNull()).withColumnRenamed(
@@ -192,6 +221,11 @@ def member_late_rates(loans: DataFrame, returns: DataFrame, loan_days: int = 30)
 # ---------------------------------------------------------------- jobs
 
 
+def overdue_at_checkout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = Library(spark, data_dir)
+    return overdue_at_checkout(lib.loans, lib.returns)
+
+
 def member_late_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lib = Library(spark, data_dir)
     return member_late_rates(lib.loans, lib.returns)
@@ -286,3 +320,11 @@ SELECT issued_member_id, COUNT(*) AS returned_loans, COUNT(*) FILTER (WHERE days
        COUNT(*) FILTER (WHERE days_out > 30) / COUNT(*) AS late_share
 FROM d GROUP BY issued_member_id
 """
+
+OVERDUE_AT_CHECKOUT_SQL = """
+WITH l AS (SELECT issued_id, issued_member_id AS m, issued_date AS d, back FROM (SELECT DISTINCT * FROM issued_status WHERE issued_member_id IS NOT NULL)
+  LEFT JOIN (SELECT issued_id, MIN(return_date) AS back FROM return_status GROUP BY 1) USING (issued_id)),
+o AS (SELECT a.issued_id, COUNT(*) AS n, COUNT_IF(a.d - b.d > 30) AS late, COALESCE(SUM(a.d - b.d) FILTER (a.d - b.d > 30), 0) AS days
+  FROM l a JOIN l b ON b.m = a.m AND b.d < a.d AND (b.back IS NULL OR b.back > a.d) GROUP BY 1)
+SELECT issued_id, m, d, COALESCE(n, 0), COALESCE(late, 0), CAST(COALESCE(days, 0) * 0.50 AS DECIMAL(38, 2)) FROM l LEFT JOIN o USING (issued_id)
+"""

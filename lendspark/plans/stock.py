@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendspark.functions import dates
@@ -45,6 +45,28 @@ def branch_transfer_candidates(loans: DataFrame, employees: DataFrame, branch: D
     )
 
 
+def copy_demand_peaks(loans: DataFrame, returns: DataFrame, copies: DataFrame, as_of=None, days: int = 365) -> DataFrame:
+    """Per book, the most loans out on one day, its first such day, and how many copies are spare then.
+
+    Counts the ``days`` days before the report day.  A loan is out from its issue
+    day to the day before its first return; it adds one where that begins and
+    takes one off where it ends, so long loans cost no more than short ones.
+    """
+    today = dates.report_date(as_of)
+    start, end = dates.date_literal(today - dt.timedelta(days=days)), dates.date_literal(today)
+    first = L.first_returns(returns).select("issued_id", F.col("first_return_date").alias("back"))
+    out = L.distinct_loans(loans).where(F.col("issued_book_isbn").isNotNull() & (F.col("issued_date") < end)).join(first, "issued_id", "left")
+    out = out.select(F.col("issued_book_isbn").alias("isbn"), F.greatest("issued_date", start).alias("day"), "back").where("back is null or back > day")
+    changes = out.select("isbn", "day", F.lit(1).alias("n")).unionByName(out.where(F.col("back") < end).select("isbn", F.col("back").alias("day"), F.lit(-1).alias("n")))
+    so_far = Window.partitionBy("isbn").orderBy("day")  # one row per day
+    held = changes.groupBy("isbn", "day").agg(F.sum("n").alias("n")).withColumn("n", F.sum("n").over(so_far))
+    peaks = held.groupBy("isbn").agg(F.max("n").alias("peak_loans"), F.max_by("day", F.struct("n", -F.unix_date("day"))).alias("peak_day"))
+    stocked = copies.where("isbn is not null").groupBy("isbn").agg(F.count("*").alias("copies"))
+    zero = F.lit(0).cast("bigint")
+    both = peaks.join(stocked, "isbn", "full").select("isbn", F.coalesce("peak_loans", zero).alias("peak_loans"), "peak_day", F.coalesce("copies", zero).alias("copies"))
+    return both.withColumn("spare_copies", F.col("copies") - F.col("peak_loans"))
+
+
 def branch_demand_forecast(loans: DataFrame, employees: DataFrame, branch: DataFrame, as_of=None) -> DataFrame:
     """Loans expected per branch in the report month and the five after it, and a backtest of the six before.
 
@@ -100,6 +122,11 @@ def branch_transfer_candidates_job(spark: SparkSession, data_dir: str) -> DataFr
     return branch_transfer_candidates(lib.loans, lib.employees, lib.branch, lib.table("shelf_copies"))
 
 
+def copy_demand_peaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = Library(spark, data_dir)
+    return copy_demand_peaks(lib.loans, lib.returns, lib.table("shelf_copies"))
+
+
 def branch_demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the forecast and its backtest error beside that of repeating last year; return the forecast."""
     lib = Library(spark, data_dir)
@@ -139,3 +166,13 @@ WHERE c.branch_id IN (SELECT branch_id FROM branch)
   AND NOT EXISTS (SELECT 1 FROM lent WHERE lent.isbn = c.isbn AND lent.branch_id = c.branch_id)
 GROUP BY ALL
 """
+
+COPY_DEMAND_PEAKS_SQL = """
+WITH l AS (SELECT issued_id, issued_book_isbn AS isbn, issued_date AS d, back FROM (SELECT DISTINCT * FROM issued_status)
+  LEFT JOIN (SELECT issued_id, MIN(return_date) AS back FROM return_status GROUP BY 1) USING (issued_id)),
+days AS (SELECT CAST(day AS DATE) AS day FROM generate_series(DATE '2026-06-01' - 365, DATE '2026-05-31', INTERVAL 1 DAY) t(day)),
+held AS (SELECT isbn, day, COUNT(*) AS n FROM l JOIN days ON d <= day AND (back IS NULL OR back > day) WHERE isbn IS NOT NULL GROUP BY ALL),
+peaks AS (SELECT isbn, MAX(n) AS n, arg_max(day, (n, -epoch(day))) AS day FROM held GROUP BY 1),
+stock AS (SELECT isbn, COUNT(*) AS copies FROM shelf_copies WHERE isbn IS NOT NULL GROUP BY 1)
+SELECT isbn, COALESCE(n, 0), day, COALESCE(copies, 0), COALESCE(copies, 0) - COALESCE(n, 0) FROM peaks FULL JOIN stock USING (isbn)
+"""

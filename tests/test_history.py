@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 
 from lendspark.plans import history as H
-from lendspark.sources.tables import SCHEMAS
+from lendspark.plans import reports, stock
+from lendspark.sources.tables import SCHEMAS, Library
 from tests.conftest import data_dir, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -15,6 +16,8 @@ CASES = [
     (H.late_returns_job, H.LATE_RETURNS_SQL),
     (H.overdue_trend_job, H.OVERDUE_TREND_SQL),
     (H.member_late_rates_job, H.MEMBER_LATE_RATES_SQL),
+    (H.overdue_at_checkout_job, H.OVERDUE_AT_CHECKOUT_SQL),
+    (stock.copy_demand_peaks_job, stock.COPY_DEMAND_PEAKS_SQL),
 ]
 
 
@@ -81,3 +84,10 @@ def test_status_history_day_by_day(spark):
             if d(2024, 4, 1) - dt.timedelta(days=k) >= min(lr[3] for lr in loans if lr[4] == isbn)
         )
         assert util[isbn] == want
+
+
+def test_past_report_days_agree_with_the_trend(spark):
+    lib = Library(spark, data_dir("odd"))
+    trend = {r.month_end: r.overdue_loans for r in H.overdue_trend(lib.loans, lib.returns).collect()}
+    for day in sorted(trend)[::30]:
+        assert reports.overdue_loans(lib.loans.distinct(), lib.returns, day, rewind=True).count() == trend[day]
