@@ -202,16 +202,20 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_quality(features: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> tuple[list[np.ndarray], float]:
-    """:func:`co_train` on at most about ``max_rows`` labelled documents, drawn by a hash of ``doc_id``, and on all others."""
+    """:func:`co_train` on at most about ``max_rows`` labelled documents, drawn by a hash of ``doc_id``, and on all others.
+
+    Labelled documents that are not drawn count as unlabelled.
+    """
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(min(1.0, max_rows / max(known.count(), 1)) * 1_000_000)
-    rows = features.join(known.where(drawn), "doc_id").orderBy("doc_id", "text_view").toArrow()
+    sampled = F.broadcast(known.where(drawn))  # at most about max_rows short rows
+    rows = features.join(sampled, "doc_id").orderBy("doc_id", "text_view").toArrow()
     both = []
     for name in VIEWS:
         values = rows[name].combine_chunks().flatten().to_numpy()
         both.append(values.reshape(rows.num_rows, -1).astype(float) if rows.num_rows else np.zeros((0, 1)))
     shuffled = np.random.RandomState(0).permutation(rows.num_rows)
-    others = features.join(known.select("doc_id"), "doc_id", "left_anti")
+    others = features.join(sampled, "doc_id", "left_anti")
     return co_train([x[shuffled] for x in both], rows["quality"].to_numpy()[shuffled].astype(float), others)
 
 
