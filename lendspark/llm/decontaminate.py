@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.llm import spans
+from lendspark.sources import storage
 
 # Letters, digits and everything beyond ASCII.
 WORD = spans.byte_class(bytes([*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]))
@@ -209,16 +210,6 @@ def _scan(block, window: int):
     return run
 
 
-def _scans(docs: DataFrame, benchmark: DataFrame, window: int, block_chars: int) -> list:
-    """One scan per block of benchmark items; each takes the batches that the one before it gives."""
-    sc = docs.sparkSession.sparkContext
-    chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = int(chars // block_chars) + 1
-    numbered = benchmark.select("item_id", "text", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).alias("block"))
-    items = (sorted({(r.item_id, r.text) for r in numbered.where(F.col("block") == block).collect()}, key=repr) for block in range(blocks))
-    return [_scan(sc.broadcast(x), window) for x in items]
-
-
 def _chained(steps: list):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in steps:
@@ -228,6 +219,25 @@ def _chained(steps: list):
     return run
 
 
+def _search(docs: DataFrame, benchmark: DataFrame, window: int, block_chars: int, last: list, schema: str) -> DataFrame:
+    """Scan ``docs`` for one block of benchmark items after the other; ``last`` steps follow the last scan.
+
+    What a scan finds is written down before the next one, so no task ever holds
+    more than one block.
+    """
+    chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = int(chars // block_chars) + 1
+    numbered = benchmark.select("item_id", "text", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).alias("block"))
+    found = _schema(docs, FOUND)
+    for block in range(blocks):
+        items = sorted({(r.item_id, r.text) for r in numbered.where(F.col("block") == block).collect()}, key=repr)
+        shared = docs.sparkSession.sparkContext.broadcast(items)
+        if block < blocks - 1:
+            docs = storage.stage(docs.mapInArrow(_scan(shared, window), found), "scanned")
+            shared.destroy()
+    return docs.mapInArrow(_chained([_scan(shared, window), *last]), schema)
+
+
 def _schema(docs: DataFrame, added: dict[str, str]) -> str:
     return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), *(f"{name} {kind}" for name, kind in added.items())])
 
@@ -243,7 +253,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, bloc
     about ``block_chars`` characters, each searched in turn.
     """
     docs = docs.drop(*FOUND)
-    return docs.mapInArrow(_chained(_scans(docs, benchmark, window, block_chars)), _schema(docs, FOUND))
+    return _search(docs, benchmark, window, block_chars, [], _schema(docs, FOUND))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -267,7 +277,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` with every benchmark passage cut out of ``text``; see :func:`find_benchmark`."""
     docs = docs.drop(*FOUND)
-    return docs.mapInArrow(_chained([*_scans(docs, benchmark, window, block_chars), _remove]), _schema(docs, {}))
+    return _search(docs, benchmark, window, block_chars, [_remove], _schema(docs, {}))
 
 
 def benchmark_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
