@@ -97,6 +97,25 @@ def branch_demand_forecast(loans: DataFrame, employees: DataFrame, branch: DataF
                          past("n").alias("actual_loans"), past("_earlier").alias("year_before"))
 
 
+def stocktake_reconcile(copies: DataFrame, books: DataFrame, branch: DataFrame, loans: DataFrame, returns: DataFrame) -> DataFrame:
+    """What does not add up between the stocktake, the catalogue, the branches and the open loans.
+
+    A copy can have an unreadable label, a book that is not in the catalogue and
+    an unknown branch.  A catalogued book without any copy that nobody has
+    borrowed is missing.
+    """
+    finding = lambda rows, name: rows.select(F.lit(name).alias("finding"), "copy_id", "isbn", "branch_id")
+    catalogued = books.select("isbn").where("isbn is not null").distinct()
+    borrowed = L.open_loans(loans, returns).select(F.col("issued_book_isbn").alias("isbn"))
+    missing = catalogued.join(copies, "isbn", "left_anti").join(borrowed, "isbn", "left_anti")
+    return (
+        finding(copies.where("isbn is null"), "unreadable_label")
+        .unionByName(finding(copies.where("isbn is not null").join(catalogued, "isbn", "left_anti"), "not_in_catalogue"))
+        .unionByName(finding(copies.where("branch_id is not null").join(branch, "branch_id", "left_anti"), "unknown_branch"))
+        .unionByName(finding(missing.select("isbn", F.lit(None).cast("bigint").alias("copy_id"), F.lit(None).cast("string").alias("branch_id")), "missing"))
+    )
+
+
 def catalog_search_index(books: DataFrame) -> DataFrame:
     """Which ISBNs contain a word in title or author, how often, and how many ISBNs have the word.
 
@@ -122,6 +141,11 @@ def branch_transfer_candidates_job(spark: SparkSession, data_dir: str) -> DataFr
     return branch_transfer_candidates(lib.loans, lib.employees, lib.branch, lib.table("shelf_copies"))
 
 
+def stocktake_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = Library(spark, data_dir)
+    return stocktake_reconcile(lib.table("shelf_copies"), lib.books, lib.branch, lib.loans, lib.returns)
+
+
 def copy_demand_peaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lib = Library(spark, data_dir)
     return copy_demand_peaks(lib.loans, lib.returns, lib.table("shelf_copies"))
@@ -176,3 +200,12 @@ peaks AS (SELECT isbn, MAX(n) AS n, arg_max(day, (n, -epoch(day))) AS day FROM h
 stock AS (SELECT isbn, COUNT(*) AS copies FROM shelf_copies WHERE isbn IS NOT NULL GROUP BY 1)
 SELECT isbn, COALESCE(n, 0), day, COALESCE(copies, 0), COALESCE(copies, 0) - COALESCE(n, 0) FROM peaks FULL JOIN stock USING (isbn)
 """
+
+STOCKTAKE_RECONCILE_SQL = """
+SELECT 'unreadable_label', copy_id, isbn, branch_id FROM shelf_copies WHERE isbn IS NULL
+UNION ALL SELECT 'not_in_catalogue', copy_id, isbn, branch_id FROM shelf_copies WHERE isbn IS NOT NULL AND NOT EXISTS (SELECT 1 FROM books b WHERE b.isbn = shelf_copies.isbn)
+UNION ALL SELECT 'unknown_branch', copy_id, isbn, branch_id FROM shelf_copies
+  WHERE branch_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM branch b WHERE b.branch_id = shelf_copies.branch_id)
+UNION ALL SELECT DISTINCT 'missing', NULL::BIGINT, isbn, NULL FROM books WHERE NOT EXISTS (SELECT 1 FROM shelf_copies c WHERE c.isbn = books.isbn)
+  AND NOT EXISTS (SELECT 1 FROM issued_status l WHERE l.issued_book_isbn = books.isbn AND NOT EXISTS (SELECT 1 FROM return_status r WHERE r.issued_id = l.issued_id))
+"""

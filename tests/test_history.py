@@ -18,6 +18,7 @@ CASES = [
     (H.member_late_rates_job, H.MEMBER_LATE_RATES_SQL),
     (H.overdue_at_checkout_job, H.OVERDUE_AT_CHECKOUT_SQL),
     (stock.copy_demand_peaks_job, stock.COPY_DEMAND_PEAKS_SQL),
+    (stock.stocktake_reconcile_job, stock.STOCKTAKE_RECONCILE_SQL),
 ]
 
 
