@@ -90,3 +90,24 @@ def test_word_index(spark):
     assert rows_of_spark(stock.catalog_search_index(books)) == sorted([
         ("the", "1", 3, 0, 1), ("café", "1", 1, 0, 2), ("café", "2", 0, 1, 2), ("o", "1", 0, 1, 1), ("neil", "1", 0, 1, 1),
         ("end", "1", 1, 0, 1), ("2", "2", 0, 1, 1)], key=repr)
+
+
+def test_member_documents_hold_every_row_once(spark):
+    lib = Library(spark, data_dir("odd"))
+    unique = lambda df: {tuple(r): r for r in df.collect()}.values()
+    got = {r.member_id: r for r in records.member_data_export_job(spark, data_dir("odd")).collect()}
+    loans, calls, backs, returns = (unique(df) for df in (lib.loans, lib.issue_requests, lib.return_requests, lib.returns))
+    people = {r.member_id: r for r in unique(lib.members)}
+    ids = set(people) | {r.issued_member_id for r in [*loans, *calls]}
+    assert set(got) == ids - {None}
+    dates, owned = {}, {}
+    for r in returns:
+        dates.setdefault(r.issued_id, []).extend([r.return_date] if r.return_date else [])
+    for loan in sorted(loans, key=lambda r: (r.issued_date, r.issued_id)):
+        owned.setdefault(loan.issued_member_id, []).append(loan)
+    for member, row in got.items():
+        mine = owned.get(member, [])
+        assert [(x.issued_id, x.issued_book_name, x.return_dates) for x in row.loans] == [(x.issued_id, x.issued_book_name, sorted(dates.get(x.issued_id, []))) for x in mine]
+        assert [x.seq for x in row.checkout_calls] == sorted(x.seq for x in calls if x.issued_member_id == member)
+        assert [x.seq for x in row.return_calls] == sorted(x.seq for x in backs if x.issued_id in {loan.issued_id for loan in mine})
+        assert row.member_address == (people[member].member_address if member in people else None)
