@@ -2,7 +2,8 @@
 
 The model is a trie of byte contexts.  A byte is predicted from the four bytes
 before it if it was ever seen there, else the model escapes to three bytes, and
-so on down to none.  Symbols of a longer context are excluded from the shorter
+so on down to none.  Each symbol seen after a context leaves half a count to the
+escape.  Symbols of a longer context are excluded from the shorter
 ones, so all predictions after a context add up to one.
 
 The trie grows with the corpus, so no machine holds it.  Documents are packed in
@@ -117,10 +118,10 @@ def log_probabilities(groups: np.ndarray, counts: np.ndarray, short: np.ndarray)
         at = np.searchsorted(keys, groups & ((1 << 8 * (length + 1)) - 1))
         n, place = seen[at], context[at]
         left_symbols = symbols[place] - excluded_symbols
-        everything = total[place] - excluded + left_symbols
+        everything = total[place] - excluded
         # Where all symbols are excluded, the escape is certain.
         look = np.flatnonzero(open_ & (everything > 0))
-        result[look] += np.log10(np.where(n[look] > 0, n[look], left_symbols[look]) / everything[look])
+        result[look] += np.log10(np.where(n[look] > 0, n[look] - 0.5, left_symbols[look] / 2) / everything[look])
         open_ &= n == 0
         excluded, excluded_symbols = next_excluded[place], symbols[place]
     result[open_] -= np.log10(256 - np.count_nonzero(alone))

@@ -31,9 +31,9 @@ class Trie:
         for n in range(4, -1, -1):
             counts = {b: c for b, c in self.seen.get(context[4 - n :], {}).items() if b not in excluded}
             if symbol in counts:
-                return p * counts[symbol] / (sum(counts.values()) + len(counts))
+                return p * (counts[symbol] - 0.5) / sum(counts.values())
             if counts:
-                p *= len(counts) / (sum(counts.values()) + len(counts))
+                p *= len(counts) / 2 / sum(counts.values())
                 excluded |= set(counts)
         return p / (256 - len(excluded))
 
