@@ -57,28 +57,20 @@ def _first_seq(df: DataFrame, id_col: str) -> DataFrame:
     return df.join(firsts, id_col, "left")
 
 
-def _too_long(lengths: dict[str, int]):
+def over_length(lengths: dict[str, int]):
     cond = F.lit(False)
     for c, n in lengths.items():
         cond = cond | F.coalesce(F.char_length(F.col(c)) > n, F.lit(False))
     return cond
 
 
-def check_issue_requests(requests: DataFrame, loans: DataFrame, members: DataFrame, employees: DataFrame,
-                         earlier_ids: DataFrame | None = None) -> DataFrame:
-    """Checkout calls with ``rejection`` (the first rule broken, or null when valid).
-
-    ``earlier_ids`` (column ``issued_id``) are ids of calls already processed
-    in earlier parts of the same log; they count as repeated ids.
-    """
+def check_issue_requests(requests: DataFrame, loans: DataFrame, members: DataFrame, employees: DataFrame) -> DataFrame:
+    """Checkout calls with ``rejection`` (the first rule broken, or null when valid)."""
     r = _first_seq(requests, "issued_id")
-    known = loans.select("issued_id")
-    if earlier_ids is not None:
-        known = known.unionByName(earlier_ids.select("issued_id"))
-    r = _flag_in(r, "issued_id", known, "issued_id", "_known_id")
+    r = _flag_in(r, "issued_id", loans, "issued_id", "_known_id")
     r = _flag_in(r, "issued_member_id", members, "member_id", "_member_ok")
     r = _flag_in(r, "issued_emp_id", employees, "emp_id", "_emp_ok")
-    too_long = _too_long({"issued_id": ID_LIMIT, "issued_member_id": ID_LIMIT, "issued_book_isbn": ID_LIMIT,
+    too_long = over_length({"issued_id": ID_LIMIT, "issued_member_id": ID_LIMIT, "issued_book_isbn": ID_LIMIT,
                           "issued_emp_id": ID_LIMIT, "issued_book_name": TITLE_LIMIT})
     unknown_parent = (F.col("issued_member_id").isNotNull() & ~F.col("_member_ok")) | (
         F.col("issued_emp_id").isNotNull() & ~F.col("_emp_ok")
@@ -92,24 +84,16 @@ def check_issue_requests(requests: DataFrame, loans: DataFrame, members: DataFra
     return r.withColumn("rejection", rejection).drop("_first_seq", "_known_id", "_member_ok", "_emp_ok")
 
 
-def check_return_requests(requests: DataFrame, returns: DataFrame, loans: DataFrame,
-                          earlier_ids: DataFrame | None = None) -> DataFrame:
-    """Return calls with ``rejection`` and, for known loans, the loan's ISBN and title.
-
-    ``earlier_ids`` (column ``return_id``) are ids of calls already processed
-    in earlier parts of the same log.
-    """
+def check_return_requests(requests: DataFrame, returns: DataFrame, loans: DataFrame) -> DataFrame:
+    """Return calls with ``rejection`` and, for known loans, the loan's ISBN and title."""
     r = _first_seq(requests, "return_id")
-    known = returns.select("return_id")
-    if earlier_ids is not None:
-        known = known.unionByName(earlier_ids.select("return_id"))
-    r = _flag_in(r, "return_id", known, "return_id", "_known_id")
+    r = _flag_in(r, "return_id", returns, "return_id", "_known_id")
     loan = _mentioned(loans, "issued_id", r, "issued_id").groupBy("issued_id").agg(
         F.first("issued_book_isbn").alias("_loan_isbn"), F.first("issued_book_name").alias("_loan_title"),
         F.lit(True).alias("_loan_ok"),
     )
     r = r.join(loan, "issued_id", "left").withColumn("_loan_ok", F.coalesce("_loan_ok", F.lit(False)))
-    too_long = _too_long({"return_id": ID_LIMIT, "issued_id": ID_LIMIT, "book_quality": QUALITY_LIMIT})
+    too_long = over_length({"return_id": ID_LIMIT, "issued_id": ID_LIMIT, "book_quality": QUALITY_LIMIT})
     rejection = (
         F.when(F.col("return_id").isNull(), "rejected:null_key")
         .when(too_long, "rejected:too_long")
@@ -133,6 +117,14 @@ def set_status(books: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def last_status(outcomes: DataFrame) -> DataFrame:
+    """Per ISBN lent or returned by the calls: ``new_status`` after the last such call."""
+    effective = outcomes.where(F.col("outcome").isin("issued", "returned") & F.col("isbn").isNotNull())
+    return effective.groupBy("isbn").agg(F.max_by("kind", "seq").alias("_last")).select(
+        "isbn", F.when(F.col("_last") == "issue", "no").otherwise("yes").alias("new_status")
+    )
+
+
 def outcome_message(outcome: str = "outcome", isbn: str = "isbn", title: str | None = None) -> Column:
     """The desk's reply to a call; null when the value it names is null."""
     msg = (
@@ -242,26 +234,12 @@ def plan_circulation_batch(issue_requests: DataFrame, return_requests: DataFrame
 
 
 def plan_circulation_part(issue_requests: DataFrame, return_requests: DataFrame, loans: DataFrame,
-                          returns: DataFrame, books: DataFrame, members: DataFrame, employees: DataFrame,
-                          earlier: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Apply one part of a call log whose earlier parts left the state in ``earlier``.
-
-    ``loans``, ``returns`` and ``books`` are the tables as before the whole log.
-    ``earlier`` holds ``issue_ids``, ``return_ids`` (ids of calls already
-    processed), ``availability`` (isbn, available) and ``status``
-    (isbn, new_status) for ISBNs touched so far; None for the first part.
-    Returns the part's ``outcomes``, ``new_loans``, ``new_returns``, and the
-    updated ``availability``, ``status``, ``issue_ids`` and ``return_ids``.
-    """
-    earlier = earlier or {}
-    issues = check_issue_requests(issue_requests, loans, members, employees, earlier.get("issue_ids"))
-    rets = check_return_requests(return_requests, returns, loans, earlier.get("return_ids"))
+                          returns: DataFrame, books: DataFrame, members: DataFrame, employees: DataFrame) -> dict[str, DataFrame]:
+    """What both logs change: ``outcomes``, ``new_loans``, ``new_returns`` and ``status`` (isbn, new_status)."""
+    issues = check_issue_requests(issue_requests, loans, members, employees)
+    rets = check_return_requests(return_requests, returns, loans)
     isbns = issues.select(F.col("issued_book_isbn").alias("isbn")).unionByName(rets.select(F.col("_loan_isbn").alias("isbn")))
     start = isbn_availability(_mentioned(books, "isbn", isbns, "isbn"))
-    if "availability" in earlier:
-        start = start.join(earlier["availability"].withColumnRenamed("available", "_now"), "isbn", "left").select(
-            "isbn", F.coalesce("_now", "available").alias("available")
-        )
     catalogued = start.select("isbn")
     valid_issue_events = issues.where(F.col("rejection").isNull() & F.col("issued_book_isbn").isNotNull()).select(
         "seq", F.col("issued_book_isbn").alias("isbn"), F.lit("issue").alias("kind")
@@ -269,8 +247,7 @@ def plan_circulation_part(issue_requests: DataFrame, return_requests: DataFrame,
     valid_return_events = rets.where(F.col("rejection").isNull() & F.col("_loan_isbn").isNotNull()).select(
         "seq", F.col("_loan_isbn").alias("isbn"), F.lit("return").alias("kind")
     ).join(catalogued, "isbn", "left_semi")
-    all_events = valid_issue_events.unionByName(valid_return_events)
-    events = previous_in_order(all_events, "isbn", "seq", "kind", "prev_kind")
+    events = previous_in_order(valid_issue_events.unionByName(valid_return_events), "isbn", "seq", "kind", "prev_kind")
     issue_state = events.where(F.col("kind") == "issue").select("seq", "prev_kind")
     decided = issues.join(issue_state, "seq", "left").join(
         start.withColumnRenamed("isbn", "issued_book_isbn"), "issued_book_isbn", "left"
@@ -294,30 +271,13 @@ def plan_circulation_part(issue_requests: DataFrame, return_requests: DataFrame,
         F.lit(None).cast("string").alias("issued_emp_id"), "return_id", "book_quality",
     )
     outcomes = issue_out.unionByName(return_out).withColumn("message", outcome_message()).persist()
-    effective = outcomes.where(
-        ((F.col("kind") == "issue") & (F.col("outcome") == "issued"))
-        | ((F.col("kind") == "return") & (F.col("outcome") == "returned") & F.col("isbn").isNotNull())
-    )
-    status = effective.groupBy("isbn").agg(F.max_by("kind", "seq").alias("_last")).select(
-        "isbn", F.when(F.col("_last") == "issue", "no").otherwise("yes").alias("new_status")
-    )
-    now = all_events.groupBy("isbn").agg(F.max_by("kind", "seq").alias("_last")).select(
-        "isbn", (F.col("_last") == "return").alias("available")
-    )
-    if "availability" in earlier:
-        now = earlier["availability"].join(now.select("isbn"), "isbn", "left_anti").unionByName(now)
-    if "status" in earlier:
-        status = earlier["status"].join(status.select("isbn"), "isbn", "left_anti").unionByName(status)
     issued = outcomes.where((F.col("kind") == "issue") & (F.col("outcome") == "issued"))
     returned = outcomes.where((F.col("kind") == "return") & (F.col("outcome") == "returned"))
     return {
         "outcomes": outcomes,
         "new_loans": new_loans(issued),
         "new_returns": new_returns(returned),
-        "availability": now,
-        "status": status,
-        "issue_ids": issue_requests.where(F.col("issued_id").isNotNull()).select("issued_id").distinct(),
-        "return_ids": return_requests.where(F.col("return_id").isNotNull()).select("return_id").distinct(),
+        "status": last_status(outcomes),
     }
 
 

@@ -66,25 +66,33 @@ def test_calls_in_any_order_give_the_batch_results(spark, scratch):
         late = RS.late_requests_stream(spark, data, f"{scratch}/l", max_files_per_trigger=1)
     batch = run_circulation_batch(spark, src)
     assert rows_of_spark(outcomes) == rows_of_spark(batch["outcomes"].select(outcomes.columns))
-    runner = CS.CirculationStream(spark, data, f"{scratch}/c")
-    assert rows_of_spark(runner.books()) == rows_of_spark(batch["books"])
+    stream = CS.CirculationStream(spark, data, f"{scratch}/c")
+    assert rows_of_spark(stream.books()) == rows_of_spark(batch["books"])
     want = rows_of_duck(duck(src), RS.LATE_REQUESTS_STREAM_SQL)
     assert rows_of_spark(late) == want and want
 
 
-def test_a_late_call_replaces_only_the_parts_after_it(spark, scratch):
+def test_a_late_call_is_answered_from_state(spark, scratch):
+    """After a restart, one late call changes what it must and brings no earlier call back."""
     src, data = data_dir("sf0.001"), f"{scratch}/data"
     copy_tables(spark, src, data, leave_out=LOGS)
     calls = {name: read_table(spark, src, name) for name in LOGS}
-    cuts = sorted(r.seq for rows in calls.values() for r in rows.select("seq").collect())
-    third, late = cuts[len(cuts) // 3], cuts[len(cuts) // 2]
-    seq = F.col("seq")
-    for piece in (seq < third, (seq >= third) & (seq != late), seq == late):
+    batch = run_circulation_batch(spark, src)
+    twice = batch["outcomes"].where("outcome in ('issued', 'unavailable') and kind = 'issue'").groupBy("isbn").agg(
+        F.min("seq").alias("seq"), F.count("*").alias("n"), F.min_by("outcome", "seq").alias("first"))
+    late = twice.where("n > 1 and first = 'issued'").orderBy("seq").first().seq  # without it, the next caller gets the book
+    for piece in (F.col("seq") != late, F.col("seq") == late):
         for name, rows in calls.items():
             rows.where(piece).coalesce(1).write.mode("append").parquet(f"{data}/{name}.parquet")
         got = CS.circulation_stream(spark, data, f"{scratch}/c")
-    assert [p.part for p in CS.CirculationStream(spark, data, f"{scratch}/c")._parts()] == [0, 2]
+    stream = CS.CirculationStream(spark, data, f"{scratch}/c")
+    sent = stream.log.read("calls").where(F.col("batch") > 0)
+    assert {r.outcome for r in sent.where(F.col("seq") != late).collect()} == {"unavailable"} and sent.count() <= 4
     assert rows_of_spark(got) == rows_of_spark(circulation_batch_job(spark, src))
+    loans = batch["issued_status"].join(read_table(spark, src, "issued_status"), "issued_id", "left_anti")
+    assert rows_of_spark(stream.loans()) == rows_of_spark(loans.select(stream.loans().columns))
+    returns = batch["return_status"].join(read_table(spark, src, "return_status"), "return_id", "left_anti")
+    assert rows_of_spark(stream.returns()) == rows_of_spark(returns.select(stream.returns().columns))
 
 
 def test_circulation_stream_job_reads_tables(spark):
