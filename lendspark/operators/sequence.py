@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,10 +29,7 @@ def previous_in_order(df: DataFrame, key: str, order: str, value: str, out: str
     ``order`` must be unique per key and ``value`` non-null; ``out`` is null
     for the first row of a key.
     """
-    lo, width = _buckets(df, order, rows_per_bucket)
-    if lo is None:
-        return df.withColumn(out, F.lit(None).cast(df.schema[value].dataType))
-    b = df.withColumn("_bucket", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)))
+    b = _in_ranges(df, order, rows_per_bucket)
     inside = b.withColumn("_prev_in", F.lag(value).over(Window.partitionBy(key, "_bucket").orderBy(order)))
     last = b.groupBy(key, "_bucket").agg(F.max_by(value, order).alias("_last"))
     carried = last.withColumn(
@@ -44,13 +42,19 @@ def previous_in_order(df: DataFrame, key: str, order: str, value: str, out: str
     )
 
 
-def _buckets(df: DataFrame, order: str, rows_per_bucket: int):
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    if stats.n == 0:
-        return None, None
-    buckets = max(1, math.ceil(stats.n / rows_per_bucket))
-    width = max(1, math.ceil((stats.hi - stats.lo + 1) / buckets))
-    return stats.lo, width
+def _in_ranges(df: DataFrame, order: str, rows_per_bucket: int) -> DataFrame:
+    """Add ``_bucket``: which range of ``order`` a row is in.
+
+    Ranges end at quantiles, so each holds about ``rows_per_bucket`` rows however
+    uneven the values are; a few wrong clocks cannot push the others into one range.
+    """
+    ranges = math.ceil(df.count() / rows_per_bucket)
+    shares = [i / ranges for i in range(1, ranges)]
+    limits = sorted(set(df.approxQuantile(order, shares, 0.25 / ranges))) if shares else []
+    if not limits:
+        return df.withColumn("_bucket", F.lit(0))
+    splits = [-math.inf, *limits, math.inf]
+    return Bucketizer(splits=splits, inputCol=order, outputCol="_bucket", handleInvalid="keep").transform(df)
 
 
 def fill_forward(df: DataFrame, key: str, order: str, value: str, out: str,
@@ -61,10 +65,7 @@ def fill_forward(df: DataFrame, key: str, order: str, value: str, out: str,
     :func:`previous_in_order`: a within-bucket scan, then the last non-null
     value of earlier buckets carried in from a small per-bucket table.
     """
-    lo, width = _buckets(df, order, rows_per_bucket)
-    if lo is None:
-        return df.withColumn(out, F.col(value))
-    b = df.withColumn("_bucket", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)))
+    b = _in_ranges(df, order, rows_per_bucket)
     w_in = Window.partitionBy(key, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     inside = b.withColumn("_in", F.last(value, ignorenulls=True).over(w_in))
     last = b.where(F.col(value).isNotNull()).groupBy(key, "_bucket").agg(F.max_by(value, order).alias("_last"))
@@ -86,10 +87,7 @@ def prior_max(df: DataFrame, order: str, value: str, out: str, rows_per_bucket:
     maximum, and the maxima of earlier ranges come from a table with one row
     per range, so no task holds more than one range.
     """
-    lo, width = _buckets(df, order, rows_per_bucket)
-    if lo is None:
-        return df.withColumn(out, F.col(value))
-    b = df.withColumn("_bucket", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)))
+    b = _in_ranges(df, order, rows_per_bucket)
     w_in = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     inside = b.withColumn("_in", F.max(value).over(w_in))
     per = b.groupBy("_bucket").agg(F.max(value).alias("_m"))
