@@ -8,7 +8,8 @@ matrix product rather than by pairing every two books of every member:
    qualifying pair, so the others are dropped and the rest get dense indexes.
 2. Members are hashed into blocks of bounded size and books cut into index
    blocks of ``BOOK_BLOCK``.  Each (member block, book block I, book block J)
-   group holds the borrowing entries of its members in I and J.
+   group holds the borrowing entries of its members in I and J.  An entry only
+   goes to blocks in which its member has books.
 3. A pandas function counts co-occurrences of the group into one
    ``BOOK_BLOCK x BOOK_BLOCK`` array with numpy and emits its non-zero cells;
    a member with many books costs at most one array update per book pair of
@@ -102,15 +103,14 @@ def co_borrowed_pairs(loans: DataFrame, min_members: int = 20) -> DataFrame:
     entries = storage.stage(borrowed.join(index, "isbn").select("member_id", "idx"), "entries")
     n_members = entries.select("member_id").distinct().count()
     member_blocks = max(1, math.ceil(n_members / MEMBERS_PER_BLOCK))
-    book_blocks = math.ceil(n_books / BOOK_BLOCK)
     e = entries.withColumn("mblock", F.pmod(F.xxhash64("member_id"), F.lit(member_blocks)).cast("int")).withColumn(
         "ib", (F.col("idx") / BOOK_BLOCK).cast("int")
     )
+    e = e.join(e.groupBy("member_id").agg(F.collect_set("ib").alias("blocks")), "member_id")
     as_left = e.select("member_id", "idx", "mblock", F.col("ib").alias("I"),
-                       F.explode(F.sequence(F.col("ib"), F.lit(book_blocks - 1))).alias("J"), F.lit(0).alias("side"))
-    as_right = e.where(F.col("ib") > 0).select("member_id", "idx", "mblock",
-                                               F.explode(F.sequence(F.lit(0), F.col("ib") - 1)).alias("I"),
-                                               F.col("ib").alias("J"), F.lit(1).alias("side"))
+                       F.explode(F.filter("blocks", lambda b: b >= F.col("ib"))).alias("J"), F.lit(0).alias("side"))
+    as_right = e.select("member_id", "idx", "mblock", F.explode(F.filter("blocks", lambda b: b < F.col("ib"))).alias("I"),
+                        F.col("ib").alias("J"), F.lit(1).alias("side"))
     grouped = as_left.unionByName(as_right).groupBy("mblock", "I", "J")
     partial = grouped.applyInPandas(functools.partial(_count_block, BOOK_BLOCK, PAIR_CHUNK), COUNT_SCHEMA)
     counts = partial.groupBy("a", "b").agg(F.sum("n").alias("common_members")).where(F.col("common_members") >= min_members)
