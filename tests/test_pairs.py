@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 from lendspark.plans import pairs as P
@@ -38,3 +39,12 @@ def test_small_blocks_and_a_heavy_member(spark, monkeypatch):
     want = [(a, b, len(members[a] & members[b])) for i, a in enumerate(books) for b in books[i + 1:]
             if len(members[a] & members[b]) >= 3 and len(members[a]) >= 3 and len(members[b]) >= 3]
     assert got == rows_of(want)
+
+
+def test_a_group_only_gives_qualifying_pairs_however_it_is_cut():
+    members = [[0, 1, 3, 5], [0, 1, 5], [1, 3, 5], [0, 3], [0, 1, 3]]
+    table = pa.table({"books": pa.array(members, pa.list_(pa.int32()))})
+    want = {(a, b): n for b in (1, 3, 5) for a in range(b) if (n := sum(a in m and b in m for m in members)) >= 3}
+    for chunk in (1, 2, 100):
+        got = P._count_group(1, 2, 3, chunk, table).to_pylist()
+        assert {(r["a"], r["b"]): r["common_members"] for r in got} == want and len(got) == len(want)
