@@ -107,145 +107,148 @@ def late_return_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- recommendations
 
 
-def _histories(loans: DataFrame, members: DataFrame) -> DataFrame:
-    known = members.select(F.col("member_id").alias("issued_member_id")).distinct()
-    return (
-        L.distinct_loans(loans).where(F.col("issued_book_isbn").isNotNull())
-        .join(known, "issued_member_id", "left_semi")
-        .select(F.col("issued_member_id").alias("member_id"), F.col("issued_book_isbn").alias("isbn"))
-        .distinct()
-    )
-
-
 # Weight (in books) of the overall category mix when estimating a member's taste.
 TASTE_PRIOR = 5.0
 NO_CATEGORY = "\u0000"
+# Stands for the list of the best books of all categories.
+ANY_CATEGORY = "\u0001"
+# Members whose candidates one task compares; each has about a hundred.
+MEMBERS_PER_TASK = 20_000
+
+
+def borrowed_books(loans: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per member and ISBN they borrowed, with ``loans``, their number of loans of it.
+
+    ``known`` tells members with a record, ``n_books`` is the member's number of
+    ISBNs, and ``latest`` marks the ISBN of their last loan if they had not
+    borrowed it before.  Loans go to their member's task once; all else is
+    counted there.
+    """
+    member = F.col("issued_member_id").alias("member_id")
+    lent = loans.where(F.col("issued_book_isbn").isNotNull()).select(
+        member, F.col("issued_book_isbn").alias("isbn"), "issued_id", "issued_date").repartition("member_id")
+    once = lent.dropDuplicates(["member_id", "isbn", "issued_id"])
+    books = once.groupBy("member_id", "isbn").agg(F.count(F.lit(1)).alias("loans"), F.max(F.struct("issued_date", "issued_id")).alias("_last"))
+    known = members.select("member_id").distinct().withColumn("known", F.lit(True))
+    own = Window.partitionBy("member_id")
+    marked = books.join(known, "member_id", "left").select(
+        "member_id", "isbn", "loans", F.coalesce("known", F.lit(False)).alias("known"), F.count(F.lit(1)).over(own).alias("n_books"),
+        ((F.col("_last") == F.max("_last").over(own)) & (F.col("loans") == 1)).alias("latest"))
+    return storage.stage(marked, "borrowed_books")
 
 
-def recommend(history: DataFrame, loans: DataFrame, books: DataFrame, members_to_serve: DataFrame, k: int = 10) -> DataFrame:
-    """Top-``k`` unseen catalogue books per member.
+def passed_over(seen: str, k: int):
+    """Those of the different ranks ``seen`` that come before the ``k``-th unseen one, counting from 1."""
+    return F.filter(F.sort_array(seen), lambda rank, i: rank - i - 1 < k)
+
+
+def first_unseen(passed, k: int):
+    """The ``k`` lowest unseen ranks, from what :func:`passed_over` gives."""
+    return F.array_except(F.sequence(F.lit(1).cast("bigint"), F.size(passed) + F.lit(k).cast("bigint")), passed)
+
+
+def recommend(history: DataFrame, lent: DataFrame, books: DataFrame, k: int = 10) -> DataFrame:
+    """Top-``k`` unseen catalogue books per member of ``history`` (member_id, isbn); ``lent`` has the ``loans`` per isbn.
 
     score(member, book) = P(category | member) * P(book | category), where the
     member's category mix is smoothed toward the overall mix with a prior of
     ``TASTE_PRIOR`` books, and P(book | category) is the book's share of its
     category's loans.  Within a category the score follows the book's loans,
     so the candidates are exact without scoring every book for every member:
-    for each category the member read, the best ``k + seen-in-category`` books
-    of that category; for the others, the best ``k`` of each category (a
-    catalogue-wide list of at most ``k`` per category).  Candidates are found by
-    joining on (category, rank), never by pairing members with whole categories.
+    for each category the member read, its best ``k`` books that they have not
+    read; for the others, the best ``k`` of each category (a catalogue-wide list
+    of at most ``k`` per category).  A member's candidates are ranks, made,
+    looked up and compared in the task that holds the member.
     """
     catalogue = L.isbn_category(books).withColumn("category", F.coalesce("category", F.lit(NO_CATEGORY)))
-    lent = L.distinct_loans(loans).where(F.col("issued_book_isbn").isNotNull()).groupBy(
-        F.col("issued_book_isbn").alias("isbn")).agg(F.count(F.lit(1)).alias("loans"))
     pop = catalogue.join(lent, "isbn", "left").withColumn("loans", F.coalesce("loans", F.lit(0)))
     cat_total = pop.groupBy("category").agg(F.sum("loans").alias("cat_loans"), F.count(F.lit(1)).alias("cat_books"))
     total = F.sum("cat_loans").over(Window.partitionBy())
     cat_total = cat_total.withColumn("p_cat_all", F.when(total > 0, F.col("cat_loans") / total).otherwise(F.lit(0.0)))
-    pop = pop.join(cat_total, "category").withColumn(
-        "p_book", F.when(F.col("cat_loans") > 0, F.col("loans") / F.col("cat_loans")).otherwise(F.lit(0.0))
-    )
-    # The ranked catalogue and the members' category counts feed several
-    # branches of the plan; each is written once to the work folder.
     ranked = storage.stage(position_in_group(pop, ["category"], [F.desc("loans"), F.asc("isbn")], "rank"), "ranked_books")
-    pop = ranked.drop("rank")
-    served = history.join(members_to_serve, "member_id", "left_semi")
-    seen = served.join(catalogue, "isbn", "inner")
-    taste = storage.stage(seen.groupBy("member_id", "category").agg(F.count(F.lit(1)).alias("n_c")), "taste")
-    n_seen = taste.groupBy("member_id").agg(F.sum("n_c").alias("n_seen"))
-    read_cands = (
-        taste.select("member_id", "category", F.explode(F.sequence(F.lit(1), F.col("n_c") + k)).alias("rank"))
-        .join(ranked.select("category", "rank", "isbn"), ["category", "rank"])
-        .select("member_id", "isbn")
-    )
-    best = ranked.where(F.col("rank") <= k).select("isbn", "category")
-    best_ranked = best.join(pop.select("isbn", "loans"), "isbn").withColumn(
-        "g_rank", F.row_number().over(Window.orderBy(F.desc("loans"), F.asc("isbn")))
+    ranked = ranked.join(F.broadcast(cat_total), "category").withColumn(
+        "p_book", F.when(F.col("cat_loans") > 0, F.col("loans") / F.col("cat_loans")).otherwise(F.lit(0.0))
     )
-    best_in_read = taste.join(best.groupBy("category").agg(F.count(F.lit(1)).alias("n_best")), "category").groupBy(
-        "member_id").agg(F.sum("n_best").alias("n_best_read"))
-    other_cands = (
-        served.select("member_id").distinct().join(best_in_read, "member_id", "left")
-        .select("member_id", F.explode(F.sequence(F.lit(1), F.coalesce("n_best_read", F.lit(0)) + k)).alias("g_rank"))
-        .join(best_ranked.select("g_rank", "isbn"), "g_rank")
-        .select("member_id", "isbn")
+    placed = history.join(ranked.select("isbn", "category", "rank", F.least("cat_books", F.lit(k)).alias("n_best")), "isbn", "left")
+    taste = placed.repartition("member_id").groupBy("member_id", "category").agg(
+        F.count("category").alias("n_c"), F.max("n_best").alias("n_best"), F.collect_list("rank").alias("seen"))
+    read = F.when(F.col("category").isNotNull(), F.struct("category", "n_c", passed_over("seen", k).alias("passed")))
+    wanted = storage.stage(taste.groupBy("member_id").agg(
+        F.collect_list(read).alias("read"), F.sum("n_c").alias("n_seen"), F.coalesce(F.sum("n_best"), F.lit(0)).alias("n_best_read")), "read_ranks")
+    # Only the top of each category is ever looked up: as far as some member has read it but for k books.
+    depth = wanted.select(F.explode("read").alias("r")).groupBy("r.category").agg((F.max(F.size("r.passed")) + k).alias("depth"))
+    shown = ["isbn", "loans", "p_book", "p_cat_all", F.col("category").alias("of_category")]
+    tops = ranked.join(F.broadcast(depth), "category").where(F.col("rank") <= F.col("depth")).select("category", "rank", *shown)
+    best = ranked.where(F.col("rank") <= k).withColumn("g_rank", F.row_number().over(Window.orderBy(F.desc("loans"), F.asc("isbn"))).cast("bigint"))
+    tops = tops.unionByName(best.select(F.lit(ANY_CATEGORY).alias("category"), F.col("g_rank").alias("rank"), *shown))
+    others = F.struct(F.lit(ANY_CATEGORY).alias("category"), F.lit(0).cast("bigint").alias("n_c"),
+                      F.sequence(F.lit(1).cast("bigint"), F.col("n_best_read") + k).alias("ranks"))
+    unread = F.transform("read", lambda r: F.struct(r.category.alias("category"), r.n_c.alias("n_c"), first_unseen(r.passed, k).alias("ranks")))
+    cands = (
+        wanted.repartition(wanted.count() // MEMBERS_PER_TASK + 1, "member_id")
+        .select("member_id", "n_seen", F.col("read.category").alias("categories"), F.explode(F.concat(unread, F.array(others))).alias("r"))
+        .select("member_id", "n_seen", "categories", "r.category", "r.n_c", F.explode("r.ranks").alias("rank"))
+        .join(F.broadcast(tops), ["category", "rank"])
+        .where((F.col("category") != ANY_CATEGORY) | ~F.array_contains("categories", F.col("of_category")))
     )
-    cands = read_cands.unionByName(other_cands).distinct().join(served, ["member_id", "isbn"], "left_anti")
-    scored = (
-        cands.join(pop.select("isbn", "category", "p_book", "p_cat_all", "loans"), "isbn")
-        .join(taste, ["member_id", "category"], "left")
-        .join(n_seen, "member_id", "left")
-        .withColumn(
-            "score",
-            (F.coalesce("n_c", F.lit(0)) + F.lit(TASTE_PRIOR) * F.col("p_cat_all"))
-            / (F.coalesce("n_seen", F.lit(0)) + F.lit(TASTE_PRIOR)) * F.col("p_book"),
-        )
+    scored = cands.select(
+        "member_id", "isbn", "loans",
+        ((F.col("n_c") + F.lit(TASTE_PRIOR) * F.col("p_cat_all")) / (F.col("n_seen") + F.lit(TASTE_PRIOR)) * F.col("p_book")).alias("score"),
     )
-    top = top_k_per_group(scored, ["member_id"], [F.desc("score"), F.desc("loans"), F.asc("isbn")], "isbn", k)
+    # A member has few candidates, all in one task already.
+    top = top_k_per_group(scored, ["member_id"], [F.desc("score"), F.desc("loans"), F.asc("isbn")], "isbn", k, buckets=1)
     return top.select("member_id", F.col("rank").cast("int"), "isbn", "score")
 
 
-def popularity_baseline(history: DataFrame, loans: DataFrame, members_to_serve: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most-borrowed ISBNs each member has not borrowed."""
-    lent = L.distinct_loans(loans).where(F.col("issued_book_isbn").isNotNull()).groupBy(
-        F.col("issued_book_isbn").alias("isbn")).agg(F.count(F.lit(1)).alias("loans"))
-    ranked = global_position(lent, [F.desc("loans"), F.asc("isbn")], "rank")
-    served = history.join(members_to_serve, "member_id", "left_semi")
-    n_seen = served.groupBy("member_id").agg(F.count(F.lit(1)).alias("n_seen"))
-    cands = (
-        n_seen.select("member_id", F.explode(F.sequence(F.lit(1), F.col("n_seen") + k)).alias("rank"))
-        .join(ranked.select("rank", "isbn", "loans"), "rank")
-        .join(served, ["member_id", "isbn"], "left_anti")
-    )
-    top = top_k_per_group(cands.drop("rank"), ["member_id"], [F.desc("loans"), F.asc("isbn")], "isbn", k)
-    return top.select("member_id", "rank", "isbn")
-
-
-def recommendation_quality(loans: DataFrame, books: DataFrame, members: DataFrame, k: int = 10) -> DataFrame:
-    """Hit rates of the recommender and of the popularity baseline on held-out latest loans."""
-    hist = _histories(loans, members)
-    eligible = hist.groupBy("member_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 3).select("member_id")
-    dl = L.distinct_loans(loans).where(F.col("issued_book_isbn").isNotNull()).withColumnRenamed("issued_member_id", "member_id")
-    dl = dl.join(eligible, "member_id", "left_semi")
-    latest = dl.groupBy("member_id").agg(
-        F.max_by(F.struct("issued_id", "issued_book_isbn"), F.struct("issued_date", "issued_id")).alias("_l")
-    )
-    last = latest.select("member_id", F.col("_l.issued_id").alias("issued_id"), F.col("_l.issued_book_isbn").alias("held"))
-    earlier = dl.join(last.select("issued_id"), "issued_id", "left_anti")
-    repeat = earlier.join(last, (earlier.member_id == last.member_id) & (earlier.issued_book_isbn == last.held), "left_semi") \
-        .select("member_id").distinct()
-    held = storage.stage(last.join(repeat, "member_id", "left_anti"), "held_out")
-    train_loans = storage.stage(L.distinct_loans(loans).join(held.select("issued_id"), "issued_id", "left_anti"), "train_loans")
-    train_hist = _histories(train_loans, members)
-    targets = held.select("member_id")
-    recs = recommend(train_hist, train_loans, books, targets, k)
-    base = popularity_baseline(train_hist, train_loans, targets, k)
+def popularity_baseline(history: DataFrame, lent: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most-borrowed ISBNs each member of ``history`` has not borrowed."""
+    ranked = storage.stage(global_position(lent, [F.desc("loans"), F.asc("isbn")], "rank").select("isbn", "rank"), "ranked_isbns")
+    seen = history.join(ranked, "isbn", "left").groupBy("member_id").agg(F.collect_list("rank").alias("seen"))
+    read = storage.stage(seen.select("member_id", passed_over("seen", k).alias("passed")), "read_ranks")
+    depth = (read.agg(F.max(F.size("passed"))).first()[0] or 0) + k
+    cands = read.select("member_id", F.posexplode(first_unseen(F.col("passed"), k)).alias("pos", "rank")).join(F.broadcast(ranked.where(F.col("rank") <= depth)), "rank")
+    return cands.select("member_id", (F.col("pos") + 1).alias("rank"), "isbn")
 
+
+def recommendation_quality(loans: DataFrame, books: DataFrame, members: DataFrame, k: int = 10, borrowed: DataFrame | None = None) -> DataFrame:
+    """Hit rates of the recommender and of the popularity baseline on held-out latest loans.
+
+    ``borrowed`` is :func:`borrowed_books` of the loans, if it is there already.
+    """
+    borrowed = borrowed_books(loans, members) if borrowed is None else borrowed
+    held_out = F.col("known") & (F.col("n_books") >= 3) & F.col("latest")
+    held = borrowed.where(held_out).select("member_id", F.col("isbn").alias("held"))
+    lent = borrowed.where(~held_out).groupBy("isbn").agg(F.sum("loans").alias("loans"))
+    rest = borrowed.where(F.col("known") & (F.col("n_books") >= 3) & ~F.col("latest")).join(held, "member_id", "left_semi").select("member_id", "isbn")
     n_held = held.count()
 
     def hit_rate(r):
         hits = held.join(r.select("member_id", F.col("isbn").alias("held")), ["member_id", "held"], "left_semi").count()
         return hits / max(n_held, 1)
 
-    spark = loans.sparkSession
-    return spark.createDataFrame(
+    recs, base = recommend(rest, lent, books, k), popularity_baseline(rest, lent, k)
+    return loans.sparkSession.createDataFrame(
         [("hit_rate", float(hit_rate(recs))), ("popularity_hit_rate", float(hit_rate(base))), ("held_out", float(n_held))],
         "metric string, value double",
     )
 
 
-def book_recommendations(loans: DataFrame, books: DataFrame, members: DataFrame, k: int = 10) -> DataFrame:
-    """``k`` recommendations for every member with at least three distinct books borrowed."""
-    hist = _histories(loans, members)
-    active = hist.groupBy("member_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 3).select("member_id")
-    return recommend(hist, loans, books, active, k)
+def book_recommendations(loans: DataFrame, books: DataFrame, members: DataFrame, k: int = 10, borrowed: DataFrame | None = None) -> DataFrame:
+    """``k`` recommendations for every member with at least three distinct books borrowed.
+
+    ``borrowed`` is :func:`borrowed_books` of the loans, if it is there already.
+    """
+    borrowed = borrowed_books(loans, members) if borrowed is None else borrowed
+    active = borrowed.where(F.col("known") & (F.col("n_books") >= 3)).select("member_id", "isbn")
+    return recommend(active, borrowed.groupBy("isbn").agg(F.sum("loans").alias("loans")), books, k)
 
 
 def book_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lib = Library(spark, data_dir)
+    borrowed = borrowed_books(lib.loans, lib.members)
     out = {
-        "recommendations": book_recommendations(lib.loans, lib.books, lib.members),
-        "quality": recommendation_quality(lib.loans, lib.books, lib.members),
+        "recommendations": book_recommendations(lib.loans, lib.books, lib.members, borrowed=borrowed),
+        "quality": recommendation_quality(lib.loans, lib.books, lib.members, borrowed=borrowed),
     }
     return storage.commit(spark, storage.new_run_dir(spark, "book_recommendations"), out)["recommendations"]
 

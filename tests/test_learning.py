@@ -79,3 +79,11 @@ def test_a_loans_own_return_does_not_change_its_features(spark):
     on_time, late = features(0.0), features(1.0)
     assert on_time["a"] == late["a"]
     assert on_time["e"].member_rate < late["e"].member_rate
+
+
+def test_only_the_first_unseen_ranks_are_candidates(spark):
+    seen = [[], [1, 2, 3], [2, 900, 4], [5, 1, 3, 2, 4, 7]]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(seen)], "i int, seen array<bigint>")
+    for k in (1, 3):
+        got = {r.i: r.ranks for r in df.select("i", LR.first_unseen(LR.passed_over("seen", k), k).alias("ranks")).collect()}
+        assert got == {i: [r for r in range(1, 20) if r not in s][:k] for i, s in enumerate(seen)}
