@@ -236,10 +236,11 @@ def plan_circulation_batch(issue_requests: DataFrame, return_requests: DataFrame
 def plan_circulation_part(issue_requests: DataFrame, return_requests: DataFrame, loans: DataFrame,
                           returns: DataFrame, books: DataFrame, members: DataFrame, employees: DataFrame) -> dict[str, DataFrame]:
     """What both logs change: ``outcomes``, ``new_loans``, ``new_returns`` and ``status`` (isbn, new_status)."""
-    issues = check_issue_requests(issue_requests, loans, members, employees)
-    rets = check_return_requests(return_requests, returns, loans)
+    # Several steps below read the checked calls, which are looked up in whole tables once.
+    issues = storage.stage(check_issue_requests(issue_requests, loans, members, employees), "checked_issues")
+    rets = storage.stage(check_return_requests(return_requests, returns, loans), "checked_returns")
     isbns = issues.select(F.col("issued_book_isbn").alias("isbn")).unionByName(rets.select(F.col("_loan_isbn").alias("isbn")))
-    start = isbn_availability(_mentioned(books, "isbn", isbns, "isbn"))
+    start = storage.stage(isbn_availability(_mentioned(books, "isbn", isbns, "isbn")), "availability")
     catalogued = start.select("isbn")
     valid_issue_events = issues.where(F.col("rejection").isNull() & F.col("issued_book_isbn").isNotNull()).select(
         "seq", F.col("issued_book_isbn").alias("isbn"), F.lit("issue").alias("kind")
@@ -247,7 +248,8 @@ def plan_circulation_part(issue_requests: DataFrame, return_requests: DataFrame,
     valid_return_events = rets.where(F.col("rejection").isNull() & F.col("_loan_isbn").isNotNull()).select(
         "seq", F.col("_loan_isbn").alias("isbn"), F.lit("return").alias("kind")
     ).join(catalogued, "isbn", "left_semi")
-    events = previous_in_order(valid_issue_events.unionByName(valid_return_events), "isbn", "seq", "kind", "prev_kind")
+    valid = storage.stage(valid_issue_events.unionByName(valid_return_events), "valid_calls")
+    events = previous_in_order(valid, "isbn", "seq", "kind", "prev_kind")
     issue_state = events.where(F.col("kind") == "issue").select("seq", "prev_kind")
     decided = issues.join(issue_state, "seq", "left").join(
         start.withColumnRenamed("isbn", "issued_book_isbn"), "issued_book_isbn", "left"
@@ -270,7 +272,7 @@ def plan_circulation_part(issue_requests: DataFrame, return_requests: DataFrame,
         F.lit(None).cast("string").alias("issued_book_name"), F.lit(None).cast("string").alias("issued_book_isbn"),
         F.lit(None).cast("string").alias("issued_emp_id"), "return_id", "book_quality",
     )
-    outcomes = issue_out.unionByName(return_out).withColumn("message", outcome_message()).persist()
+    outcomes = storage.stage(issue_out.unionByName(return_out).withColumn("message", outcome_message()), "outcomes")
     issued = outcomes.where((F.col("kind") == "issue") & (F.col("outcome") == "issued"))
     returned = outcomes.where((F.col("kind") == "return") & (F.col("outcome") == "returned"))
     return {

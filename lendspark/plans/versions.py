@@ -57,7 +57,6 @@ class CirculationVersions:
         lib = self.lib
         part = C.plan_circulation_part(lib.issue_requests, lib.return_requests, lib.loans, lib.returns, lib.books, lib.members, lib.employees)
         calls = storage.stage(with_day(part["outcomes"]), "dated_calls")
-        part["outcomes"].unpersist()
         done = calls.where(F.col("outcome").isin("issued", "returned"))
         issued, returned = done.where("kind = 'issue'"), done.where("kind = 'return'")
         status = storage.stage(status_changes(done.where("isbn is not null"), lib.books), "status_changes")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendspark.plans import circulation as C
-from lendspark.sources.tables import read_table
+from lendspark.sources.tables import Library, read_table
 from tests.conftest import LIBRARY_TABLES, data_dir
 
 
@@ -176,3 +176,10 @@ def test_batch_is_known_by_content(spark, scratch):
     books.coalesce(1).write.mode("overwrite").parquet(f"{folder}/books.parquet")
     spark.catalog.refreshByPath(folder)
     assert issued() == 0
+
+
+def test_calls_are_looked_up_in_the_tables_once(spark):
+    lib = Library(spark, data_dir("sf0.001"))
+    part = C.plan_circulation_part(lib.issue_requests, lib.return_requests, lib.loans, lib.returns, lib.books, lib.members, lib.employees)
+    files = part["outcomes"].inputFiles()
+    assert files and all("/_staged/" in f for f in files)
