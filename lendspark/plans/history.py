@@ -168,38 +168,42 @@ def member_fine_history(loans: DataFrame, returns: DataFrame, as_of=None, loan_d
     month end is fined for all days since its issue, in every month until it
     comes back.  Each loan gives a start and an end event; their running sums
     per member hold from one event month to the next, so no loan is expanded
-    into months.  Null members form one group.
+    into months and a member's months are made once.  Null members form one group.
     """
     today = dates.report_date(as_of)
     last_month = dates.date_literal((today.replace(day=1) - dt.timedelta(days=1)).replace(day=1))
     rate = F.lit(Decimal(str(rate)))
-    first = returns.where(F.col("issued_id").isNotNull() & F.col("return_date").isNotNull()).groupBy("issued_id").agg(
+    tasks = L.tasks_for(loans)
+    first = L.by_loan(returns.where(F.col("issued_id").isNotNull() & F.col("return_date").isNotNull()), tasks).groupBy("issued_id").agg(
         F.min("return_date").alias("returned"))
-    spans = loans.select("issued_id", "issued_member_id", "issued_date").distinct().join(first, "issued_id", "left")
+    spans = L.by_loan(loans.select("issued_id", "issued_member_id", "issued_date"), tasks).distinct().join(first, "issued_id", "left")
     epoch = lambda day: F.datediff(day, F.lit("1970-01-01").cast("date")).cast("bigint")
     start, end = F.trunc(F.date_add("issued_date", loan_days + 1), "month"), F.trunc("returned", "month")
-    # In both events ``n`` counts loans and ``day`` sums their issue days.
-    event = lambda month, sign: F.struct(month.alias("month"), F.lit(sign).cast("bigint").alias("n"), (sign * epoch("issued_date")).alias("day"))
-    events = spans.where(end.isNull() | (end > start)).select(
-        "issued_member_id", F.inline(F.array(event(start, 1), event(end, -1)))
-    ).where(F.col("month") <= last_month).groupBy("issued_member_id", "month").agg(F.sum("n").alias("n"), F.sum("day").alias("day"))
+    late_days = F.datediff("returned", "issued_date").cast("bigint") - loan_days
+    none = F.lit(0).cast("bigint")
+    # ``n`` counts overdue loans and ``day`` sums their issue days; a loan that comes back in the month it is due in never counts.
+    event = lambda month, n, late, days: F.struct(
+        month.alias("month"), n.cast("bigint").alias("n"), (n * epoch("issued_date")).alias("day"), late.cast("bigint").alias("late"), days.alias("late_days"))
+    begun = event(F.when(end.isNull() | (end > start), start), F.lit(1), F.lit(0), none)
+    ended = event(F.when(late_days > 0, end), F.when(end > start, -1).otherwise(0), F.lit(1), late_days)
+    sums = ["n", "day", "late", "late_days"]
+    events = spans.select("issued_member_id", F.inline(F.array(begun, ended))).where(F.col("month") <= last_month).groupBy(
+        "issued_member_id", "month").agg(*[F.sum(c).alias(c) for c in sums])
     by_month = Window.partitionBy("issued_member_id").orderBy("month")
     state = events.select(
-        "issued_member_id", "month", F.sum("n").over(by_month).alias("n"), F.sum("day").over(by_month).alias("day"),
+        "issued_member_id", F.col("month").alias("since"), F.sum("n").over(by_month).alias("n"), F.sum("day").over(by_month).alias("day"), "late", "late_days",
         F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last_month).alias("until"),
-    ).where(F.col("n") > 0)
-    none = F.lit(0).cast("bigint")
-    overdue = state.select("issued_member_id", F.explode(F.expr("sequence(month, until, interval 1 month)")).alias("month"), "n", "day").select(
-        "issued_member_id", "month", none.alias("late"), none.alias("late_days"), "n", (F.col("n") * epoch(F.last_day("month")) - F.col("day")).alias("age"))
-    days = F.datediff("returned", "issued_date").cast("bigint") - loan_days
-    late = spans.where((days > 0) & (end <= last_month)).select(
-        "issued_member_id", end.alias("month"), F.lit(1).cast("bigint").alias("late"), days.alias("late_days"), none.alias("n"), none.alias("age"))
-    fine = lambda c: (F.sum(c) * rate).cast("decimal(38,2)")
-    return overdue.unionByName(late).groupBy("issued_member_id", "month").agg(
-        F.sum("late").alias("late_returns"), F.sum("late_days").alias("late_days"), fine("late_days").alias("late_fine"),
-        F.sum("n").alias("overdue_loans"), fine("age").alias("overdue_fine"),
-        ((F.sum("late_days") + F.sum("age")) * rate).cast("decimal(38,2)").alias("total_fine"),
-    )
+    ).where((F.col("n") > 0) | (F.col("late") > 0))
+    until = F.when(F.col("n") > 0, F.col("until")).otherwise(F.col("since"))
+    months = state.withColumn("month", F.explode(F.sequence("since", until, F.expr("interval 1 month"))))
+    returned_then = lambda c: F.when(F.col("month") == F.col("since"), F.col(c)).otherwise(none)
+    charged = months.select(
+        "issued_member_id", "month", returned_then("late").alias("late_returns"), returned_then("late_days").alias("late_days"),
+        F.col("n").alias("overdue_loans"), (F.col("n") * epoch(F.last_day("month")) - F.col("day")).alias("age"))
+    fine = lambda days: (days.cast("decimal(20,0)") * rate).cast("decimal(38,2)")
+    return charged.select(
+        "issued_member_id", "month", "late_returns", "late_days", fine(F.col("late_days")).alias("late_fine"),
+        "overdue_loans", fine(F.col("age")).alias("overdue_fine"), fine(F.col("late_days") + F.col("age")).alias("total_fine"))
 
 
 def member_late_rates(loans: DataFrame, returns: DataFrame, loan_days: int = 30) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from lendspark.operators import loans as L
 from lendspark.plans import history as H
 from lendspark.plans import reports, stock
 from lendspark.sources.tables import SCHEMAS, Library
@@ -92,3 +93,14 @@ def test_past_report_days_agree_with_the_trend(spark):
     trend = {r.month_end: r.overdue_loans for r in H.overdue_trend(lib.loans, lib.returns).collect()}
     for day in sorted(trend)[::30]:
         assert reports.overdue_loans(lib.loans.distinct(), lib.returns, day, rewind=True).count() == trend[day]
+
+
+def test_tasks_grow_with_the_loans_and_tables_are_read_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(L, "ROWS_PER_TASK", 10)
+    day = dt.date(2025, 1, 1)
+    spark.createDataFrame([(f"L{i}", f"M{i % 7}", "t", day, "b", None) for i in range(95)], SCHEMAS["issued_status"]).write.parquet(f"{scratch}/loans")
+    spark.createDataFrame([(f"R{i}", f"L{i}", None, day + dt.timedelta(days=i), None) for i in range(60)], SCHEMAS["return_status"]).write.parquet(f"{scratch}/returns")
+    loans, returns = spark.read.parquet(f"{scratch}/loans"), spark.read.parquet(f"{scratch}/returns")
+    fines = H.member_fine_history(loans, returns)
+    assert fines._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 2
+    assert fines.agg({"late_returns": "sum"}).first()[0] == 29
