@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendspark.sources import storage
+
 
 @dataclass(frozen=True)
 class TableRules:
@@ -74,19 +76,20 @@ def too_long_columns(lengths: dict[str, int]) -> Column:
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
-    """Key values held by two or more rows that are not exact copies.
+    """Key values held by two or more rows that are not exact copies."""
+    return repeated_keys(df, key).where("_differs").select(key)
+
 
-    Rows of a key differ exactly when the smallest and the largest whole row
-    of the key differ, so one aggregate with map-side partial results finds
-    them without de-duplicating the table first.
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """Non-null key values of two or more rows, with ``_differs``: whether these are other than exact copies.
+
+    Rows of a key are compared by a 64-bit hash, so only keys and hashes are
+    shuffled, and not whole rows.
     """
-    row = F.struct(*[F.col(c) for c in df.columns])
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key).agg((~F.min(row).eqNullSafe(F.max(row))).alias("_differs"))
-        .where(F.col("_differs"))
-        .select(key)
-    )
+    # A hash skips nulls, so it also takes in where they are.
+    row = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    hashed = df.where(F.col(key).isNotNull()).select(key, row.alias("_row")).repartition(key)
+    return hashed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), (F.min("_row") != F.max("_row")).alias("_differs")).where("_n > 1").drop("_n")
 
 
 def orphans(child: DataFrame, fk: str, parent_keys: DataFrame) -> DataFrame:
@@ -96,11 +99,13 @@ def orphans(child: DataFrame, fk: str, parent_keys: DataFrame) -> DataFrame:
 
 
 def flag_missing_parent(child: DataFrame, fk: str, parent_keys: DataFrame, flag: str) -> DataFrame:
-    """Add boolean ``flag``: the row's non-null ``fk`` matches no parent key."""
-    keys = parent_keys.select(F.col(parent_keys.columns[0]).alias(fk)).distinct().withColumn(flag, F.lit(False))
-    return child.join(keys, fk, "left").withColumn(
-        flag, F.when(F.col(fk).isNull(), F.lit(False)).otherwise(F.coalesce(F.col(flag), F.lit(True)))
-    )
+    """Add boolean ``flag``: the row's non-null ``fk`` matches no parent key.
+
+    The keys without a parent are found first.  They are few as a rule, so that
+    the rows themselves are joined to them where they lie.
+    """
+    missing = storage.stage(orphans(child.select(fk).distinct(), fk, parent_keys), "missing_parents")
+    return child.join(missing.withColumn(flag, F.lit(True)), fk, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
 
 
 def text_limit(column: str) -> int | None:

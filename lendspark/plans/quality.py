@@ -22,9 +22,10 @@ BOOK_ATTRIBUTES = BOOK_COLUMNS[1:]
 
 
 def classify_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Each table's rows with ``_rule`` (first rule broken, or null) and ``_cols``.
+    """Each table's rows with ``_rule`` (first rule broken, or null), ``_cols`` and ``_repeated``.
 
-    ``_cols`` lists the columns breaking that rule.  Foreign keys are checked
+    ``_cols`` lists the columns breaking that rule; ``_repeated`` says that
+    other rows have the same key.  Foreign keys are checked
     against all input keys of the parent table, so orphans do not depend on
     which parent rows pass their own checks.
     """
@@ -32,13 +33,13 @@ def classify_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     for name in I.LOAD_ORDER:
         rules = I.RULES[name]
         df = tables[name]
-        dups = I.duplicate_keys(df, rules.key).withColumn("_dup", F.lit(True))
-        flagged = df.join(dups, rules.key, "left").withColumn("_dup", F.coalesce("_dup", F.lit(False)))
-        orphan_cols = []
+        flagged, orphan_cols = df, []
         for fk, parent in rules.parents.items():
             parent_df = tables[parent].select(I.RULES[parent].key)
             flagged = I.flag_missing_parent(flagged, fk, parent_df, f"_orphan_{fk}")
             orphan_cols.append(F.when(F.col(f"_orphan_{fk}"), F.lit(fk)))
+        repeated = storage.stage(I.repeated_keys(df, rules.key), f"repeated_{name}")
+        flagged = flagged.join(repeated.withColumnRenamed("_differs", "_dup"), rules.key, "left")
         long_cols = I.too_long_columns(rules.lengths)
         orphaned = F.filter(F.array(*orphan_cols), lambda x: x.isNotNull()) if orphan_cols else F.array().cast("array<string>")
         classified = flagged.withColumn("_long", long_cols).withColumn("_orph", orphaned).select(
@@ -51,6 +52,7 @@ def classify_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
             .when(F.size("_long") > 0, F.col("_long"))
             .when(F.col("_dup"), F.array(F.lit(rules.key)))
             .when(F.size("_orph") > 0, F.col("_orph")).alias("_cols"),
+            F.col("_dup").isNotNull().alias("_repeated"),
         )
         out[name] = classified
     return out
@@ -79,14 +81,15 @@ def violation_report(classified: dict[str, DataFrame]) -> DataFrame:
 def clean_tables(classified: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Rows passing the key rules (orphans kept), one copy per repeated row."""
     keep = F.col("_rule").isNull() | (F.col("_rule") == "orphan")
-    return {n: df.where(keep).drop("_rule", "_cols").distinct() for n, df in classified.items()}
+    own = lambda df, rows: df.where(keep & rows).drop("_rule", "_cols", "_repeated")
+    return {n: own(df, ~F.col("_repeated")).unionByName(own(df, F.col("_repeated")).distinct()) for n, df in classified.items()}
 
 
 def quarantine(classified: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Rows removed by the key rules, with the rule and the columns breaking it."""
     drop = F.col("_rule").isin("null_key", "too_long", "duplicate_key")
     return {
-        n: df.where(drop).withColumnsRenamed({"_rule": "rule", "_cols": "columns"})
+        n: df.where(drop).drop("_repeated").withColumnsRenamed({"_rule": "rule", "_cols": "columns"})
         for n, df in classified.items()
     }
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from lendspark.operators import integrity
 from lendspark.plans import quality as Q
+from lendspark.sources.tables import Library
 from tests.conftest import data_dir, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -30,3 +32,9 @@ def test_matches_sql(spark, sf, job, sql):
     want = rows_of_duck(duck(folder), sql)
     assert len(got) == len(want)
     assert got == want
+
+
+def test_repeated_keys_tells_copies_from_other_rows(spark):
+    rows = [("A", "x", None), ("A", None, "x"), ("B", "x", None), ("B", "x", None), ("C", "x", "y"), (None, "x", "y"), (None, "x", "z")]
+    found = integrity.repeated_keys(spark.createDataFrame(rows, "k string, a string, b string"), "k").collect()
+    assert sorted(tuple(r) for r in found) == [("A", True), ("B", False)]
