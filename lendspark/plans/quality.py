@@ -120,25 +120,25 @@ CLEAN_LOAN_RULES = ["too_long", "unknown_member", "unknown_book", "unknown_emplo
 
 def classify_loans(loans: DataFrame, members: DataFrame, books: DataFrame, employees: DataFrame, as_of=None) -> DataFrame:
     """Distinct loans with ``rule`` = the first rule they break (null when kept)."""
-    dl = L.distinct_loans(loans)
-    m = members.select(F.col("member_id").alias("issued_member_id")).distinct().withColumn("_m", F.lit(True))
-    b = books.select(F.col("isbn").alias("issued_book_isbn")).distinct().withColumn("_b", F.lit(True))
-    e = employees.select(F.col("emp_id").alias("issued_emp_id")).distinct().withColumn("_e", F.lit(True))
-    joined = dl.join(m, "issued_member_id", "left").join(b, "issued_book_isbn", "left").join(e, "issued_emp_id", "left")
+    joined = loans
+    for fk, parents, flag in (("issued_member_id", members.select("member_id"), "_m"), ("issued_book_isbn", books.select("isbn"), "_b"),
+                              ("issued_emp_id", employees.select("emp_id"), "_e")):
+        joined = I.flag_missing_parent(joined, fk, parents, flag)
     rule = (
         F.when(F.char_length("issued_id") > I.ID_LIMIT, "too_long")
-        .when(F.col("_m").isNull(), "unknown_member")
-        .when(F.col("_b").isNull(), "unknown_book")
-        .when(F.col("issued_emp_id").isNotNull() & F.col("_e").isNull(), "unknown_employee")
+        .when(F.col("issued_member_id").isNull() | F.col("_m"), "unknown_member")
+        .when(F.col("issued_book_isbn").isNull() | F.col("_b"), "unknown_book")
+        .when(F.col("_e"), "unknown_employee")
         .when(F.col("issued_date") > dates.date_literal(dates.report_date(as_of)), "future_date")
     )
-    return joined.select(*loans.columns, rule.alias("rule"))
+    return L.distinct_loans(joined.select(*loans.columns, rule.alias("rule")))
 
 
 def clean_loans(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
     """The analysis-ready loan table; dropped loans go to a quarantine table."""
     lib = Library(spark, data_dir)
-    classified = classify_loans(lib.loans, lib.members, lib.books, lib.employees, as_of)
+    # Both tables come from it, so it is written once first.
+    classified = storage.stage(classify_loans(lib.loans, lib.members, lib.books, lib.employees, as_of), "classified_loans")
     out_dir = out_dir or storage.new_run_dir(spark, "clean_loans")
     written = storage.commit(spark, out_dir, {
         "clean_loans": classified.where(F.col("rule").isNull()).drop("rule"),

@@ -38,3 +38,9 @@ def test_repeated_keys_tells_copies_from_other_rows(spark):
     rows = [("A", "x", None), ("A", None, "x"), ("B", "x", None), ("B", "x", None), ("C", "x", "y"), (None, "x", "y"), (None, "x", "z")]
     found = integrity.repeated_keys(spark.createDataFrame(rows, "k string, a string, b string"), "k").collect()
     assert sorted(tuple(r) for r in found) == [("A", True), ("B", False)]
+
+
+def test_loans_are_shuffled_once_to_be_classified(spark):
+    lib = Library(spark, data_dir("sf0.001"))
+    classified = Q.classify_loans(lib.loans, lib.members, lib.books, lib.employees)
+    assert classified._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
