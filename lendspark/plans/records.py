@@ -21,17 +21,19 @@ from lendspark.sources.tables import LOAN_COLUMNS, Library
 def loan_fact_table(lib: Library) -> DataFrame:
     """One row per loan with what the other five tables know about it.
 
-    Each lookup is brought to one row per key first, so no join adds rows.
+    Each lookup is brought to one row per key first, so no join adds rows.  Returns
+    come first, as the loans lie by id then, and the long texts of books last.
     Where catalogue rows of an ISBN differ, each column takes its smallest value.
     """
-    loans = lib.loans.select("issued_id", "issued_date", "issued_member_id", "issued_book_isbn", "issued_emp_id").distinct()
+    tasks = L.tasks_for(lib.loans)
+    loans = L.by_loan(lib.loans.select("issued_id", "issued_date", "issued_member_id", "issued_book_isbn", "issued_emp_id"), tasks).distinct()
     smallest = lambda df, key, name, columns: df.groupBy(F.col(key).alias(name)).agg(*[F.min(c).alias(c) for c in columns])
     wide = (
-        loans.join(smallest(lib.members, "member_id", "issued_member_id", ["reg_date"]), "issued_member_id", "left")
+        loans.join(L.first_returns(lib.returns, tasks), "issued_id", "left")
+        .join(smallest(lib.members, "member_id", "issued_member_id", ["reg_date"]), "issued_member_id", "left")
         .join(smallest(lib.employees, "emp_id", "issued_emp_id", ["position", "branch_id"]), "issued_emp_id", "left")
         .join(smallest(lib.branch, "branch_id", "branch_id", ["branch_address"]), "branch_id", "left")
         .join(smallest(lib.books, "isbn", "issued_book_isbn", ["book_title", "category", "author", "publisher", "rental_price"]), "issued_book_isbn", "left")
-        .join(L.first_returns(lib.returns), "issued_id", "left")
     )
     return wide.select(
         "issued_id", "issued_date", "issued_member_id", "issued_book_isbn", "issued_emp_id", "reg_date", "position",

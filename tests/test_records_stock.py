@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from lendspark.operators import loans as L
 from lendspark.plans import history, records, stock
 from lendspark.sources.tables import SCHEMAS, Library
 from tests.conftest import data_dir, duck, rows_of_duck, rows_of_spark
@@ -111,3 +112,9 @@ def test_member_documents_hold_every_row_once(spark):
         assert [x.seq for x in row.checkout_calls] == sorted(x.seq for x in calls if x.issued_member_id == member)
         assert [x.seq for x in row.return_calls] == sorted(x.seq for x in backs if x.issued_id in {loan.issued_id for loan in mine})
         assert row.member_address == (people[member].member_address if member in people else None)
+
+
+def test_wide_loans_shuffle_loans_and_returns_once(spark, monkeypatch):
+    monkeypatch.setattr(L, "ROWS_PER_TASK", 1000)
+    plan = records.loan_fact_table(Library(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(issued_id") == 2
