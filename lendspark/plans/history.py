@@ -25,8 +25,9 @@ from lendspark.sources.tables import Library
 
 def loan_durations(loans: DataFrame, returns: DataFrame) -> DataFrame:
     """Per returned loan: issue date, first return date, days out, returns recorded."""
-    dl = L.distinct_loans(loans).select("issued_id", "issued_member_id", "issued_date")
-    first = L.first_returns(returns)
+    tasks = L.tasks_for(loans)
+    dl = L.distinct_loans(loans, tasks).select("issued_id", "issued_member_id", "issued_date")
+    first = L.first_returns(returns, tasks)
     return dl.join(first, "issued_id", "inner").where(F.col("first_return_date").isNotNull()).select(
         "issued_id", "issued_member_id", "issued_date", "first_return_date",
         F.datediff("first_return_date", "issued_date").alias("days_out"), "n_returns",

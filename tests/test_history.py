@@ -101,6 +101,9 @@ def test_tasks_grow_with_the_loans_and_tables_are_read_once(spark, scratch, monk
     spark.createDataFrame([(f"L{i}", f"M{i % 7}", "t", day, "b", None) for i in range(95)], SCHEMAS["issued_status"]).write.parquet(f"{scratch}/loans")
     spark.createDataFrame([(f"R{i}", f"L{i}", None, day + dt.timedelta(days=i), None) for i in range(60)], SCHEMAS["return_status"]).write.parquet(f"{scratch}/returns")
     loans, returns = spark.read.parquet(f"{scratch}/loans"), spark.read.parquet(f"{scratch}/returns")
+    durations = H.loan_durations(loans, returns)
+    plan = durations._jdf.queryExecution().executedPlan().toString()
+    assert durations.count() == 60 and plan.count("hashpartitioning(issued_id") == plan.count(", 10), REPARTITION_BY_NUM") == 2
     fines = H.member_fine_history(loans, returns)
     assert fines._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 2
     assert fines.agg({"late_returns": "sum"}).first()[0] == 29
