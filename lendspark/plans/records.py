@@ -102,29 +102,31 @@ def member_data_export(lib: Library) -> DataFrame:
     """One document per member id: their record, loans with return dates, and desk calls.
 
     Covers ids that only loans or checkout calls mention.  Lists are in order of
-    date or call and empty where there is nothing.
+    date or call and empty where there is nothing.  Returns and return calls are
+    put with their loan first; then everything goes to its member once, in order
+    of member id.
     """
-    returned = lib.returns.where("issued_id is not null").select("return_id", "issued_id", "return_date").distinct().groupBy("issued_id").agg(
-        F.sort_array(F.collect_list("return_date")).alias("return_dates"))
-    loans = L.distinct_loans(lib.loans.where("issued_member_id is not null")).join(returned, "issued_id", "left")
-    loans = loans.withColumn("member_id", F.col("issued_member_id")).withColumn("return_dates", F.coalesce("return_dates", F.array().cast("array<date>")))
-    checkouts = lib.issue_requests.where("issued_member_id is not null").distinct().withColumn("member_id", F.col("issued_member_id"))
-    calls = lib.return_requests.distinct().join(loans.select("issued_id", "member_id"), "issued_id")
-
-    def listed(rows: DataFrame, name: str, order: list[str], columns: list[str]) -> DataFrame:
-        entries = F.sort_array(F.collect_list(F.struct(*order, F.struct(*columns).alias("entry"))))
-        return rows.groupBy("member_id").agg(F.transform(entries, lambda x: x.entry).alias(name))
-
-    lists = {
-        "loans": listed(loans, "loans", ["issued_date", "issued_id"], ["issued_id", "issued_date", "issued_book_isbn", "issued_book_name", "issued_emp_id", "return_dates"]),
-        "checkout_calls": listed(checkouts, "checkout_calls", ["seq"], ["seq", "called_at", "issued_id", "issued_book_isbn", "issued_book_name", "issued_emp_id"]),
-        "return_calls": listed(calls, "return_calls", ["seq"], ["seq", "called_at", "return_id", "issued_id", "book_quality"]),
-    }
-    out = lib.members.where("member_id is not null").dropDuplicates(["member_id"])
-    for rows in lists.values():
-        out = out.join(rows, "member_id", "full")
-    filled = [F.coalesce(name, F.array().cast(rows.schema[name].dataType)).alias(name) for name, rows in lists.items()]
-    return out.select("member_id", "member_name", "member_address", "reg_date", *filled)
+    tasks = L.tasks_for(lib.loans)
+    known = lambda rows: L.by_loan(rows.where("issued_id is not null"), tasks)
+    returned = known(lib.returns.select("return_id", "issued_id", "return_date")).distinct().groupBy("issued_id").agg(
+        F.collect_list("return_date").alias("return_dates"))
+    called = known(lib.return_requests).groupBy("issued_id").agg(
+        F.collect_set(F.struct("seq", "called_at", "return_id", "issued_id", "book_quality")).alias("return_calls"))
+    loans = L.distinct_loans(lib.loans.where("issued_member_id is not null"), tasks).join(returned, "issued_id", "left").join(called, "issued_id", "left")
+    dates = F.sort_array(F.coalesce("return_dates", F.array().cast("array<date>"))).alias("return_dates")
+    details = ["issued_book_isbn", "issued_book_name", "issued_emp_id"]
+    parts = [
+        lib.members.where("member_id is not null").select("member_id", F.struct("member_name", "member_address", "reg_date").alias("record")),
+        loans.select(F.col("issued_member_id").alias("member_id"), F.struct("issued_date", "issued_id", *details, dates).alias("loan"), "return_calls"),
+        lib.issue_requests.where("issued_member_id is not null").select(
+            F.col("issued_member_id").alias("member_id"), F.struct("seq", "called_at", "issued_id", *details).alias("checkout")),
+    ]
+    rows = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    people = rows.repartitionByRange("member_id").groupBy("member_id").agg(
+        F.first("record", ignorenulls=True).alias("record"), F.sort_array(F.collect_list("loan")).alias("loans"),
+        F.sort_array(F.collect_set("checkout")).alias("checkout_calls"), F.sort_array(F.flatten(F.collect_list("return_calls"))).alias("return_calls"))
+    entry = lambda x: F.struct(*[x[c].alias(c) for c in ("issued_id", "issued_date", *details, "return_dates")])
+    return people.select("member_id", "record.*", F.transform("loans", entry).alias("loans"), "checkout_calls", "return_calls")
 
 
 # ---------------------------------------------------------------- jobs
@@ -132,7 +134,7 @@ def member_data_export(lib: Library) -> DataFrame:
 
 def member_data_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents in order of member id, so that a reader of one skips all files but its own."""
-    documents = member_data_export(Library(spark, data_dir)).repartitionByRange("member_id").sortWithinPartitions("member_id")
+    documents = member_data_export(Library(spark, data_dir)).sortWithinPartitions("member_id")
     return storage.materialize(documents, f"{storage.new_run_dir(spark, 'member_data')}/members")
 
 

@@ -118,3 +118,10 @@ def test_wide_loans_shuffle_loans_and_returns_once(spark, monkeypatch):
     monkeypatch.setattr(L, "ROWS_PER_TASK", 1000)
     plan = records.loan_fact_table(Library(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(issued_id") == 2
+
+
+def test_documents_send_everything_to_its_member_once(spark):
+    plan = records.member_data_export(Library(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning(member_id") == 1
+    assert plan.count("Exchange hashpartitioning(issued_id") == 3
+    assert plan.count("Exchange") == 4
