@@ -18,6 +18,10 @@ from lendspark.sources import storage
 from lendspark.sources.tables import LOAN_COLUMNS, Library
 
 
+# A list of merged ids up to this length, some 100 MB, is sent to every task rather than all loans to the tasks of their members.
+SHORT_LIST = 2_000_000
+
+
 def loan_fact_table(lib: Library) -> DataFrame:
     """One row per loan with what the other five tables know about it.
 
@@ -65,13 +69,14 @@ def consolidate_members(members: DataFrame, loans: DataFrame, clusters: DataFram
     """
     mapping = storage.stage(clusters.where(F.col("member_id") != F.col("cluster_id")).select(
         "member_id", F.col("cluster_id").alias("surviving_id")), "merged_members")
-    renamed = mapping.withColumnRenamed("member_id", "issued_member_id")
+    listed = F.broadcast(mapping) if mapping.count() <= SHORT_LIST else mapping
+    renamed = listed.withColumnRenamed("member_id", "issued_member_id")
     moved = loans.join(renamed, "issued_member_id", "left").withColumn(
         "issued_member_id", F.coalesce("surviving_id", "issued_member_id")).select(LOAN_COLUMNS)
     counts = moved.select("issued_id", F.col("issued_member_id").alias("member_id")).distinct().groupBy("member_id").agg(F.count(F.lit(1)).alias("loans"))
     own = F.col("member_id")
     first = lambda c: F.min_by(c, F.when(F.col(c).isNotNull(), own)).alias(c)
-    people = members.join(mapping, "member_id", "left").groupBy(F.coalesce("surviving_id", own).alias("_id")).agg(
+    people = members.join(listed, "member_id", "left").groupBy(F.coalesce("surviving_id", own).alias("_id")).agg(
         first("member_name"), first("member_address"), first("reg_date"),
         F.array_sort(F.collect_set(F.when(F.col("surviving_id").isNotNull(), own))).alias("merged_ids"),
     ).withColumnRenamed("_id", "member_id")

@@ -120,8 +120,23 @@ def test_wide_loans_shuffle_loans_and_returns_once(spark, monkeypatch):
     assert plan.count("Exchange hashpartitioning(issued_id") == 2
 
 
-def test_documents_send_everything_to_its_member_once(spark):
+def test_documents_send_everything_to_its_member_once(spark, monkeypatch):
+    monkeypatch.setattr(L, "ROWS_PER_TASK", 1000)
     plan = records.member_data_export(Library(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange rangepartitioning(member_id") == 1
     assert plan.count("Exchange hashpartitioning(issued_id") == 3
     assert plan.count("Exchange") == 4
+
+
+@pytest.mark.parametrize("limit, joins", [(10, 0), (0, 1)])
+def test_loans_stay_where_they_are_while_few_members_are_merged(spark, monkeypatch, limit, joins):
+    monkeypatch.setattr(records, "SHORT_LIST", limit)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the list were longer than Spark sends by itself
+    try:
+        lib = Library(spark, data_dir("sf0.001"))
+        clusters = spark.createDataFrame([("C2", "C1")], "member_id string, cluster_id string")
+        plan = records.consolidate_members(lib.members, lib.loans, clusters)["issued_status"]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("SortMergeJoin") == joins
