@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.operators.integrity import ID_LIMIT, QUALITY_LIMIT, TITLE_LIMIT
+from lendspark.operators.lookup import likely_named
 from lendspark.operators.sequence import previous_in_order
 from lendspark.sources import storage
 from lendspark.sources.tables import BOOK_COLUMNS, LOAN_COLUMNS, RETURN_COLUMNS, Library
@@ -66,6 +67,7 @@ def over_length(lengths: dict[str, int]):
 
 def check_issue_requests(requests: DataFrame, loans: DataFrame, members: DataFrame, employees: DataFrame) -> DataFrame:
     """Checkout calls with ``rejection`` (the first rule broken, or null when valid)."""
+    loans = likely_named(loans.select("issued_id"), "issued_id", requests.select("issued_id"))
     r = _first_seq(requests, "issued_id")
     r = _flag_in(r, "issued_id", loans, "issued_id", "_known_id")
     r = _flag_in(r, "issued_member_id", members, "member_id", "_member_ok")
@@ -86,6 +88,8 @@ def check_issue_requests(requests: DataFrame, loans: DataFrame, members: DataFra
 
 def check_return_requests(requests: DataFrame, returns: DataFrame, loans: DataFrame) -> DataFrame:
     """Return calls with ``rejection`` and, for known loans, the loan's ISBN and title."""
+    returns = likely_named(returns.select("return_id"), "return_id", requests.select("return_id"))
+    loans = likely_named(loans, "issued_id", requests.select("issued_id"))
     r = _first_seq(requests, "return_id")
     r = _flag_in(r, "return_id", returns, "return_id", "_known_id")
     loan = _mentioned(loans, "issued_id", r, "issued_id").groupBy("issued_id").agg(
