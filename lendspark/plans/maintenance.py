@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendspark.operators import edits as E
+from lendspark.operators.lookup import likely_named
 from lendspark.plans import reports as R
 from lendspark.plans.circulation import run_circulation_batch
 from lendspark.sources import storage
@@ -183,12 +184,11 @@ def refresh_branch_report(stored: DataFrame, before: dict[str, DataFrame], after
     with the tables before and after the batch, and the difference is added
     to the stored rows of their branches; other rows are kept as stored.
     """
-    ids = new_loans.select("issued_id").unionByName(new_returns.select("issued_id")).where(
-        F.col("issued_id").isNotNull()).distinct()
+    ids = storage.stage(new_loans.select("issued_id").unionByName(new_returns.select("issued_id")).where(
+        F.col("issued_id").isNotNull()).distinct(), "changed_loans")
 
     def contribution(t, sign):
-        loans = t["issued_status"].join(ids, "issued_id", "left_semi")
-        rets = t["return_status"].join(ids, "issued_id", "left_semi")
+        loans, rets = (likely_named(t[n], "issued_id", ids).join(ids, "issued_id", "left_semi") for n in ("issued_status", "return_status"))
         c = R.branch_totals(t["branch"], t["employees"], loans, rets, t["books"])
         return c.select("branch_id", *[(F.col(x) * sign).alias(x) for x in
                                        ("number_of_books_issued", "number_of_book_returned", "total_revenue", "priced_rows")])

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendspark.operators.lookup import likely_named
-from lendspark.plans import circulation
+from lendspark.plans import circulation, maintenance
+from lendspark.plans import reports as R
 from lendspark.sources.tables import Library
 from tests.conftest import data_dir
 
@@ -21,13 +22,28 @@ def test_named_rows_stay_and_most_others_go(spark, n):
     assert len(kept - named) < 50_000 / 8
 
 
-def test_calls_do_not_shuffle_all_loans(spark):
-    lib = Library(spark, data_dir("sf0.001"))
+@pytest.fixture
+def long_lists(spark):
+    """As if every list of keys were longer than Spark sends to every task by itself."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the calls were more than Spark sends to every task by itself
-    try:
-        checked = circulation.check_return_requests(lib.return_requests, lib.returns, lib.loans)
-        plan = checked._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_calls_do_not_shuffle_all_loans(spark, long_lists):
+    lib = Library(spark, data_dir("sf0.001"))
+    plan = plan_of(circulation.check_return_requests(lib.return_requests, lib.returns, lib.loans))
     assert plan.count("BroadcastHashJoin") == 2  # one each for the loans and the returns, before they are shuffled
+
+
+def test_refreshed_report_does_not_shuffle_all_loans(spark, long_lists):
+    lib = Library(spark, data_dir("sf0.001"))
+    tables = {n: lib.table(n) for n in ("branch", "employees", "issued_status", "return_status", "books")}
+    stored = spark.createDataFrame([], R.branch_totals(*tables.values()).schema)
+    plan = plan_of(maintenance.refresh_branch_report(stored, tables, tables, lib.loans.limit(3), lib.returns.limit(3)))
+    assert plan.count("BroadcastHashJoin") == 4  # loans and returns, before and after the new ones came
