@@ -69,7 +69,8 @@ def late_return_model(loans: DataFrame, returns: DataFrame, books: DataFrame, em
     cut = dates.date_literal(cutoff)
     known = returns.where(F.col("issued_id").isNotNull()).groupBy("issued_id").agg(
         F.min("return_date").alias("_returned"), F.lit(True).alias("_has_return"))
-    base = L.with_branch(L.with_category(L.distinct_loans(loans), books), employees).join(known, "issued_id", "left")
+    # Returns come first, while the loans still lie by their id.
+    base = L.with_branch(L.with_category(L.distinct_loans(loans).join(known, "issued_id", "left"), books), employees)
     issued, dated = F.col("issued_date"), F.col("_returned").isNotNull()
     part = F.when(dated & (issued < cut), "train").when(dated & (issued <= today), "test").when(F.col("_has_return").isNull() & (issued <= today), "open")
     rows = base.select("issued_id", "issued_date", *RATE_KEYS.values(), part.alias("part"),

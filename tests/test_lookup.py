@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendspark.operators.lookup import likely_named
-from lendspark.plans import circulation, maintenance
+from lendspark.plans import circulation, learning, maintenance
 from lendspark.plans import reports as R
 from lendspark.sources.tables import Library
 from tests.conftest import data_dir
@@ -47,3 +47,17 @@ def test_refreshed_report_does_not_shuffle_all_loans(spark, long_lists):
     stored = spark.createDataFrame([], R.branch_totals(*tables.values()).schema)
     plan = plan_of(maintenance.refresh_branch_report(stored, tables, tables, lib.loans.limit(3), lib.returns.limit(3)))
     assert plan.count("BroadcastHashJoin") == 4  # loans and returns, before and after the new ones came
+
+
+def test_returns_join_loans_where_they_lie(spark, long_lists, monkeypatch):
+    class Planned(Exception):
+        pass
+
+    def stop(df, name):
+        raise Planned(plan_of(df))
+
+    monkeypatch.setattr(learning.storage, "stage", stop)
+    lib = Library(spark, data_dir("sf0.001"))
+    with pytest.raises(Planned) as plan:
+        learning.late_return_model(lib.loans, lib.returns, lib.books, lib.employees)
+    assert str(plan.value).count("Exchange hashpartitioning(issued_id") == 2  # one each for the loans and the returns
